@@ -18,6 +18,9 @@ from editflow.sources import tables
 
 DEFAULT_LEADERBOARD_SITE = "en.openpedia.example"
 
+# The five dashboard results, in panel order.
+VIEW_NAMES = ("editor_share", "top_sites", "minute_trend", "top_pages", "top_pages_per_site")
+
 
 def _sites(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)

@@ -105,6 +105,15 @@ class MessageFolder:
         rows.write.mode("error").parquet(f"{self.path}/{SEGMENT}={segment:010d}")
         return segment
 
+    def write_segment(self, spark: SparkSession, records: DataFrame, segment: int) -> None:
+        """Write records as segment ``segment``, replacing an earlier write of the same segment.
+
+        Streams write micro-batch ``n`` as segment ``n``: a replayed batch replaces its
+        segment instead of publishing its messages twice.
+        """
+        rows = self._records(records).sortWithinPartitions("partition", "offset")
+        rows.write.mode("overwrite").parquet(f"{self.path}/{SEGMENT}={segment:010d}")
+
     def append_in_slices(self, spark: SparkSession, records: DataFrame, slice_number: Column) -> int:
         """Append records as consecutive segments, one per distinct ``slice_number``.
 
@@ -237,3 +246,39 @@ def read_kafka_stream(
     for name, value in options.items():
         reader = reader.option(name, value)
     return reader.load()
+
+
+class LineFolder:
+    """A folder of captured feed lines (``line_no, value``), appended in segments.
+
+    A file stream over the folder reads the capture as it grows, in segment order.
+    """
+
+    def __init__(self, path: str):
+        self.path = path.rstrip("/")
+
+    @property
+    def read_schema(self) -> T.StructType:
+        return schemas.with_field(schemas.FEED_LINE, SEGMENT, T.LongType())
+
+    def append(self, spark: SparkSession, lines: DataFrame) -> int:
+        fs, root = _fs(spark, self.path)
+        existing = []
+        if fs.exists(root):
+            existing = sorted(
+                int(st.getPath().getName().split("=")[1])
+                for st in fs.listStatus(root)
+                if st.isDirectory() and st.getPath().getName().startswith(f"{SEGMENT}=")
+            )
+        segment = (existing[-1] + 1) if existing else 0
+        rows = lines.select("line_no", "value").sortWithinPartitions("line_no")
+        rows.write.mode("error").parquet(f"{self.path}/{SEGMENT}={segment:010d}")
+        return segment
+
+    def read_stream(self, spark: SparkSession, max_files_per_trigger: int | None = None) -> DataFrame:
+        fs, root = _fs(spark, self.path)
+        fs.mkdirs(root)
+        reader = spark.readStream.schema(self.read_schema)
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+        return reader.parquet(self.path).select("line_no", "value")
