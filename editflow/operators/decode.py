@@ -16,17 +16,24 @@ from editflow.functions.time import epoch_seconds_to_time
 from editflow.schemas import EDIT_FIELDS
 
 
-def parse_edits(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def parse_edits(
+    messages: DataFrame, keep: tuple[str, ...] = (), rename: dict[str, str] | None = None
+) -> DataFrame:
     """One typed edit row per message; nothing is filtered.
 
     The value is read as UTF-8 JSON and the six fields are taken by exact, case-sensitive
     name. A field that is missing or of another JSON type is NULL while the others
     survive; a NULL value, invalid UTF-8, malformed JSON or a non-object gives all six
     fields NULL. ``event_time`` is ``timestamp`` (epoch seconds) as an instant.
-    Columns named in ``keep`` (such as ``partition`` and ``offset``) are carried along.
+    Columns named in ``keep`` (such as ``partition`` and ``offset``) are carried along,
+    under the names given in ``rename`` when they clash with edit columns.
     """
+    rename = rename or {}
     change = parse_object(utf8_text(F.col("value")), EDIT_FIELDS)
-    parsed = messages.select(*keep, change.alias("change"))
+    parsed = messages.select(
+        *[F.col(name).alias(rename.get(name, name)) for name in keep], change.alias("change")
+    )
+    keep = tuple(rename.get(name, name) for name in keep)
     typed = parsed.select(
         *keep,
         json_string(F.col("change.server_name")).alias("server_name"),

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from editflow.functions.time import instant_literal, parse_instant
-from editflow.operators import ingest, views
+from editflow.operators import ingest, lateness, rollups, views
+from editflow.operators.decode import parse_edits
 from editflow.plans.common import prepare, resolve_as_of
 from editflow.plans.serving import VIEW_NAMES, write_serving_results
 from editflow.schemas import HOUR_COLUMN as HOUR
@@ -70,11 +71,19 @@ def _run_rollup(
     starting: str = "earliest",
     max_files_per_trigger: int | None = None,
     after_write=None,
+    state_partitions: int | None = None,
 ) -> None:
     checkpoint = layout.checkpoint(kind)
     messages = topic.read_stream(spark, starting, checkpoint, max_files_per_trigger)
     query = start_rollup_stream(
-        spark, messages, kind, layout.table(kind), checkpoint, BOUNDED, after_write=after_write
+        spark,
+        messages,
+        kind,
+        layout.table(kind),
+        checkpoint,
+        BOUNDED,
+        after_write=after_write,
+        state_partitions=state_partitions,
     )
     await_all(spark, [query])
 
@@ -233,6 +242,31 @@ def late_page_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _late_drill(spark, tables_dir, "page")
 
 
+def _late_audit(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
+    prepare(spark)
+    messages = tables.edit_messages(spark, tables_dir)
+    edits = parse_edits(messages, keep=("timestamp",), rename={"timestamp": "arrival"})
+    arrival_minute = F.floor(F.unix_seconds(F.col("arrival")) / 60)
+    kept, final_watermark = lateness.on_time_rows(edits, arrival_minute)
+    rollup = rollups.domain_rollup(kept) if kind == "domain" else rollups.page_rollup(kept)
+    return lateness.closed_windows(rollup, final_watermark)
+
+
+def audit_late_site_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The site rollup a stream fed one micro-batch per arrival minute writes.
+
+    Rows whose window had closed by the watermark of the earlier minutes are dropped;
+    only windows closed by the final watermark remain. Computed as one batch plan over
+    the whole topic; ``late_site_stream`` runs the same rule through a real stream.
+    """
+    return _late_audit(spark, tables_dir, "domain")
+
+
+def audit_late_page_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hot-page rollup a stream fed one micro-batch per arrival minute writes."""
+    return _late_audit(spark, tables_dir, "page")
+
+
 def _site_stream_rows(spark: SparkSession, tables_dir: str, as_of, span: str) -> tuple[DataFrame, datetime]:
     instant = resolve_as_of(spark, as_of)
     _, path = _stream_whole_topic(spark, tables_dir, "domain", "site-stream")

@@ -130,7 +130,13 @@ def start_rollup_stream(
     if trigger:
         writer = writer.trigger(**trigger)
     partitions = state_partitions or spark.sparkContext.defaultParallelism
-    with session_conf(spark, spark__sql__shuffle__partitions=str(partitions)):
+    # One stateful operator per query: a single watermark filters late rows and evicts
+    # state, so rows of a micro-batch are judged against every earlier batch's events.
+    with session_conf(
+        spark,
+        spark__sql__shuffle__partitions=str(partitions),
+        spark__sql__streaming__statefulOperator__allowMultiple="false",
+    ):
         return writer.start()
 
 
