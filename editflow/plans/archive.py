@@ -70,3 +70,50 @@ def archive_top_pages_per_site(
     since = instant - views.parse_span(views.HOUR)
     totals = views.page_totals(table.read(spark, since=since, keep_hour=False), instant)
     return views.rank_pages_in_domain(totals, k)
+
+
+# Reference SQL (DuckDB) for the jobs above at the default reporting instant.
+ARCHIVE_ARTICLE_EDITS_SQL = """
+SELECT rc_id, server_name, title, "user", bot, "timestamp", to_timestamp("timestamp") AS event_time
+FROM recent_changes
+WHERE contains(server_name, 'openpedia.example') AND type = 'edit' AND namespace = 0
+"""
+
+_WINDOWED = f"""
+SELECT *, to_timestamp("timestamp" // 60 * 60) AS window_start
+FROM ({ARCHIVE_ARTICLE_EDITS_SQL}) WHERE "timestamp" IS NOT NULL
+"""
+
+ARCHIVE_DOMAIN_ROLLUP_SQL = f"""
+SELECT window_start, window_start + INTERVAL 1 MINUTE AS window_end, server_name,
+       COUNT(*) AS total_edits, COUNT(CASE WHEN bot THEN 1 END) AS bot_edits,
+       COUNT(CASE WHEN NOT bot THEN 1 END) AS human_edits
+FROM ({_WINDOWED}) GROUP BY window_start, server_name
+"""
+
+ARCHIVE_PAGE_ROLLUP_SQL = f"""
+SELECT window_start, window_start + INTERVAL 1 MINUTE AS window_end, server_name,
+       title AS page_title, COUNT(*) AS edit_count
+FROM ({_WINDOWED}) GROUP BY window_start, server_name, title HAVING COUNT(*) >= 2
+"""
+
+ARCHIVE_EDIT_TREND_SQL = f"""
+SELECT window_start, CAST(SUM(bot_edits) AS BIGINT) AS total_bot_edits,
+       CAST(SUM(human_edits) AS BIGINT) AS total_human_edits
+FROM ({ARCHIVE_DOMAIN_ROLLUP_SQL})
+WHERE window_start >= TIMESTAMPTZ '2026-03-05 06:00:00+00' - INTERVAL 24 HOUR
+GROUP BY window_start ORDER BY window_start
+"""
+
+ARCHIVE_TOP_PAGES_PER_DOMAIN_SQL = f"""
+WITH totals AS (
+  SELECT server_name, page_title, CAST(SUM(edit_count) AS BIGINT) AS total_edits_hour
+  FROM ({ARCHIVE_PAGE_ROLLUP_SQL})
+  WHERE window_start >= TIMESTAMPTZ '2026-03-05 06:00:00+00' - INTERVAL 60 MINUTE
+  GROUP BY server_name, page_title
+)
+SELECT server_name, page_title, total_edits_hour,
+       CAST(ROW_NUMBER() OVER (PARTITION BY server_name
+                               ORDER BY total_edits_hour DESC, page_title ASC NULLS FIRST) AS INTEGER) AS rank
+FROM totals QUALIFY rank <= 10
+"""

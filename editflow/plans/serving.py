@@ -161,3 +161,88 @@ def refresh_dashboard(
     return write_serving_results(
         spark, _sites(spark, tables_dir), _pages(spark, tables_dir), instant, target
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the jobs above at the
+# default reporting instant. Tests compare the jobs with these statements.
+_LAST_HOUR = "window_start >= TIMESTAMPTZ '2026-03-05 06:00:00+00' - INTERVAL 60 MINUTE"
+_LAST_DAY = "window_start >= TIMESTAMPTZ '2026-03-05 06:00:00+00' - INTERVAL 24 HOUR"
+
+EDITOR_TOTALS_SQL = f"""
+SELECT CAST(COALESCE(SUM(bot_edits), 0) AS BIGINT) AS total_bot_edits,
+       CAST(COALESCE(SUM(human_edits), 0) AS BIGINT) AS total_human_edits
+FROM domain_minutes WHERE {_LAST_HOUR}
+"""
+
+EDITOR_SHARE_SQL = f"""
+WITH totals AS ({EDITOR_TOTALS_SQL}),
+long AS (
+  SELECT 'Bots' AS editor, total_bot_edits AS edits, total_bot_edits + total_human_edits AS classified FROM totals
+  UNION ALL
+  SELECT 'Humans', total_human_edits, total_bot_edits + total_human_edits FROM totals
+)
+SELECT editor, edits, CAST(edits AS DOUBLE) * 100.0 / classified AS pct FROM long WHERE classified > 0
+"""
+
+DOMAIN_TOTALS_SQL = f"""
+SELECT server_name,
+       CAST(SUM(bot_edits) AS BIGINT) AS total_bot_edits,
+       CAST(SUM(human_edits) AS BIGINT) AS total_human_edits
+FROM domain_minutes WHERE {_LAST_HOUR} GROUP BY server_name
+"""
+
+TOP_DOMAINS_SQL = f"""
+SELECT server_name, total_bot_edits, total_human_edits,
+       CAST(ROW_NUMBER() OVER (ORDER BY total_bot_edits + total_human_edits DESC,
+                                        server_name ASC NULLS FIRST) AS INTEGER) AS rank
+FROM ({DOMAIN_TOTALS_SQL}) QUALIFY rank <= 5
+"""
+
+TOP_DOMAINS_BY_EDITOR_SQL = f"""
+WITH top AS ({TOP_DOMAINS_SQL})
+SELECT server_name, 'Bots' AS editor, total_bot_edits AS edits, rank FROM top
+UNION ALL
+SELECT server_name, 'Humans', total_human_edits, rank FROM top
+"""
+
+EDIT_TREND_SQL = f"""
+SELECT window_start,
+       CAST(SUM(bot_edits) AS BIGINT) AS total_bot_edits,
+       CAST(SUM(human_edits) AS BIGINT) AS total_human_edits
+FROM domain_minutes WHERE {_LAST_DAY} GROUP BY window_start ORDER BY window_start
+"""
+
+EDIT_TREND_BY_EDITOR_SQL = f"""
+WITH trend AS ({EDIT_TREND_SQL})
+SELECT window_start, 'Bots' AS editor, total_bot_edits AS edits FROM trend
+UNION ALL
+SELECT window_start, 'Humans', total_human_edits FROM trend
+"""
+
+PAGE_TOTALS_SQL = f"""
+SELECT server_name, page_title, CAST(SUM(edit_count) AS BIGINT) AS total_edits_hour
+FROM page_minutes WHERE {_LAST_HOUR} GROUP BY server_name, page_title
+"""
+
+TOP_PAGES_SQL = f"""
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY total_edits_hour DESC, server_name ASC NULLS FIRST,
+                                        page_title ASC NULLS FIRST) AS INTEGER) AS rank,
+       server_name, page_title, total_edits_hour, replace(page_title, '_', ' ') AS clean_title
+FROM ({PAGE_TOTALS_SQL}) QUALIFY rank <= 3
+"""
+
+TOP_PAGES_PER_DOMAIN_SQL = f"""
+SELECT server_name, page_title, total_edits_hour,
+       CAST(ROW_NUMBER() OVER (PARTITION BY server_name
+                               ORDER BY total_edits_hour DESC, page_title ASC NULLS FIRST) AS INTEGER) AS rank
+FROM ({PAGE_TOTALS_SQL}) QUALIFY rank <= 10
+"""
+
+TRENDING_DOMAINS_SQL = f"""
+SELECT DISTINCT server_name FROM ({PAGE_TOTALS_SQL}) WHERE server_name IS NOT NULL ORDER BY server_name
+"""
+
+DOMAIN_LEADERBOARD_SQL = f"""
+SELECT rank, page_title, replace(page_title, '_', ' ') AS clean_title, total_edits_hour
+FROM ({TOP_PAGES_PER_DOMAIN_SQL}) WHERE server_name = 'en.openpedia.example' ORDER BY rank
+"""

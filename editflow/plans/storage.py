@@ -77,3 +77,19 @@ def expire_page_minutes(
     table = store_page_minutes(spark, tables_dir)
     table.expire(spark, resolve_as_of(spark, as_of), keep)
     return table.read(spark)
+
+
+# Reference SQL (DuckDB, session time zone UTC) for the jobs above at the default instant.
+_HOUR_KEY = "strftime(timezone('UTC', window_start), '%Y-%m-%d-%H')"
+_KEPT_HOUR = (
+    "date_trunc('hour', timezone('UTC', window_start)) + INTERVAL 1 HOUR"
+    " > TIMESTAMP '2026-03-05 06:00:00' - INTERVAL 3 DAY"
+)
+_LAST_HOUR = "window_start >= TIMESTAMPTZ '2026-03-05 06:00:00+00' - INTERVAL 60 MINUTE"
+
+DOMAIN_ROLLUP_LAYOUT_SQL = f"SELECT *, {_HOUR_KEY} AS window_hour FROM domain_minutes"
+PAGE_ROLLUP_LAYOUT_SQL = f"SELECT *, {_HOUR_KEY} AS window_hour FROM page_minutes"
+STORED_ROLLUP_LOOKBACK_SQL = f"SELECT * FROM domain_minutes WHERE {_LAST_HOUR}"
+STORED_PAGE_LOOKBACK_SQL = f"SELECT * FROM page_minutes WHERE {_LAST_HOUR}"
+ROLLUP_RETENTION_SQL = f"SELECT *, {_HOUR_KEY} AS window_hour FROM domain_minutes WHERE {_KEPT_HOUR}"
+PAGE_ROLLUP_RETENTION_SQL = f"SELECT *, {_HOUR_KEY} AS window_hour FROM page_minutes WHERE {_KEPT_HOUR}"
