@@ -93,7 +93,8 @@ def json_is_numeric_zero(value: Column) -> Column:
 
 def top_level_keys(text: Column) -> Column:
     """Sorted distinct top-level keys of a JSON object text (NULL if it is not one)."""
-    return F.array_sort(F.map_keys(F.from_json(text, "map<string,string>", READ_OPTIONS)))
+    keys = F.map_keys(F.from_json(text, "map<string,string>", READ_OPTIONS))
+    return F.array_sort(F.array_distinct(keys))
 
 
 def utf8_text(value: Column) -> Column:
