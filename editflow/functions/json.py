@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,16 +38,25 @@ def variant_fields_schema(fields: Iterable[str]) -> T.StructType:
 
 
 def parse_object(text: Column, fields: Iterable[str]) -> Column:
-    """Parse ``text`` as exactly one JSON object.
+    """Parse ``text`` as exactly one JSON object, as a single column expression.
 
     Returns a struct of VARIANT fields named ``fields`` (NULL for an absent key), or NULL
-    when ``text`` is NULL, malformed, not an object, or followed by other text.
+    when ``text`` is NULL, malformed, not an object, or followed by other text. Inside a
+    DataFrame pipeline prefer :func:`with_parsed_object`, which parses each row once.
     """
+    return _accept(_wrapped(text, fields), text)
+
+
+def _wrapped(text: Column, fields: Iterable[str]) -> Column:
     schema = T.ArrayType(variant_fields_schema(fields))
-    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), schema, READ_OPTIONS)
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), schema, READ_OPTIONS)
+
+
+def _accept(wrapped: Column, text: Column) -> Column:
     first = F.try_element_at(wrapped, F.lit(1))
     # "[" + text + "]" only stops early when text itself holds a "]" right after the
-    # object; wrapping the text as an object value rejects exactly that case.
+    # object; wrapping the text as an object value rejects exactly that case. That second
+    # parse only runs for rows whose text contains "]".
     as_value = F.from_json(
         F.concat(F.lit('{"v":'), text, F.lit("}")),
         "struct<_malformed string>",
@@ -57,6 +66,31 @@ def parse_object(text: Column, fields: Iterable[str]) -> Column:
     return F.when((F.size(wrapped) == 1) & first.isNotNull() & ~closes_early, first)
 
 
+def with_parsed_object(
+    frame: DataFrame, text: Column, fields: Iterable[str], keep: Iterable[str], name: str = "change"
+) -> DataFrame:
+    """Select ``keep`` plus ``name``: ``text`` parsed as one JSON object, parsed once per row.
+
+    The text and its parse are computed behind a generator boundary, then validated from
+    that single parse (see :func:`parse_object` for the rules).
+    """
+    keep = list(keep)
+    staged = project_once(
+        frame, keep, F.struct(text.alias("_text"), _wrapped(text, fields).alias("_wrapped")).alias("_p")
+    )
+    return staged.select(*keep, _accept(F.col("_p._wrapped"), F.col("_p._text")).alias(name))
+
+
+def project_once(frame: DataFrame, keep: Iterable[str], column: Column) -> DataFrame:
+    """Select ``keep`` plus one expensive ``column`` (such as a parse) evaluated once per row.
+
+    Catalyst pushes later filters below a projection by copying the projected expression
+    into the filter condition, so a filter on parsed fields would parse every row twice.
+    A one-element generator is a boundary such filters do not cross.
+    """
+    return frame.select(*keep, F.inline(F.array(F.struct(column))))
+
+
 def json_type(value: Column) -> Column:
     """Type name of a VARIANT value: STRING, BOOLEAN, BIGINT, DOUBLE, DECIMAL(p,s), ..."""
     return F.schema_of_variant(value)

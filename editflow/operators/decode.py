@@ -9,8 +9,8 @@ from editflow.functions.json import (
     json_boolean,
     json_integer,
     json_string,
-    parse_object,
     utf8_text,
+    with_parsed_object,
 )
 from editflow.functions.time import epoch_seconds_to_time
 from editflow.schemas import EDIT_FIELDS
@@ -29,11 +29,11 @@ def parse_edits(
     under the names given in ``rename`` when they clash with edit columns.
     """
     rename = rename or {}
-    change = parse_object(utf8_text(F.col("value")), EDIT_FIELDS)
-    parsed = messages.select(
-        *[F.col(name).alias(rename.get(name, name)) for name in keep], change.alias("change")
+    renamed = messages.select(
+        *[F.col(name).alias(rename.get(name, name)) for name in keep], F.col("value")
     )
     keep = tuple(rename.get(name, name) for name in keep)
+    parsed = with_parsed_object(renamed, utf8_text(F.col("value")), EDIT_FIELDS, keep)
     typed = parsed.select(
         *keep,
         json_string(F.col("change.server_name")).alias("server_name"),

@@ -18,8 +18,8 @@ from editflow.functions.json import (
     json_integer,
     json_is_numeric_zero,
     json_string,
-    parse_object,
     top_level_keys,
+    with_parsed_object,
 )
 
 # Server-sent-events data line prefix: lower case "data:", one space.
@@ -49,7 +49,7 @@ def feed_payloads(lines: DataFrame) -> DataFrame:
 
 def decode_payloads(payloads: DataFrame) -> DataFrame:
     """Add ``change``: the payload parsed as one JSON object (NULL when it is not one)."""
-    return payloads.withColumn("change", parse_object(F.col("payload"), CHANGE_KEYS))
+    return with_parsed_object(payloads, F.col("payload"), CHANGE_KEYS, payloads.columns)
 
 
 def valid_payloads(payloads: DataFrame) -> DataFrame:
@@ -136,13 +136,14 @@ def to_messages(changes: DataFrame) -> DataFrame:
 def read_back_messages(messages: DataFrame) -> DataFrame:
     """Decode keyed messages for inspection: key text, field names and typed fields."""
     text = F.col("value").cast("string")
-    change = parse_object(text, CHANGE_KEYS)
-    return messages.select(
+    labelled = messages.select(
         "line_no",
         F.col("key").cast("string").alias("key_text"),
         top_level_keys(text).alias("field_names"),
-        change.alias("change"),
-    ).select(
+        "value",
+    )
+    parsed = with_parsed_object(labelled, text, CHANGE_KEYS, ["line_no", "key_text", "field_names"])
+    return parsed.select(
         "line_no",
         "key_text",
         "field_names",
