@@ -252,6 +252,31 @@ def _late_audit(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
     return lateness.closed_windows(rollup, final_watermark)
 
 
+def late_edit_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per site, how many edits of the topic a stream fed in arrival order drops as late.
+
+    Columns: ``server_name, edits, late_edits, late_share`` (percent). Every message with
+    an event time counts in ``edits``; ``late_edits`` are those whose one-minute window had
+    closed by the watermark of the earlier arrival minutes. Sorted by late edits, largest
+    first, then site.
+    """
+    prepare(spark)
+    messages = tables.edit_messages(spark, tables_dir)
+    edits = parse_edits(messages, keep=("timestamp",), rename={"timestamp": "arrival"})
+    edits = edits.where(F.col("event_time").isNotNull())
+    arrival_minute = F.floor(F.unix_seconds(F.col("arrival")) / 60)
+    kept, _ = lateness.on_time_rows(edits, arrival_minute)
+    totals = edits.groupBy("server_name").agg(F.count(F.lit(1)).alias("edits"))
+    on_time = kept.groupBy("server_name").agg(F.count(F.lit(1)).alias("_on_time"))
+    joined = totals.join(on_time, totals["server_name"].eqNullSafe(on_time["server_name"]), "left")
+    late = (F.col("edits") - F.coalesce(F.col("_on_time"), F.lit(0))).alias("late_edits")
+    report = joined.select(totals["server_name"], "edits", late)
+    share = F.try_divide(F.col("late_edits").cast("double") * F.lit(100.0), F.col("edits"))
+    return report.withColumn("late_share", share).orderBy(
+        F.col("late_edits").desc(), F.col("server_name").asc_nulls_first()
+    )
+
+
 def audit_late_site_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The site rollup a stream fed one micro-batch per arrival minute writes.
 

@@ -37,6 +37,7 @@ from editflow.sources.rollup_store import (
 log = logging.getLogger(__name__)
 
 DEFAULT_WATERMARK = "1 minute"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 KINDS = {
     "domain": (schemas.DOMAIN_ROLLUP, DOMAIN_CLUSTER),
     "page": (schemas.PAGE_ROLLUP, PAGE_CLUSTER),
@@ -111,6 +112,7 @@ def start_rollup_stream(
     state_partitions: int | None = None,
     after_write: Callable[[int], None] | None = None,
     query_name: str | None = None,
+    rocksdb_state: bool = False,
 ) -> StreamingQuery:
     """Start one rollup stream from a streaming message DataFrame.
 
@@ -118,6 +120,8 @@ def start_rollup_stream(
     ``{"availableNow": True}`` or ``{"processingTime": "30 seconds"}``); by default a new
     micro-batch starts as soon as the previous one ends. ``state_partitions`` fixes the
     number of state partitions at the first start (a checkpoint keeps it afterwards).
+    ``rocksdb_state`` keeps open windows in RocksDB instead of executor memory, for the
+    page rollup when many distinct titles are open at once; choose it at the first start.
     """
     frame = rollup_of_messages(messages, kind, watermark, window)
     writer = (
@@ -132,11 +136,13 @@ def start_rollup_stream(
     partitions = state_partitions or spark.sparkContext.defaultParallelism
     # One stateful operator per query: a single watermark filters late rows and evicts
     # state, so rows of a micro-batch are judged against every earlier batch's events.
-    with session_conf(
-        spark,
-        spark__sql__shuffle__partitions=str(partitions),
-        spark__sql__streaming__statefulOperator__allowMultiple="false",
-    ):
+    settings = {
+        "spark__sql__shuffle__partitions": str(partitions),
+        "spark__sql__streaming__statefulOperator__allowMultiple": "false",
+    }
+    if rocksdb_state:
+        settings["spark__sql__streaming__stateStore__providerClass"] = ROCKSDB_PROVIDER
+    with session_conf(spark, **settings):
         return writer.start()
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import collections
 import datetime as dt
 import json
 import uuid
@@ -151,3 +152,25 @@ def test_live_feed_counts_each_admitted_line_once(spark, odd_tables):
     feed_edits = reference.article_edits(odd_tables)
     expected = reference.closed(reference.site_rollup(feed_edits), feed_edits)
     assert_same_rows(expected, streams.run_live_feed(spark, odd_tables).collect())
+
+
+def test_late_edit_loss_report(spark, odd_tables):
+    edits = [e for e in reference.message_edits(odd_tables) if e["timestamp"] is not None]
+    kept = reference.on_time_by_arrival_minute(edits)
+    total = collections.Counter(e["server_name"] for e in edits)
+    on_time = collections.Counter(e["server_name"] for e in kept)
+    expected = [(site, n, n - on_time[site], 100.0 * (n - on_time[site]) / n) for site, n in total.items()]
+    rows = streams.late_edit_loss(spark, odd_tables).collect()
+    assert_same_rows(expected, rows)
+    assert [r["late_edits"] for r in rows] == sorted((r["late_edits"] for r in rows), reverse=True)
+
+
+def test_page_stream_with_rocksdb_state(spark, small_tables):
+    topic, table, checkpoint = _folders(spark, "rocksdb")
+    topic.append(spark, spark.read.parquet(f"{small_tables}/edit_messages.parquet"))
+    query = start_rollup_stream(spark, topic.read_stream(spark), "page", table, checkpoint,
+                                {"availableNow": True}, state_partitions=2, rocksdb_state=True)
+    await_all(spark, [query])
+    edits = reference.message_edits(small_tables)
+    assert_same_rows(reference.closed(reference.page_rollup(edits), edits),
+                     read_rollup_table(spark, table, "page").collect())
