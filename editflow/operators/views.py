@@ -77,7 +77,7 @@ def top_domains(totals: DataFrame, k: int = 5) -> DataFrame:
     top = totals.orderBy(*order).limit(k)
     return _rank_in_order(top, order).select(
         "server_name", "total_bot_edits", "total_human_edits", "rank"
-    )
+    ).orderBy("rank")
 
 
 def top_domains_by_editor(top: DataFrame) -> DataFrame:
@@ -130,7 +130,7 @@ def top_pages(totals: DataFrame, k: int = 3) -> DataFrame:
         "page_title",
         "total_edits_hour",
         clean_title(F.col("page_title")).alias("clean_title"),
-    )
+    ).orderBy("rank")
 
 
 def rank_pages_in_domain(totals: DataFrame, k: int = 10) -> DataFrame:

@@ -282,3 +282,20 @@ class LineFolder:
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
         return reader.parquet(self.path).select("line_no", "value")
+
+
+def write_kafka(messages: DataFrame, servers: str, topic: str, **options: str) -> None:
+    """Publish keyed messages (``key, value``) to a Kafka topic.
+
+    Kafka assigns the partition from the key, so one site's messages stay in order within
+    one partition. Needs the Kafka connector on the classpath.
+    """
+    writer = (
+        messages.select("key", "value")
+        .write.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("topic", topic)
+    )
+    for name, value in options.items():
+        writer = writer.option(name, value)
+    writer.save()

@@ -63,7 +63,9 @@ class HourTableSink:
     """``foreachBatch`` sink writing closed windows into an hour-partitioned table.
 
     ``after_write(batch_id)`` runs after a non-empty batch is written and before Spark
-    commits the batch; it exists for fault drills.
+    commits the batch; it exists for fault drills. With ``format`` other than ``parquet``
+    (for example a warehouse connector, configured by ``options``) batches are appended
+    as they are, which is at-least-once: a replayed batch is written again.
     """
 
     def __init__(
@@ -71,16 +73,26 @@ class HourTableSink:
         path: str,
         kind: str,
         after_write: Callable[[int], None] | None = None,
+        format: str = "parquet",
+        options: dict[str, str] | None = None,
     ):
         self.path = path.rstrip("/")
         self.schema, self.cluster_by = KINDS[kind]
         self.after_write = after_write
+        self.format = format
+        self.options = options or {}
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             if batch.isEmpty():
                 return
+            if self.format != "parquet":
+                writer = batch.select(*self.schema.fieldNames()).write.format(self.format)
+                writer.options(**self.options).mode("append").save(self.path or None)
+                if self.after_write is not None:
+                    self.after_write(batch_id)
+                return
             rows = with_hour(batch.select(*self.schema.fieldNames())).withColumn(
                 BATCH, F.lit(batch_id).cast("long")
             )
@@ -113,6 +125,8 @@ def start_rollup_stream(
     after_write: Callable[[int], None] | None = None,
     query_name: str | None = None,
     rocksdb_state: bool = False,
+    sink_format: str = "parquet",
+    sink_options: dict[str, str] | None = None,
 ) -> StreamingQuery:
     """Start one rollup stream from a streaming message DataFrame.
 
@@ -122,12 +136,13 @@ def start_rollup_stream(
     number of state partitions at the first start (a checkpoint keeps it afterwards).
     ``rocksdb_state`` keeps open windows in RocksDB instead of executor memory, for the
     page rollup when many distinct titles are open at once; choose it at the first start.
+    ``sink_format`` and ``sink_options`` send closed windows to another writer format.
     """
     frame = rollup_of_messages(messages, kind, watermark, window)
     writer = (
         frame.writeStream.outputMode("append")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(HourTableSink(table_path, kind, after_write))
+        .foreachBatch(HourTableSink(table_path, kind, after_write, sink_format, sink_options))
     )
     if query_name:
         writer = writer.queryName(query_name)

@@ -112,3 +112,30 @@ def test_hot_pages(spark):
     assert [r["server_name"] for r in views.trending_domains(totals).collect()] == ["de", "en"]
     board = [tuple(r) for r in views.domain_leaderboard(pages, AS_OF, "en").collect()]
     assert board == [(1, "A_b", "A b", 5), (2, "A b", "A b", 4)]
+
+
+def test_dashboard_refresh_writes_the_five_views(spark, small_tables):
+    from editflow.plans import serving
+    from editflow.session import new_workspace
+
+    out = new_workspace(spark, "dashboard-test")
+    summary = {r["view"]: r["rows"] for r in serving.refresh_dashboard(spark, small_tables, out_dir=out).collect()}
+    assert set(summary) == set(serving.VIEW_NAMES)
+    assert summary["top_pages_per_site"] == serving.top_pages_per_site(spark, small_tables).count()
+    assert summary["minute_trend"] == serving.minute_trend_by_editor(spark, small_tables).count()
+    written = spark.read.parquet(f"{out}/top_sites").drop("as_of").collect()
+    assert sorted(map(tuple, written)) == sorted(map(tuple, serving.top_sites_by_editor(spark, small_tables).collect()))
+
+
+def test_stream_sink_with_another_format(spark, small_tables):
+    from editflow.sources.topic import MessageFolder
+    from editflow.streaming.rollup_stream import await_all, start_rollup_stream
+    from editflow.session import new_workspace
+
+    root = new_workspace(spark, "json-sink")
+    topic = MessageFolder(f"{root}/topic")
+    topic.append(spark, spark.read.parquet(f"{small_tables}/edit_messages.parquet"))
+    query = start_rollup_stream(spark, topic.read_stream(spark), "domain", f"{root}/json", f"{root}/cp",
+                                {"availableNow": True}, state_partitions=2, sink_format="json")
+    await_all(spark, [query])
+    assert spark.read.schema(schemas.DOMAIN_ROLLUP).json(f"{root}/json").count() > 0
