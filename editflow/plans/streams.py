@@ -1,8 +1,9 @@
 """Streaming jobs that replay the archived topic or feed capture through live streams.
 
-Each job copies its input into a fresh folder topic (or capture folder) below the
-session's shared root, runs the streams with bounded ``availableNow`` triggers, and
-returns what the streams wrote. The same start functions run live with the default or a
+Streams over the whole topic read the topic table where it lies. Drills that need the
+input to arrive in parts (restart, late start, arrival order, feed restarts) stage it into
+a fresh folder topic or capture folder below the session's shared root. Streams run with
+bounded ``availableNow`` triggers and the jobs return what the streams wrote. The same start functions run live with the default or a
 processing-time trigger against a growing folder or a Kafka topic.
 """
 
@@ -89,11 +90,14 @@ def _run_rollup(
 
 
 def _stream_whole_topic(spark: SparkSession, tables_dir: str, kind: str, job: str) -> tuple[_Layout, str]:
+    """Run one rollup stream over the whole topic table, read in place as one backlog."""
     prepare(spark)
     layout = _Layout(spark, job)
-    topic = layout.topic()
-    topic.append(spark, tables.edit_messages(spark, tables_dir))
-    _run_rollup(spark, topic, kind, layout)
+    messages = tables.read_table_stream(spark, tables_dir, "edit_messages")
+    query = start_rollup_stream(
+        spark, messages, kind, layout.table(kind), layout.checkpoint(kind), BOUNDED
+    )
+    await_all(spark, [query])
     return layout, layout.table(kind)
 
 
@@ -120,9 +124,7 @@ def stream_both_rollups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     prepare(spark)
     layout = _Layout(spark, "both-streams")
-    topic = layout.topic()
-    topic.append(spark, tables.edit_messages(spark, tables_dir))
-    source = topic.read_stream(spark)
+    source = tables.read_table_stream(spark, tables_dir, "edit_messages")
     started = [
         start_rollup_stream(spark, source, kind, layout.table(kind), layout.checkpoint(kind), BOUNDED)
         for kind in ("domain", "page")
@@ -195,8 +197,6 @@ def start_site_stream_at_latest(
 def _replay_drill(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
     prepare(spark)
     layout = _Layout(spark, f"{kind}-replay")
-    topic = layout.topic()
-    topic.append(spark, tables.edit_messages(spark, tables_dir))
     failed = []
 
     def fail_once(batch_id: int) -> None:
@@ -204,11 +204,19 @@ def _replay_drill(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
             failed.append(batch_id)
             raise InjectedSinkFailure(f"sink stopped after writing batch {batch_id}")
 
+    def run(after_write=None) -> None:
+        messages = tables.read_table_stream(spark, tables_dir, "edit_messages")
+        query = start_rollup_stream(
+            spark, messages, kind, layout.table(kind), layout.checkpoint(kind), BOUNDED,
+            after_write=after_write,
+        )
+        await_all(spark, [query])
+
     try:
-        _run_rollup(spark, topic, kind, layout, after_write=fail_once)
+        run(after_write=fail_once)
     except (StreamingQueryException, InjectedSinkFailure) as error:
         log.info("stream failed as planned, restarting: %s", str(error).splitlines()[0])
-    _run_rollup(spark, topic, kind, layout)
+    run()
     return read_rollup_table(spark, layout.table(kind), kind)
 
 
@@ -389,9 +397,7 @@ def refresh_views_while_streaming(spark: SparkSession, tables_dir: str, as_of=No
     prepare(spark)
     instant = resolve_as_of(spark, as_of)
     layout = _Layout(spark, "views-refresh")
-    topic = layout.topic()
-    topic.append(spark, tables.edit_messages(spark, tables_dir))
-    source = topic.read_stream(spark)
+    source = tables.read_table_stream(spark, tables_dir, "edit_messages")
     rollup_queries = [
         start_rollup_stream(spark, source, kind, layout.table(kind), layout.checkpoint(kind), BOUNDED)
         for kind in ("domain", "page")

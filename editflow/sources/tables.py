@@ -27,6 +27,22 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(tables_dir, name))
 
 
+def read_table_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Stream one table where it lies, from its first row, with its fixed schema.
+
+    A table stored as a folder is streamed as that folder; a single file is streamed from
+    its parent folder through a file-name filter (a file stream needs a folder).
+    """
+    path = table_path(tables_dir, name)
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    reader = spark.readStream.schema(FIXED_SCHEMAS[name])
+    if fs.getFileStatus(hadoop_path).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir.rstrip("/"))
+
+
 def feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "feed_lines")
 
