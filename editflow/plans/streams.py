@@ -380,12 +380,9 @@ def run_live_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed lines streamed into keyed messages, and those streamed into the site rollup."""
     prepare(spark)
     layout = _Layout(spark, "live-feed")
-    capture = LineFolder(f"{layout.root}/capture")
-    capture.append(spark, tables.feed_lines(spark, tables_dir))
+    lines = tables.read_table_stream(spark, tables_dir, "feed_lines")
     topic = layout.topic("feed")
-    ingest_query = start_feed_ingest_stream(
-        spark, capture.read_stream(spark), topic, layout.checkpoint("ingest"), BOUNDED
-    )
+    ingest_query = start_feed_ingest_stream(spark, lines, topic, layout.checkpoint("ingest"), BOUNDED)
     await_all(spark, [ingest_query])
     _run_rollup(spark, topic, "domain", layout)
     return read_rollup_table(spark, layout.table("domain"), "domain")
