@@ -388,18 +388,18 @@ def run_live_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_rollup_table(spark, layout.table("domain"), "domain")
 
 
-def refresh_views_while_streaming(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+def refresh_views_while_streaming(
+    spark: SparkSession, tables_dir: str, as_of=None, refresh_every: str = "5 seconds"
+) -> DataFrame:
     """Both rollup streams, plus a third stream that recomputes the five serving results
-    whenever new rollup files land. Returns ``(view, rows)`` of the last refresh."""
+    while they run: on every ``refresh_every`` tick that finds new rollup files.
+
+    A live deployment refreshes every minute; replaying a stored topic runs faster than
+    real time, hence the shorter default. Returns ``(view, rows)`` of the last refresh.
+    """
     prepare(spark)
     instant = resolve_as_of(spark, as_of)
     layout = _Layout(spark, "views-refresh")
-    source = tables.read_table_stream(spark, tables_dir, "edit_messages")
-    rollup_queries = [
-        start_rollup_stream(spark, source, kind, layout.table(kind), layout.checkpoint(kind), BOUNDED)
-        for kind in ("domain", "page")
-    ]
-    await_all(spark, rollup_queries)
     out_dir = f"{layout.root}/views"
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
@@ -410,17 +410,31 @@ def refresh_views_while_streaming(spark: SparkSession, tables_dir: str, as_of=No
             instant,
             out_dir,
         )
+        log.info("views refreshed after rollup batch files of refresh %d", batch_id)
 
     schema, _ = KINDS["domain"]
     landed_schema = with_field(with_field(schema, HOUR, T.StringType()), BATCH, T.LongType())
-    landed = spark.readStream.schema(landed_schema).parquet(layout.table("domain"))
+    site_table = layout.table("domain")
+    jvm = spark.sparkContext._jvm
+    site_path = jvm.org.apache.hadoop.fs.Path(site_table)
+    site_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(site_path)
     refresher = (
-        landed.writeStream.option("checkpointLocation", layout.checkpoint("views"))
+        spark.readStream.schema(landed_schema).parquet(site_table)
+        .writeStream.option("checkpointLocation", layout.checkpoint("views"))
         .foreachBatch(refresh)
-        .trigger(availableNow=True)
+        .trigger(processingTime=refresh_every)
         .start()
     )
-    await_all(spark, [refresher])
+    try:
+        source = tables.read_table_stream(spark, tables_dir, "edit_messages")
+        rollup_queries = [
+            start_rollup_stream(spark, source, kind, layout.table(kind), layout.checkpoint(kind), BOUNDED)
+            for kind in ("domain", "page")
+        ]
+        await_all(spark, rollup_queries)
+        refresher.processAllAvailable()
+    finally:
+        refresher.stop()
     return written_view_sizes(spark, out_dir)
 
 

@@ -174,3 +174,14 @@ def test_page_stream_with_rocksdb_state(spark, small_tables):
     edits = reference.message_edits(small_tables)
     assert_same_rows(reference.closed(reference.page_rollup(edits), edits),
                      read_rollup_table(spark, table, "page").collect())
+
+
+def test_views_refresh_while_streams_run(spark, small_tables):
+    from editflow.plans import serving
+
+    sizes = {r["view"]: r["rows"] for r in streams.refresh_views_while_streaming(spark, small_tables, refresh_every="1 second").collect()}
+    assert set(sizes) == set(serving.VIEW_NAMES)
+    edits = reference.message_edits(small_tables)
+    closed_sites = reference.closed(reference.site_rollup(edits), edits)
+    day_start = dt.datetime(2026, 3, 4, 6)
+    assert sizes["minute_trend"] == 2 * len({r[0] for r in closed_sites if r[0] >= day_start})
