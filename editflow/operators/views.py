@@ -169,3 +169,62 @@ def domain_leaderboard(
         clean_title(F.col("page_title")).alias("clean_title"),
         "total_edits_hour",
     ).orderBy("rank")
+
+
+def site_editor_share(totals: DataFrame) -> DataFrame:
+    """Per site, the bot and human shares of its classified edits (percent).
+
+    Sites whose bot + human total is 0 are left out; ordered by site, NULL first.
+    """
+    both = F.col("total_bot_edits") + F.col("total_human_edits")
+
+    def share(name: str):
+        return F.try_divide(F.col(name).cast("double") * F.lit(100.0), both)
+
+    return (
+        totals.where(both > 0)
+        .select(
+            "server_name",
+            "total_bot_edits",
+            "total_human_edits",
+            share("total_bot_edits").alias("bot_pct"),
+            share("total_human_edits").alias("human_pct"),
+        )
+        .orderBy(F.col("server_name").asc_nulls_first())
+    )
+
+
+def site_activity_gaps(domain_rollup: DataFrame, as_of: datetime, span: str = DAY) -> DataFrame:
+    """Per site, its stored minutes over the lookback and its longest silent stretch.
+
+    Columns: ``server_name, first_minute, last_minute, active_minutes,
+    longest_gap_minutes`` (whole minutes without a stored row between two active
+    minutes; 0 when active minutes are consecutive). A site with a long gap while others
+    keep reporting points to a stalled source rather than an idle site. Each site has at
+    most one row per minute of the lookback, so the per-site ordering is bounded by the
+    span, not by the data volume. The NULL site is left out.
+    """
+    minutes = (
+        lookback(domain_rollup, as_of, span)
+        .where(F.col("server_name").isNotNull())
+        .select("server_name", "window_start")
+        .distinct()
+    )
+    previous = F.lag("window_start").over(Window.partitionBy("server_name").orderBy("window_start"))
+    gaps = minutes.withColumn(
+        "_gap",
+        F.coalesce(
+            ((F.unix_seconds("window_start") - F.unix_seconds(previous)) / 60 - 1).cast("long"),
+            F.lit(0).cast("long"),
+        ),
+    )
+    return (
+        gaps.groupBy("server_name")
+        .agg(
+            F.min("window_start").alias("first_minute"),
+            F.max("window_start").alias("last_minute"),
+            F.count(F.lit(1)).alias("active_minutes"),
+            F.max("_gap").alias("longest_gap_minutes"),
+        )
+        .orderBy("server_name")
+    )

@@ -110,6 +110,20 @@ def site_leaderboard(
     return views.domain_leaderboard(_pages(spark, tables_dir), resolve_as_of(spark, as_of), site, k)
 
 
+def editor_share_per_site(
+    spark: SparkSession, tables_dir: str, as_of: str | datetime | None = None
+) -> DataFrame:
+    """Bot versus human share of the last hour's classified edits, per site."""
+    return views.site_editor_share(site_totals(spark, tables_dir, as_of))
+
+
+def activity_gaps_per_site(
+    spark: SparkSession, tables_dir: str, as_of: str | datetime | None = None
+) -> DataFrame:
+    """Per site over the last 24 hours: active minutes and the longest silent stretch."""
+    return views.site_activity_gaps(_sites(spark, tables_dir), resolve_as_of(spark, as_of))
+
+
 def serving_results(site_rollup: DataFrame, page_rollup: DataFrame, as_of: datetime) -> dict[str, DataFrame]:
     """The five dashboard results for one instant, keyed by panel name."""
     pages = views.page_totals(page_rollup, as_of)
@@ -246,3 +260,26 @@ DOMAIN_LEADERBOARD_SQL = f"""
 SELECT rank, page_title, replace(page_title, '_', ' ') AS clean_title, total_edits_hour
 FROM ({TOP_PAGES_PER_DOMAIN_SQL}) WHERE server_name = 'en.openpedia.example' ORDER BY rank
 """
+
+SITE_EDITOR_SHARE_SQL = f"""
+SELECT server_name, total_bot_edits, total_human_edits,
+       CAST(total_bot_edits AS DOUBLE) * 100.0 / (total_bot_edits + total_human_edits) AS bot_pct,
+       CAST(total_human_edits AS DOUBLE) * 100.0 / (total_bot_edits + total_human_edits) AS human_pct
+FROM ({DOMAIN_TOTALS_SQL}) WHERE total_bot_edits + total_human_edits > 0
+ORDER BY server_name NULLS FIRST
+"""
+
+SITE_ACTIVITY_GAPS_SQL = f"""
+WITH minutes AS (
+  SELECT DISTINCT server_name, window_start FROM domain_minutes
+  WHERE {_LAST_DAY} AND server_name IS NOT NULL
+), gaps AS (
+  SELECT server_name, window_start,
+         COALESCE(CAST((epoch(window_start) - epoch(LAG(window_start) OVER (
+             PARTITION BY server_name ORDER BY window_start))) / 60 - 1 AS BIGINT), 0) AS gap
+  FROM minutes
+)
+SELECT server_name, MIN(window_start) AS first_minute, MAX(window_start) AS last_minute,
+       COUNT(*) AS active_minutes, MAX(gap) AS longest_gap_minutes
+FROM gaps GROUP BY server_name ORDER BY server_name
+"""
