@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from editflow.operators import ingest
 from editflow.operators.decode import parse_edits
@@ -148,4 +147,3 @@ def test_wrongly_typed_fields_are_null_and_others_survive(spark):
 def test_decoding_stays_in_the_jvm(spark, small_tables):
     plan = messages.roll_up_topic_by_site(spark, small_tables)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert F is not None
