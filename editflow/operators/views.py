@@ -228,3 +228,43 @@ def site_activity_gaps(domain_rollup: DataFrame, as_of: datetime, span: str = DA
         )
         .orderBy("server_name")
     )
+
+
+def page_edit_bursts(
+    page_rollup: DataFrame, as_of: datetime, factor: float = 3.0, span: str = HOUR
+) -> DataFrame:
+    """Hot-page minutes of the lookback with at least ``factor`` times the page's usual edits.
+
+    A page's edits in a minute (stored rows summed) are compared with its average over its
+    stored minutes of the preceding ``span`` (the minute itself excluded). Pages without
+    earlier stored minutes have no baseline and are not reported. Columns: ``server_name,
+    page_title, window_start, edits, baseline, ratio``, by time then site and title.
+
+    The window is per page and covers two spans of minutes, so its size is bounded by
+    time, however many edits a page gets.
+    """
+    seconds = int(parse_span(span).total_seconds())
+    recent = lookback(page_rollup, as_of, 2 * parse_span(span))
+    per_minute = recent.groupBy("window_start", "server_name", "page_title").agg(
+        F.sum("edit_count").cast("long").alias("edits")
+    )
+    before = (
+        Window.partitionBy("server_name", "page_title")
+        .orderBy(F.unix_seconds("window_start"))
+        .rangeBetween(-seconds, -1)
+    )
+    scored = per_minute.withColumn("baseline", F.avg("edits").over(before))
+    cutoff = instant_literal(as_of - parse_span(span))
+    bursts = scored.where(
+        (F.col("window_start") >= cutoff)
+        & F.col("baseline").isNotNull()
+        & (F.col("edits") >= F.lit(float(factor)) * F.col("baseline"))
+    )
+    return bursts.select(
+        "server_name",
+        "page_title",
+        "window_start",
+        "edits",
+        "baseline",
+        (F.col("edits") / F.col("baseline")).alias("ratio"),
+    ).orderBy("window_start", F.col("server_name").asc_nulls_first(), F.col("page_title").asc_nulls_first())

@@ -124,6 +124,13 @@ def activity_gaps_per_site(
     return views.site_activity_gaps(_sites(spark, tables_dir), resolve_as_of(spark, as_of))
 
 
+def page_bursts(
+    spark: SparkSession, tables_dir: str, as_of: str | datetime | None = None, factor: float = 3.0
+) -> DataFrame:
+    """Hot-page minutes of the last hour with at least ``factor`` times the page's usual edits."""
+    return views.page_edit_bursts(_pages(spark, tables_dir), resolve_as_of(spark, as_of), factor)
+
+
 def serving_results(site_rollup: DataFrame, page_rollup: DataFrame, as_of: datetime) -> dict[str, DataFrame]:
     """The five dashboard results for one instant, keyed by panel name."""
     pages = views.page_totals(page_rollup, as_of)
@@ -283,3 +290,20 @@ SELECT server_name, MIN(window_start) AS first_minute, MAX(window_start) AS last
        COUNT(*) AS active_minutes, MAX(gap) AS longest_gap_minutes
 FROM gaps GROUP BY server_name ORDER BY server_name
 """
+
+PAGE_EDIT_BURSTS_SQL = """
+WITH per_minute AS (
+  SELECT window_start, server_name, page_title, CAST(SUM(edit_count) AS BIGINT) AS edits
+  FROM page_minutes
+  WHERE window_start >= TIMESTAMPTZ '2026-03-05 06:00:00+00' - INTERVAL 120 MINUTE
+  GROUP BY window_start, server_name, page_title
+), scored AS (
+  SELECT *, AVG(edits) OVER (PARTITION BY server_name, page_title ORDER BY epoch(window_start)
+                             RANGE BETWEEN 3600 PRECEDING AND 1 PRECEDING) AS baseline
+  FROM per_minute
+)
+SELECT server_name, page_title, window_start, edits, baseline, edits / baseline AS ratio
+FROM scored
+WHERE window_start >= TIMESTAMPTZ '2026-03-05 06:00:00+00' - INTERVAL 60 MINUTE
+  AND baseline IS NOT NULL AND edits >= 3.0 * baseline
+"""

@@ -139,3 +139,21 @@ def test_stream_sink_with_another_format(spark, small_tables):
                                 {"availableNow": True}, state_partitions=2, sink_format="json")
     await_all(spark, [query])
     assert spark.read.schema(schemas.DOMAIN_ROLLUP).json(f"{root}/json").count() > 0
+
+
+def test_page_edit_bursts(spark):
+    rows = [
+        ("2024-01-02 10:30:00", "en", "A", 2),   # before the last hour: only a baseline for 11:10
+        ("2024-01-02 11:10:00", "en", "A", 2),   # 2 < 3 * 2
+        ("2024-01-02 11:40:00", "en", "A", 5),   # baseline 2 (10:30 is over an hour back): 5 < 6
+        ("2024-01-02 11:50:00", "en", "A", 11),  # baseline mean(2, 5) = 3.5: 11 >= 10.5, a burst
+        ("2024-01-02 11:30:00", "en", "B", 40),  # no earlier minute: no baseline
+        ("2024-01-02 11:31:00", "en", "C", 3),
+        ("2024-01-02 11:31:00", "en", "C", 3),   # repeated stored row: summed to 6
+        ("2024-01-02 11:20:00", "en", "C", 2),   # 6 >= 3 * 2: a burst
+    ]
+    data = [(t(s), t(s) + dt.timedelta(minutes=1), site, title, n) for s, site, title, n in rows]
+    pages = spark.createDataFrame(data, schemas.PAGE_ROLLUP)
+    found = [(r["page_title"], r["window_start"], r["edits"], round(r["baseline"], 3))
+             for r in views.page_edit_bursts(pages, AS_OF).collect()]
+    assert found == [("C", naive("2024-01-02 11:31:00"), 6, 2.0), ("A", naive("2024-01-02 11:50:00"), 11, 3.5)]
