@@ -145,6 +145,9 @@ def serving_results(site_rollup: DataFrame, page_rollup: DataFrame, as_of: datet
     }
 
 
+REFRESH_KEY = "refreshed_as_of"
+
+
 def write_serving_results(
     spark: SparkSession,
     site_rollup: DataFrame,
@@ -154,25 +157,42 @@ def write_serving_results(
 ) -> DataFrame:
     """Recompute and write the five results for one instant; return ``(view, rows)``.
 
-    Each result lands in ``<out_dir>/<view>/`` and replaces the previous refresh, so the
-    dashboard reads small, precomputed tables. Row counts are taken from the written
-    files, not by recomputing the views.
+    Each result lands in ``<out_dir>/<view>/refreshed_as_of=<yyyyMMddHHmmss>/``. Only that
+    partition is replaced (dynamic partition overwrite), so a refresh that fails midway
+    leaves earlier refreshes readable and a retried refresh replaces its own output.
+    Readers take the newest partition (:func:`read_latest_view`). Row counts come from
+    the written files, not from recomputing the views.
     """
     prepare(spark)
+    key = as_of.strftime("%Y%m%d%H%M%S")
     results = serving_results(site_rollup, page_rollup, as_of)
     counts = []
     for name, frame in results.items():
         path = f"{out_dir.rstrip('/')}/{name}"
-        frame.withColumn("as_of", F.lit(as_of)).coalesce(1).write.mode("overwrite").parquet(path)
-        counts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("view"), "rows"
-        ))
+        (
+            frame.withColumn(REFRESH_KEY, F.lit(key))
+            .coalesce(1)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(REFRESH_KEY)
+            .parquet(path)
+        )
+        written = spark.read.parquet(path).where(F.col(REFRESH_KEY) == key)
+        counts.append(written.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("view"), "rows"))
     summary = counts[0]
     for frame in counts[1:]:
         summary = summary.unionByName(frame)
     return summary
 
 
+def read_latest_view(spark: SparkSession, out_dir: str, view: str) -> DataFrame:
+    """The newest refresh of one written view, without its refresh key."""
+    path = f"{out_dir.rstrip('/')}/{view}"
+    rows = spark.read.option("basePath", path).parquet(path)
+    newest = rows.agg(F.max(REFRESH_KEY).alias("_newest"))
+    return rows.join(F.broadcast(newest), F.col(REFRESH_KEY) == F.col("_newest")).drop(REFRESH_KEY, "_newest")
+
+
 def refresh_dashboard(
     spark: SparkSession, tables_dir: str, as_of: str | datetime | None = None, out_dir: str | None = None
 ) -> DataFrame:

@@ -21,7 +21,7 @@ from editflow.functions.time import instant_literal, parse_instant
 from editflow.operators import ingest, lateness, rollups, views
 from editflow.operators.decode import parse_edits
 from editflow.plans.common import prepare, resolve_as_of
-from editflow.plans.serving import VIEW_NAMES, write_serving_results
+from editflow.plans.serving import VIEW_NAMES, read_latest_view, write_serving_results
 from editflow.schemas import HOUR_COLUMN as HOUR
 from editflow.schemas import with_field
 from editflow.sources.rollup_store import BATCH
@@ -441,7 +441,7 @@ def refresh_views_while_streaming(
 def written_view_sizes(spark: SparkSession, out_dir: str) -> DataFrame:
     """``(view, rows)`` of the serving results written under ``out_dir``."""
     sizes = [
-        spark.read.parquet(f"{out_dir}/{name}").agg(F.count(F.lit(1)).alias("rows"))
+        read_latest_view(spark, out_dir, name).agg(F.count(F.lit(1)).alias("rows"))
         .select(F.lit(name).alias("view"), "rows")
         for name in VIEW_NAMES
     ]

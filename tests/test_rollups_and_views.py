@@ -123,8 +123,11 @@ def test_dashboard_refresh_writes_the_five_views(spark, small_tables):
     assert set(summary) == set(serving.VIEW_NAMES)
     assert summary["top_pages_per_site"] == serving.top_pages_per_site(spark, small_tables).count()
     assert summary["minute_trend"] == serving.minute_trend_by_editor(spark, small_tables).count()
-    written = spark.read.parquet(f"{out}/top_sites").drop("as_of").collect()
+    written = serving.read_latest_view(spark, out, "top_sites").collect()
     assert sorted(map(tuple, written)) == sorted(map(tuple, serving.top_sites_by_editor(spark, small_tables).collect()))
+    earlier = serving.refresh_dashboard(spark, small_tables, as_of="2026-03-05 05:00:00", out_dir=out)
+    assert earlier.count() == 5
+    assert sorted(map(tuple, serving.read_latest_view(spark, out, "top_sites").collect())) == sorted(map(tuple, written))
 
 
 def test_stream_sink_with_another_format(spark, small_tables):
