@@ -44,7 +44,7 @@ def parse_object(text: Column, fields: Iterable[str]) -> Column:
     when ``text`` is NULL, malformed, not an object, or followed by other text. Inside a
     DataFrame pipeline prefer :func:`with_parsed_object`, which parses each row once.
     """
-    return _accept(_wrapped(text, fields), text)
+    return _accept(_wrapped(text, fields), _closes_early(text))
 
 
 def _wrapped(text: Column, fields: Iterable[str]) -> Column:
@@ -52,17 +52,24 @@ def _wrapped(text: Column, fields: Iterable[str]) -> Column:
     return F.from_json(F.concat(F.lit("["), text, F.lit("]")), schema, READ_OPTIONS)
 
 
-def _accept(wrapped: Column, text: Column) -> Column:
-    first = F.try_element_at(wrapped, F.lit(1))
-    # "[" + text + "]" only stops early when text itself holds a "]" right after the
-    # object; wrapping the text as an object value rejects exactly that case. That second
-    # parse only runs for rows whose text contains "]".
+def _closes_early(text: Column) -> Column:
+    """True when a ``]`` in ``text`` closes the one-element array wrapper early.
+
+    Wrapping the text as an object value rejects exactly that case; this second parse
+    only runs for rows whose text contains ``]``.
+    """
     as_value = F.from_json(
         F.concat(F.lit('{"v":'), text, F.lit("}")),
         "struct<_malformed string>",
         {**READ_OPTIONS, "columnNameOfCorruptRecord": "_malformed"},
     )
-    closes_early = (F.instr(text, "]") > 0) & as_value.getField("_malformed").isNotNull()
+    return F.when(F.instr(text, "]") > 0, as_value.getField("_malformed").isNotNull()).otherwise(
+        F.lit(False)
+    )
+
+
+def _accept(wrapped: Column, closes_early: Column) -> Column:
+    first = F.try_element_at(wrapped, F.lit(1))
     return F.when((F.size(wrapped) == 1) & first.isNotNull() & ~closes_early, first)
 
 
@@ -71,14 +78,16 @@ def with_parsed_object(
 ) -> DataFrame:
     """Select ``keep`` plus ``name``: ``text`` parsed as one JSON object, parsed once per row.
 
-    The text and its parse are computed behind a generator boundary, then validated from
-    that single parse (see :func:`parse_object` for the rules).
+    Both parses sit behind a generator boundary, so later filters cannot copy them and
+    every step after the parse runs in whole-stage generated code (``from_json`` itself
+    is evaluated without code generation). See :func:`parse_object` for the rules.
     """
     keep = list(keep)
-    staged = project_once(
-        frame, keep, F.struct(text.alias("_text"), _wrapped(text, fields).alias("_wrapped")).alias("_p")
+    parsed = F.struct(
+        _wrapped(text, fields).alias("_wrapped"), _closes_early(text).alias("_early")
     )
-    return staged.select(*keep, _accept(F.col("_p._wrapped"), F.col("_p._text")).alias(name))
+    staged = project_once(frame, keep, parsed.alias("_p"))
+    return staged.select(*keep, _accept(F.col("_p._wrapped"), F.col("_p._early")).alias(name))
 
 
 def project_once(frame: DataFrame, keep: Iterable[str], column: Column) -> DataFrame:
