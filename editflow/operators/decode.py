@@ -13,6 +13,7 @@ from editflow.functions.json import (
     with_parsed_object,
 )
 from editflow.functions.time import epoch_seconds_to_time
+from editflow.operators.parallelism import spread
 from editflow.schemas import EDIT_FIELDS
 
 
@@ -33,7 +34,7 @@ def parse_edits(
         *[F.col(name).alias(rename.get(name, name)) for name in keep], F.col("value")
     )
     keep = tuple(rename.get(name, name) for name in keep)
-    parsed = with_parsed_object(renamed, utf8_text(F.col("value")), EDIT_FIELDS, keep)
+    parsed = with_parsed_object(spread(renamed), utf8_text(F.col("value")), EDIT_FIELDS, keep)
     typed = parsed.select(
         *keep,
         json_string(F.col("change.server_name")).alias("server_name"),

@@ -21,6 +21,7 @@ from editflow.functions.json import (
     top_level_keys,
     with_parsed_object,
 )
+from editflow.operators.parallelism import spread
 
 # Server-sent-events data line prefix: lower case "data:", one space.
 DATA_PREFIX = "data: "
@@ -49,7 +50,7 @@ def feed_payloads(lines: DataFrame) -> DataFrame:
 
 def decode_payloads(payloads: DataFrame) -> DataFrame:
     """Add ``change``: the payload parsed as one JSON object (NULL when it is not one)."""
-    return with_parsed_object(payloads, F.col("payload"), CHANGE_KEYS, payloads.columns)
+    return with_parsed_object(spread(payloads), F.col("payload"), CHANGE_KEYS, payloads.columns)
 
 
 def valid_payloads(payloads: DataFrame) -> DataFrame:

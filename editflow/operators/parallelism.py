@@ -1,0 +1,21 @@
+"""Spreading small batch inputs over all cores before CPU-heavy work."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(frame: DataFrame) -> DataFrame:
+    """Round-robin a small batch input over the cores before an expensive per-row step.
+
+    A scan yields one task per file split. When an input has fewer splits than the
+    cluster has cores (few files, single row groups), a repartition lets every core share
+    the work; inputs with at least as many splits as cores are returned unchanged, so a
+    large input never gets an extra shuffle. Streams are returned unchanged.
+    """
+    if frame.isStreaming:
+        return frame
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    if frame.rdd.getNumPartitions() >= cores:
+        return frame
+    return frame.repartition(cores)
