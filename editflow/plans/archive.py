@@ -72,15 +72,17 @@ def archive_top_pages_per_site(
     return views.rank_pages_in_domain(totals, k)
 
 
-# Reference SQL (DuckDB) for the jobs above at the default reporting instant.
+# Reference SQL (DuckDB) for the jobs above at the default reporting instant; timestamps
+# come out as UTC wall-clock TIMESTAMP values.
 ARCHIVE_ARTICLE_EDITS_SQL = """
-SELECT rc_id, server_name, title, "user", bot, "timestamp", to_timestamp("timestamp") AS event_time
+SELECT rc_id, server_name, title, "user", bot, "timestamp",
+       timezone('UTC', to_timestamp("timestamp")) AS event_time
 FROM recent_changes
 WHERE contains(server_name, 'openpedia.example') AND type = 'edit' AND namespace = 0
 """
 
 _WINDOWED = f"""
-SELECT *, to_timestamp("timestamp" // 60 * 60) AS window_start
+SELECT *, timezone('UTC', to_timestamp("timestamp" // 60 * 60)) AS window_start
 FROM ({ARCHIVE_ARTICLE_EDITS_SQL}) WHERE "timestamp" IS NOT NULL
 """
 
@@ -101,7 +103,7 @@ ARCHIVE_EDIT_TREND_SQL = f"""
 SELECT window_start, CAST(SUM(bot_edits) AS BIGINT) AS total_bot_edits,
        CAST(SUM(human_edits) AS BIGINT) AS total_human_edits
 FROM ({ARCHIVE_DOMAIN_ROLLUP_SQL})
-WHERE window_start >= TIMESTAMPTZ '2026-03-05 06:00:00+00' - INTERVAL 24 HOUR
+WHERE window_start >= TIMESTAMP '2026-03-05 06:00:00' - INTERVAL 24 HOUR
 GROUP BY window_start ORDER BY window_start
 """
 
@@ -109,7 +111,7 @@ ARCHIVE_TOP_PAGES_PER_DOMAIN_SQL = f"""
 WITH totals AS (
   SELECT server_name, page_title, CAST(SUM(edit_count) AS BIGINT) AS total_edits_hour
   FROM ({ARCHIVE_PAGE_ROLLUP_SQL})
-  WHERE window_start >= TIMESTAMPTZ '2026-03-05 06:00:00+00' - INTERVAL 60 MINUTE
+  WHERE window_start >= TIMESTAMP '2026-03-05 06:00:00' - INTERVAL 60 MINUTE
   GROUP BY server_name, page_title
 )
 SELECT server_name, page_title, total_edits_hour,

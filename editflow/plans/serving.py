@@ -205,7 +205,8 @@ def refresh_dashboard(
 
 
 # Reference SQL (DuckDB, tables as views under their names) for the jobs above at the
-# default reporting instant. Tests compare the jobs with these statements.
+# default reporting instant; timestamps come out as UTC wall-clock TIMESTAMP values.
+# Tests compare the jobs with these statements.
 _LAST_HOUR = "window_start >= TIMESTAMPTZ '2026-03-05 06:00:00+00' - INTERVAL 60 MINUTE"
 _LAST_DAY = "window_start >= TIMESTAMPTZ '2026-03-05 06:00:00+00' - INTERVAL 24 HOUR"
 
@@ -247,7 +248,7 @@ SELECT server_name, 'Humans', total_human_edits, rank FROM top
 """
 
 EDIT_TREND_SQL = f"""
-SELECT window_start,
+SELECT timezone('UTC', window_start) AS window_start,
        CAST(SUM(bot_edits) AS BIGINT) AS total_bot_edits,
        CAST(SUM(human_edits) AS BIGINT) AS total_human_edits
 FROM domain_minutes WHERE {_LAST_DAY} GROUP BY window_start ORDER BY window_start
@@ -306,7 +307,8 @@ WITH minutes AS (
              PARTITION BY server_name ORDER BY window_start))) / 60 - 1 AS BIGINT), 0) AS gap
   FROM minutes
 )
-SELECT server_name, MIN(window_start) AS first_minute, MAX(window_start) AS last_minute,
+SELECT server_name, timezone('UTC', MIN(window_start)) AS first_minute,
+       timezone('UTC', MAX(window_start)) AS last_minute,
        COUNT(*) AS active_minutes, MAX(gap) AS longest_gap_minutes
 FROM gaps GROUP BY server_name ORDER BY server_name
 """
@@ -322,7 +324,8 @@ WITH per_minute AS (
                              RANGE BETWEEN 3600 PRECEDING AND 1 PRECEDING) AS baseline
   FROM per_minute
 )
-SELECT server_name, page_title, window_start, edits, baseline, edits / baseline AS ratio
+SELECT server_name, page_title, timezone('UTC', window_start) AS window_start, edits, baseline,
+       edits / baseline AS ratio
 FROM scored
 WHERE window_start >= TIMESTAMPTZ '2026-03-05 06:00:00+00' - INTERVAL 60 MINUTE
   AND baseline IS NOT NULL AND edits >= 3.0 * baseline

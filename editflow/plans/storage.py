@@ -79,7 +79,8 @@ def expire_page_minutes(
     return table.read(spark)
 
 
-# Reference SQL (DuckDB, session time zone UTC) for the jobs above at the default instant.
+# Reference SQL (DuckDB, session time zone UTC) for the jobs above at the default instant;
+# timestamps come out as UTC wall-clock TIMESTAMP values.
 _HOUR_KEY = "strftime(timezone('UTC', window_start), '%Y-%m-%d-%H')"
 _KEPT_HOUR = (
     "date_trunc('hour', timezone('UTC', window_start)) + INTERVAL 1 HOUR"
@@ -87,9 +88,17 @@ _KEPT_HOUR = (
 )
 _LAST_HOUR = "window_start >= TIMESTAMPTZ '2026-03-05 06:00:00+00' - INTERVAL 60 MINUTE"
 
-DOMAIN_ROLLUP_LAYOUT_SQL = f"SELECT *, {_HOUR_KEY} AS window_hour FROM domain_minutes"
-PAGE_ROLLUP_LAYOUT_SQL = f"SELECT *, {_HOUR_KEY} AS window_hour FROM page_minutes"
-STORED_ROLLUP_LOOKBACK_SQL = f"SELECT * FROM domain_minutes WHERE {_LAST_HOUR}"
-STORED_PAGE_LOOKBACK_SQL = f"SELECT * FROM page_minutes WHERE {_LAST_HOUR}"
-ROLLUP_RETENTION_SQL = f"SELECT *, {_HOUR_KEY} AS window_hour FROM domain_minutes WHERE {_KEPT_HOUR}"
-PAGE_ROLLUP_RETENTION_SQL = f"SELECT *, {_HOUR_KEY} AS window_hour FROM page_minutes WHERE {_KEPT_HOUR}"
+_WINDOW = "timezone('UTC', window_start) AS window_start, timezone('UTC', window_end) AS window_end"
+_SITE_ROW = f"{_WINDOW}, server_name, total_edits, bot_edits, human_edits"
+_PAGE_ROW = f"{_WINDOW}, server_name, page_title, edit_count"
+
+DOMAIN_ROLLUP_LAYOUT_SQL = f"SELECT {_SITE_ROW}, {_HOUR_KEY} AS window_hour FROM domain_minutes"
+PAGE_ROLLUP_LAYOUT_SQL = f"SELECT {_PAGE_ROW}, {_HOUR_KEY} AS window_hour FROM page_minutes"
+STORED_ROLLUP_LOOKBACK_SQL = f"SELECT {_SITE_ROW} FROM domain_minutes WHERE {_LAST_HOUR}"
+STORED_PAGE_LOOKBACK_SQL = f"SELECT {_PAGE_ROW} FROM page_minutes WHERE {_LAST_HOUR}"
+ROLLUP_RETENTION_SQL = (
+    f"SELECT {_SITE_ROW}, {_HOUR_KEY} AS window_hour FROM domain_minutes WHERE {_KEPT_HOUR}"
+)
+PAGE_ROLLUP_RETENTION_SQL = (
+    f"SELECT {_PAGE_ROW}, {_HOUR_KEY} AS window_hour FROM page_minutes WHERE {_KEPT_HOUR}"
+)
