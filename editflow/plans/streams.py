@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from editflow.functions.time import instant_literal, parse_instant
+from editflow.functions.time import instant_literal, parse_instant, parse_span
 from editflow.operators import ingest, lateness, rollups, views
 from editflow.operators.decode import parse_edits
 from editflow.plans.common import prepare, resolve_as_of
@@ -300,39 +300,39 @@ def audit_late_page_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _late_audit(spark, tables_dir, "page")
 
 
-def _site_stream_rows(spark: SparkSession, tables_dir: str, as_of, span: str) -> tuple[DataFrame, datetime]:
+def _stream_table_rows(spark: SparkSession, tables_dir: str, kind: str, as_of, span: str):
+    """Run one rollup stream over the topic, then read back only the hours ``span`` needs."""
     instant = resolve_as_of(spark, as_of)
-    _, path = _stream_whole_topic(spark, tables_dir, "domain", "site-stream")
-    return read_rollup_table(spark, path, "domain"), instant
+    _, path = _stream_whole_topic(spark, tables_dir, kind, f"{kind}-stream")
+    rows = read_rollup_table(spark, path, kind, since=instant - parse_span(span))
+    return rows, instant
 
 
 def stream_top_sites(spark: SparkSession, tables_dir: str, as_of=None, k: int = 5) -> DataFrame:
     """The k busiest sites of the last hour, from the table the site stream wrote."""
-    rows, instant = _site_stream_rows(spark, tables_dir, as_of, views.HOUR)
+    rows, instant = _stream_table_rows(spark, tables_dir, "domain", as_of, views.HOUR)
     return views.top_domains(views.domain_totals(rows, instant), k)
 
 
 def stream_minute_trend(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Bot and human edits per minute over 24 hours, from the table the site stream wrote."""
-    rows, instant = _site_stream_rows(spark, tables_dir, as_of, views.DAY)
+    rows, instant = _stream_table_rows(spark, tables_dir, "domain", as_of, views.DAY)
     return views.edit_trend(rows, instant)
 
 
 def stream_editor_totals(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Last-hour bot and human totals, from the table the site stream wrote."""
-    rows, instant = _site_stream_rows(spark, tables_dir, as_of, views.HOUR)
+    rows, instant = _stream_table_rows(spark, tables_dir, "domain", as_of, views.HOUR)
     return views.editor_totals(rows, instant)
 
 
 def stream_top_pages_per_site(spark: SparkSession, tables_dir: str, as_of=None, k: int = 10) -> DataFrame:
     """Each site's k hottest pages of the last hour, from the table the page stream wrote."""
-    instant = resolve_as_of(spark, as_of)
-    _, path = _stream_whole_topic(spark, tables_dir, "page", "page-stream")
-    rows = read_rollup_table(spark, path, "page")
+    rows, instant = _stream_table_rows(spark, tables_dir, "page", as_of, views.HOUR)
     return views.rank_pages_in_domain(views.page_totals(rows, instant), k)
 
 
-def _capture_in_parts(spark: SparkSession, tables_dir: str, folder: LineFolder, parts: int) -> list[DataFrame]:
+def _capture_in_parts(spark: SparkSession, tables_dir: str, parts: int) -> list[DataFrame]:
     """Split the capture into ``parts`` consecutive line ranges (in line order)."""
     lines = tables.feed_lines(spark, tables_dir)
     bounds = lines.agg(F.min("line_no").alias("lo"), F.max("line_no").alias("hi")).first()
@@ -355,7 +355,7 @@ def ingest_feed_stream(spark: SparkSession, tables_dir: str, parts: int = 3) ->
     layout = _Layout(spark, "ingest-stream")
     capture = LineFolder(f"{layout.root}/capture")
     topic = layout.topic("feed")
-    for part in _capture_in_parts(spark, tables_dir, capture, parts):
+    for part in _capture_in_parts(spark, tables_dir, parts):
         capture.append(spark, part)
         query = start_feed_ingest_stream(
             spark, capture.read_stream(spark), topic, layout.checkpoint("ingest"), BOUNDED

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -180,7 +181,12 @@ def await_all(spark: SparkSession, queries: Iterable[StreamingQuery], poll_secon
                 query.stop()
 
 
-def read_rollup_table(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    """Rows a rollup stream has written, with the fixed rollup schema."""
+def read_rollup_table(
+    spark: SparkSession, path: str, kind: str, since: datetime | None = None
+) -> DataFrame:
+    """Rows a rollup stream has written, with the fixed rollup schema.
+
+    With ``since``, only hour partitions that can hold ``window_start >= since`` are read.
+    """
     schema, _ = KINDS[kind]
-    return read_hour_table(spark, path, schema, keep_hour=False, extra_partitions=(BATCH,))
+    return read_hour_table(spark, path, schema, since=since, keep_hour=False, extra_partitions=(BATCH,))
