@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import logging
 import time
+import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -105,14 +106,28 @@ class MessageFolder:
         rows.write.mode("error").parquet(f"{self.path}/{SEGMENT}={segment:010d}")
         return segment
 
-    def write_segment(self, spark: SparkSession, records: DataFrame, segment: int) -> None:
-        """Write records as segment ``segment``, replacing an earlier write of the same segment.
+    def write_segment(self, spark: SparkSession, records: DataFrame, segment: int) -> bool:
+        """Publish records as segment ``segment`` exactly once; returns False if it existed.
 
-        Streams write micro-batch ``n`` as segment ``n``: a replayed batch replaces its
-        segment instead of publishing its messages twice.
+        Streams write micro-batch ``n`` as segment ``n``. The files are written to a hidden
+        staging folder and renamed into place only when the segment does not exist yet, so
+        a batch replayed after a crash neither publishes its messages twice nor replaces
+        files a downstream stream may already have read.
         """
+        fs, root = _fs(spark, self.path)
+        jvm = spark.sparkContext._jvm
+        target = jvm.org.apache.hadoop.fs.Path(root, f"{SEGMENT}={segment:010d}")
+        if fs.exists(target):
+            log.info("segment %d of %s already published; replay skipped", segment, self.path)
+            return False
+        staging_name = f"_staging-{segment:010d}-{uuid.uuid4().hex[:12]}"
         rows = self._records(records).sortWithinPartitions("partition", "offset")
-        rows.write.mode("overwrite").parquet(f"{self.path}/{SEGMENT}={segment:010d}")
+        rows.write.mode("error").parquet(f"{self.path}/{staging_name}")
+        staging = jvm.org.apache.hadoop.fs.Path(root, staging_name)
+        if fs.exists(target) or not fs.rename(staging, target):
+            fs.delete(staging, True)
+            return False
+        return True
 
     def append_in_slices(self, spark: SparkSession, records: DataFrame, slice_number: Column) -> int:
         """Append records as consecutive segments, one per distinct ``slice_number``.

@@ -1,9 +1,10 @@
 """The feed ingest as a stream: feed lines in, keyed article-edit messages out.
 
-Each micro-batch's messages are written as topic segment ``<batch_id>`` with overwrite,
-so a batch replayed after a restart replaces its segment: no message is lost or repeated
-across stops and restarts. The admitted count of every micro-batch is reported as an
-observed metric (``query.lastProgress["observedMetrics"]["ingest"]``).
+Each micro-batch's messages are published as topic segment ``<batch_id>``, renamed into
+place only if that segment does not exist yet, so a batch replayed after a restart is not
+published twice: no message is lost or repeated across stops and restarts, and a stream
+reading the topic never sees a replaced segment. The admitted count of every micro-batch
+is reported as an observed metric (``query.lastProgress["observedMetrics"]["ingest"]``).
 """
 
 from __future__ import annotations

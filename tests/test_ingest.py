@@ -147,3 +147,17 @@ def test_wrongly_typed_fields_are_null_and_others_survive(spark):
 def test_decoding_stays_in_the_jvm(spark, small_tables):
     plan = messages.roll_up_topic_by_site(spark, small_tables)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_segment_publish_is_exactly_once(spark, small_tables):
+    from editflow.session import new_workspace
+    from editflow.sources.topic import MessageFolder
+
+    topic = MessageFolder(new_workspace(spark, "segments") + "/topic")
+    records = spark.read.parquet(f"{small_tables}/edit_messages.parquet")
+    assert topic.write_segment(spark, records, 7) is True
+    before = set(spark.read.schema(topic.read_schema).parquet(topic.path).inputFiles())
+    assert topic.write_segment(spark, records.limit(3), 7) is False
+    after = set(spark.read.schema(topic.read_schema).parquet(topic.path).inputFiles())
+    assert before == after
+    assert topic.read(spark).count() == records.count()
