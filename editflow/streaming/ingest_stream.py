@@ -41,8 +41,13 @@ def start_feed_ingest_stream(
     topic: MessageFolder,
     checkpoint: str,
     trigger: dict | None = None,
+    after_write=None,
 ) -> StreamingQuery:
-    """Start the ingest stream from a streaming DataFrame of ``line_no, value``."""
+    """Start the ingest stream from a streaming DataFrame of ``line_no, value``.
+
+    ``after_write(batch_id)`` runs after a batch's segment is published and before Spark
+    commits the batch; it exists for fault drills.
+    """
     topic.ensure(spark)
     records = messages_of_lines(lines, topic).observe(
         INGEST_METRICS, F.count(F.lit(1)).alias("admitted")
@@ -50,6 +55,8 @@ def start_feed_ingest_stream(
 
     def write_segment(batch: DataFrame, batch_id: int) -> None:
         topic.write_segment(spark, batch, batch_id)
+        if after_write is not None:
+            after_write(batch_id)
 
     writer = (
         records.writeStream.option("checkpointLocation", checkpoint)

@@ -161,3 +161,30 @@ def test_segment_publish_is_exactly_once(spark, small_tables):
     after = set(spark.read.schema(topic.read_schema).parquet(topic.path).inputFiles())
     assert before == after
     assert topic.read(spark).count() == records.count()
+
+
+def test_ingest_stream_crash_after_publish_repeats_nothing(spark, odd_tables):
+    from pyspark.errors import StreamingQueryException
+
+    from editflow.session import new_workspace
+    from editflow.sources import tables
+    from editflow.sources.topic import MessageFolder
+    from editflow.streaming.ingest_stream import start_feed_ingest_stream
+    from editflow.streaming.rollup_stream import await_all
+
+    root = new_workspace(spark, "ingest-crash")
+    topic = MessageFolder(f"{root}/topic")
+
+    def crash(batch_id):
+        raise RuntimeError(f"stopped after publishing batch {batch_id}")
+
+    def run(after_write=None):
+        lines = tables.read_table_stream(spark, odd_tables, "feed_lines")
+        query = start_feed_ingest_stream(spark, lines, topic, f"{root}/cp", {"availableNow": True}, after_write)
+        await_all(spark, [query])
+
+    with pytest.raises(StreamingQueryException):
+        run(after_write=crash)
+    run()
+    got = topic.read(spark).select("line_no").collect()
+    assert sorted(r["line_no"] for r in got) == sorted(e["line_no"] for e in reference.article_edits(odd_tables))
