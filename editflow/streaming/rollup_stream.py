@@ -181,6 +181,52 @@ def await_all(spark: SparkSession, queries: Iterable[StreamingQuery], poll_secon
                 query.stop()
 
 
+def await_any(spark: SparkSession, queries: Iterable[StreamingQuery], poll_seconds: float = 0.5) -> StreamingQuery:
+    """Wait until any of ``queries`` stops, stop the others, and return the one that stopped.
+
+    Raises the stopped query's failure, if it failed. This is how a long-running processor
+    ends as a whole when one of its streams ends.
+    """
+    pending = list(queries)
+    try:
+        while True:
+            for query in pending:
+                if query.awaitTermination(poll_seconds):
+                    return query
+    finally:
+        for query in pending:
+            if query.isActive:
+                query.stop()
+
+
+def run_rollup_processor(
+    spark: SparkSession,
+    messages: DataFrame,
+    site_table: str,
+    page_table: str,
+    checkpoint_root: str,
+    trigger: dict | None = None,
+    state_partitions: int | None = None,
+    page_state_in_rocksdb: bool = True,
+) -> StreamingQuery:
+    """Run both rollups from one message source until either stream stops.
+
+    Each stream has its own checkpoint below ``checkpoint_root`` (``site`` and ``page``);
+    the call returns the stream that stopped first, after stopping the other, and raises
+    its failure if it failed.
+    """
+    root = checkpoint_root.rstrip("/")
+    site = start_rollup_stream(
+        spark, messages, "domain", site_table, f"{root}/site", trigger, state_partitions=state_partitions,
+        query_name="site_rollup",
+    )
+    page = start_rollup_stream(
+        spark, messages, "page", page_table, f"{root}/page", trigger, state_partitions=state_partitions,
+        query_name="page_rollup", rocksdb_state=page_state_in_rocksdb,
+    )
+    return await_any(spark, [site, page])
+
+
 def read_rollup_table(
     spark: SparkSession, path: str, kind: str, since: datetime | None = None
 ) -> DataFrame:

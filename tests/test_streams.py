@@ -185,3 +185,19 @@ def test_views_refresh_while_streams_run(spark, small_tables):
     closed_sites = reference.closed(reference.site_rollup(edits), edits)
     day_start = dt.datetime(2026, 3, 4, 6)
     assert sizes["minute_trend"] == 2 * len({r[0] for r in closed_sites if r[0] >= day_start})
+
+
+def test_processor_ends_when_either_stream_stops(spark, small_tables):
+    from editflow.session import new_workspace
+    from editflow.sources import tables
+    from editflow.streaming.rollup_stream import await_any
+
+    root = new_workspace(spark, "processor")
+    messages = tables.read_table_stream(spark, small_tables, "edit_messages")
+    bounded = start_rollup_stream(spark, messages, "domain", f"{root}/site", f"{root}/cp-site",
+                                  {"availableNow": True}, state_partitions=2)
+    live = start_rollup_stream(spark, messages, "page", f"{root}/page", f"{root}/cp-page",
+                               {"processingTime": "1 second"}, state_partitions=2)
+    stopped = await_any(spark, [bounded, live])
+    assert stopped.id == bounded.id
+    assert not live.isActive
