@@ -3,7 +3,8 @@
     python -m editflow JOB TABLES_DIR [--as-of "YYYY-MM-DD HH:MM:SS"] [--out PATH] [--show N]
 
 ``JOB`` is one of the names printed by ``python -m editflow --list``. Without ``--out`` the
-first rows are shown; with it the result is written as Parquet. Master, memory and the
+first rows are shown; with it the result is written as Parquet to a new folder (an existing
+one is never replaced). Master, memory and the
 shared ``spark.checkpoint.dir`` come from the usual ``spark-submit`` settings.
 """
 
@@ -98,7 +99,7 @@ def main(argv: list[str] | None = None) -> int:
         spark.conf.set(AS_OF_SETTING, args.as_of)
     result = JOBS[args.job](spark, args.tables_dir)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("error").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
     return 0

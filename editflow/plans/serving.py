@@ -6,6 +6,7 @@ stored: repeated rows (replayed batches, several writers) and NULL groups includ
 
 from __future__ import annotations
 
+import time
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -146,6 +147,7 @@ def serving_results(site_rollup: DataFrame, page_rollup: DataFrame, as_of: datet
 
 
 REFRESH_KEY = "refreshed_as_of"
+REFRESH_RUN = "refresh"
 
 
 def write_serving_results(
@@ -157,28 +159,23 @@ def write_serving_results(
 ) -> DataFrame:
     """Recompute and write the five results for one instant; return ``(view, rows)``.
 
-    Each result lands in ``<out_dir>/<view>/refreshed_as_of=<yyyyMMddHHmmss>/``. Only that
-    partition is replaced (dynamic partition overwrite), so a refresh that fails midway
-    leaves earlier refreshes readable and a retried refresh replaces its own output.
-    Readers take the newest partition (:func:`read_latest_view`). Row counts come from
+    Each refresh lands in its own folder
+    ``<out_dir>/<view>/refreshed_as_of=<yyyyMMddHHmmss>/refresh=<epoch ms>/``; nothing
+    written earlier is replaced or removed, so a refresh that fails midway leaves earlier
+    ones readable. Readers take the newest (:func:`read_latest_view`). Row counts come from
     the written files, not from recomputing the views.
     """
     prepare(spark)
     key = as_of.strftime("%Y%m%d%H%M%S")
+    run = int(time.time() * 1000)
     results = serving_results(site_rollup, page_rollup, as_of)
     counts = []
     for name, frame in results.items():
-        path = f"{out_dir.rstrip('/')}/{name}"
-        (
-            frame.withColumn(REFRESH_KEY, F.lit(key))
-            .coalesce(1)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(REFRESH_KEY)
-            .parquet(path)
+        path = f"{out_dir.rstrip('/')}/{name}/{REFRESH_KEY}={key}/{REFRESH_RUN}={run}"
+        frame.coalesce(1).write.mode("error").parquet(path)
+        counts.append(
+            spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("view"), "rows")
         )
-        written = spark.read.parquet(path).where(F.col(REFRESH_KEY) == key)
-        counts.append(written.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("view"), "rows"))
     summary = counts[0]
     for frame in counts[1:]:
         summary = summary.unionByName(frame)
@@ -186,11 +183,15 @@ def write_serving_results(
 
 
 def read_latest_view(spark: SparkSession, out_dir: str, view: str) -> DataFrame:
-    """The newest refresh of one written view, without its refresh key."""
+    """The newest refresh of one written view, without its refresh keys."""
     path = f"{out_dir.rstrip('/')}/{view}"
     rows = spark.read.option("basePath", path).parquet(path)
-    newest = rows.agg(F.max(REFRESH_KEY).alias("_newest"))
-    return rows.join(F.broadcast(newest), F.col(REFRESH_KEY) == F.col("_newest")).drop(REFRESH_KEY, "_newest")
+    newest = rows.agg(F.max(F.struct(REFRESH_KEY, REFRESH_RUN)).alias("_newest"))
+    latest = rows.join(
+        F.broadcast(newest),
+        (F.col(REFRESH_KEY) == F.col("_newest")[REFRESH_KEY]) & (F.col(REFRESH_RUN) == F.col("_newest")[REFRESH_RUN]),
+    )
+    return latest.drop(REFRESH_KEY, REFRESH_RUN, "_newest")
 
 
 def refresh_dashboard(

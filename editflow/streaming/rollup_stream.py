@@ -6,15 +6,17 @@ one-minute tumbling windows held in state, and emit each window once, in append
 when ``window_end <= watermark``. A row whose window has already closed is dropped
 (no side output); a row older than the watermark still counts while its window is open.
 
-The sink appends each micro-batch to an hour-partitioned Parquet table. Writes overwrite
-the partitions ``(window_hour, batch_id)`` of their own batch, so a batch replayed after a
-crash between write and commit replaces its files instead of doubling rows. Empty
+The sink appends each micro-batch to an hour-partitioned Parquet table as folders
+``window_hour=<hour>/batch_id=<id>``, staged and renamed into place only when absent, so a
+batch replayed after a crash between write and commit neither doubles rows nor replaces
+files a reader may already have seen. Empty
 micro-batches write nothing. Checkpoints keep offsets, watermark and open windows.
 """
 
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Callable, Iterable
 from datetime import datetime
 
@@ -88,30 +90,45 @@ class HourTableSink:
         try:
             if batch.isEmpty():
                 return
+            rows = batch.select(*self.schema.fieldNames())
             if self.format != "parquet":
-                writer = batch.select(*self.schema.fieldNames()).write.format(self.format)
-                writer.options(**self.options).mode("append").save(self.path or None)
-                if self.after_write is not None:
-                    self.after_write(batch_id)
-                return
-            rows = with_hour(batch.select(*self.schema.fieldNames())).withColumn(
-                BATCH, F.lit(batch_id).cast("long")
-            )
-            ordered = rows.sortWithinPartitions(HOUR, *self.cluster_by)
-            # The batch runs in the query's own session clone, so this setting stays local.
-            batch.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-            (
-                ordered.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(HOUR, BATCH)
-                .parquet(self.path)
-            )
+                writer = rows.write.format(self.format).options(**self.options).mode("append")
+                writer.save(self.path or None)
+            else:
+                self._publish(batch.sparkSession, with_hour(rows), batch_id)
             log.info("batch %d written to %s", batch_id, self.path)
             if self.after_write is not None:
                 self.after_write(batch_id)
         finally:
             batch.unpersist()
 
+    def _publish(self, spark: SparkSession, rows: DataFrame, batch_id: int) -> None:
+        """Write one batch under a hidden staging folder, then rename each of its hours to
+        ``window_hour=<hour>/batch_id=<id>`` unless an earlier attempt already placed it."""
+        jvm = spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.path)
+        fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        staging_name = f"_staging/batch-{batch_id:012d}-{uuid.uuid4().hex[:12]}"
+        # The batch runs in the query's own session clone, so this setting stays local.
+        spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+        (
+            rows.sortWithinPartitions(HOUR, *self.cluster_by)
+            .write.mode("error")
+            .partitionBy(HOUR)
+            .parquet(f"{self.path}/{staging_name}")
+        )
+        staging = jvm.org.apache.hadoop.fs.Path(root, staging_name)
+        for status in fs.listStatus(staging):
+            name = status.getPath().getName()
+            if not status.isDirectory() or not name.startswith(f"{HOUR}="):
+                continue
+            hour_folder = jvm.org.apache.hadoop.fs.Path(root, name)
+            target = jvm.org.apache.hadoop.fs.Path(hour_folder, f"{BATCH}={batch_id}")
+            if not fs.exists(target):
+                fs.mkdirs(hour_folder)
+                fs.rename(status.getPath(), target)
+        fs.delete(staging, True)
+
 
 def start_rollup_stream(
     spark: SparkSession,
