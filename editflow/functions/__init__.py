@@ -6,8 +6,10 @@ from editflow.functions.json import (
     json_is_numeric_zero,
     json_string,
     parse_object,
+    project_once,
     top_level_keys,
     utf8_text,
+    with_parsed_object,
 )
 from editflow.functions.text import clean_title
 from editflow.functions.time import epoch_seconds_to_time, hour_key
@@ -21,6 +23,8 @@ __all__ = [
     "json_is_numeric_zero",
     "json_string",
     "parse_object",
+    "project_once",
     "top_level_keys",
     "utf8_text",
+    "with_parsed_object",
 ]
