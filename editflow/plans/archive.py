@@ -11,6 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from editflow import schemas
+from editflow.functions.time import parse_span
 from editflow.operators import rollups, views
 from editflow.operators.archive import archive_article_edits
 from editflow.plans.common import prepare, resolve_as_of
@@ -57,7 +58,7 @@ def archive_edit_trend(
     """Minute trend of the last 24 hours, served from the backfilled site table."""
     instant = resolve_as_of(spark, as_of)
     table = backfill_site_table(spark, tables_dir)
-    since = instant - views.parse_span(views.DAY)
+    since = instant - parse_span(views.DAY)
     return views.edit_trend(table.read(spark, since=since, keep_hour=False), instant)
 
 
@@ -67,7 +68,7 @@ def archive_top_pages_per_site(
     """Each site's k hottest pages of the last hour, served from the backfilled page table."""
     instant = resolve_as_of(spark, as_of)
     table = backfill_page_table(spark, tables_dir)
-    since = instant - views.parse_span(views.HOUR)
+    since = instant - parse_span(views.HOUR)
     totals = views.page_totals(table.read(spark, since=since, keep_hour=False), instant)
     return views.rank_pages_in_domain(totals, k)
 
