@@ -403,10 +403,11 @@ def refresh_views_while_streaming(
     out_dir = f"{layout.root}/views"
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
+        # Read only the hours the views can use: a day of sites, an hour of pages.
         write_serving_results(
             spark,
-            read_rollup_table(spark, layout.table("domain"), "domain"),
-            read_rollup_table(spark, layout.table("page"), "page"),
+            read_rollup_table(spark, layout.table("domain"), "domain", since=instant - parse_span(views.DAY)),
+            read_rollup_table(spark, layout.table("page"), "page", since=instant - parse_span(views.HOUR)),
             instant,
             out_dir,
         )
