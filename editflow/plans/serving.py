@@ -7,6 +7,7 @@ stored: repeated rows (replayed batches, several writers) and NULL groups includ
 from __future__ import annotations
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -169,13 +170,20 @@ def write_serving_results(
     key = as_of.strftime("%Y%m%d%H%M%S")
     run = int(time.time() * 1000)
     results = serving_results(site_rollup, page_rollup, as_of)
-    counts = []
-    for name, frame in results.items():
+
+    def write(item: tuple[str, DataFrame]) -> str:
+        name, frame = item
         path = f"{out_dir.rstrip('/')}/{name}/{REFRESH_KEY}={key}/{REFRESH_RUN}={run}"
         frame.coalesce(1).write.mode("error").parquet(path)
-        counts.append(
-            spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("view"), "rows")
-        )
+        return path
+
+    # The five results are small and independent: run their jobs side by side.
+    with ThreadPoolExecutor(max_workers=len(results)) as pool:
+        paths = dict(zip(results, pool.map(write, results.items())))
+    counts = [
+        spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("view"), "rows")
+        for name, path in paths.items()
+    ]
     summary = counts[0]
     for frame in counts[1:]:
         summary = summary.unionByName(frame)
