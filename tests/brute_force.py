@@ -1,4 +1,4 @@
-"""Brute-force reference: the ingest and decoding rules written with Python's json module.
+"""Brute-force versions of the ingest, decoding and rollup rules, in plain Python.
 
 Python's decoder has exactly the rules the jobs promise: standard JSON plus NaN and
 Infinity, white space around the value, the last of repeated keys wins, and any other

@@ -1,4 +1,4 @@
-"""Feed ingest and message decoding against the brute-force reference."""
+"""Feed ingest and message decoding against the brute-force brute."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import pytest
 from editflow.operators import ingest
 from editflow.operators.decode import parse_edits
 from editflow.plans import feed, messages, streams
-from tests import reference
+from tests import brute_force as brute
 from tests.helpers import assert_same_rows
 
 FOLDERS = ["small_tables", "odd_tables"]
@@ -16,8 +16,8 @@ FOLDERS = ["small_tables", "odd_tables"]
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_payloads_and_validity(spark, request, folder):
     tables_dir = request.getfixturevalue(folder)
-    assert_same_rows(reference.payloads(tables_dir), feed.extract_feed_payloads(spark, tables_dir).collect())
-    assert_same_rows(reference.valid_payloads(tables_dir), feed.keep_valid_payloads(spark, tables_dir).collect())
+    assert_same_rows(brute.payloads(tables_dir), feed.extract_feed_payloads(spark, tables_dir).collect())
+    assert_same_rows(brute.valid_payloads(tables_dir), feed.keep_valid_payloads(spark, tables_dir).collect())
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
@@ -25,7 +25,7 @@ def test_article_edits_and_count(spark, request, folder):
     tables_dir = request.getfixturevalue(folder)
     expected = [
         (e["line_no"], e["server_name"], e["type"], e["title"], e["user"], e["bot"], e["timestamp"])
-        for e in reference.article_edits(tables_dir)
+        for e in brute.article_edits(tables_dir)
     ]
     assert_same_rows(expected, feed.select_feed_article_edits(spark, tables_dir).collect())
     assert feed.count_admitted_edits(spark, tables_dir).collect()[0]["n"] == len(expected)
@@ -36,7 +36,7 @@ def test_keyed_messages_round_trip(spark, request, folder):
     tables_dir = request.getfixturevalue(folder)
     expected = [
         (e["line_no"], e["server_name"], e["fields"], e["title"], e["timestamp"])
-        for e in reference.article_edits(tables_dir)
+        for e in brute.article_edits(tables_dir)
     ]
     assert_same_rows(expected, feed.form_keyed_messages(spark, tables_dir).collect())
 
@@ -45,7 +45,7 @@ def _ingest_rows(tables_dir):
     return [
         (e["line_no"], e["server_name"], e["server_name"], e["title"], e["user"], e["bot"],
          e["timestamp"], e["fields"])
-        for e in reference.article_edits(tables_dir)
+        for e in brute.article_edits(tables_dir)
     ]
 
 
@@ -63,8 +63,8 @@ def test_parsed_edits(spark, request, folder):
     tables_dir = request.getfixturevalue(folder)
     expected = [
         (e["partition"], e["offset"], e["server_name"], e["type"], e["bot"], e["title"], e["user"],
-         e["timestamp"], reference.to_time(e["timestamp"]) if e["timestamp"] is not None else None)
-        for e in reference.message_edits(tables_dir)
+         e["timestamp"], brute.to_time(e["timestamp"]) if e["timestamp"] is not None else None)
+        for e in brute.message_edits(tables_dir)
     ]
     assert_same_rows(expected, messages.parse_topic_edits(spark, tables_dir).collect())
 
@@ -72,13 +72,13 @@ def test_parsed_edits(spark, request, folder):
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_batch_rollups(spark, request, folder):
     tables_dir = request.getfixturevalue(folder)
-    edits = reference.message_edits(tables_dir)
-    assert_same_rows(reference.site_rollup(edits), messages.roll_up_topic_by_site(spark, tables_dir).collect())
-    assert_same_rows(reference.page_rollup(edits), messages.roll_up_topic_hot_pages(spark, tables_dir).collect())
-    assert_same_rows(reference.page_rollup(edits, 1), messages.count_topic_page_minutes(spark, tables_dir).collect())
-    feed_edits = reference.article_edits(tables_dir)
-    assert_same_rows(reference.site_rollup(feed_edits), feed.roll_up_feed_by_site(spark, tables_dir).collect())
-    assert_same_rows(reference.page_rollup(feed_edits), feed.roll_up_feed_hot_pages(spark, tables_dir).collect())
+    edits = brute.message_edits(tables_dir)
+    assert_same_rows(brute.site_rollup(edits), messages.roll_up_topic_by_site(spark, tables_dir).collect())
+    assert_same_rows(brute.page_rollup(edits), messages.roll_up_topic_hot_pages(spark, tables_dir).collect())
+    assert_same_rows(brute.page_rollup(edits, 1), messages.count_topic_page_minutes(spark, tables_dir).collect())
+    feed_edits = brute.article_edits(tables_dir)
+    assert_same_rows(brute.site_rollup(feed_edits), feed.roll_up_feed_by_site(spark, tables_dir).collect())
+    assert_same_rows(brute.page_rollup(feed_edits), feed.roll_up_feed_hot_pages(spark, tables_dir).collect())
 
 
 # Made-up payloads for the test, each a variation of one article edit.
@@ -121,7 +121,7 @@ def test_admission_rules_on_made_up_payloads(spark):
     expected = {i for i, (text, ok) in enumerate(PAYLOAD_CASES) if ok}
     assert admitted == expected
     python_view = {i for i, (text, _) in enumerate(PAYLOAD_CASES)
-                   if (o := reference.one_object(text)) is not None and reference.is_article_edit(o)}
+                   if (o := brute.one_object(text)) is not None and brute.is_article_edit(o)}
     assert admitted == python_view
 
 
@@ -187,4 +187,4 @@ def test_ingest_stream_crash_after_publish_repeats_nothing(spark, odd_tables):
         run(after_write=crash)
     run()
     got = topic.read(spark).select("line_no").collect()
-    assert sorted(r["line_no"] for r in got) == sorted(e["line_no"] for e in reference.article_edits(odd_tables))
+    assert sorted(r["line_no"] for r in got) == sorted(e["line_no"] for e in brute.article_edits(odd_tables))

@@ -1,4 +1,4 @@
-"""Property tests: rollups on generated edits agree with the reference, however the input
+"""Property tests: rollups on generated edits agree with a brute-force version, however the input
 is partitioned, and keep their invariants."""
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from editflow.operators import rollups
 from editflow.operators.decode import with_event_time
-from tests import reference
+from tests import brute_force as brute
 from tests.helpers import assert_same_rows
 
 BASE = 1704067200
@@ -25,7 +25,7 @@ edit = st.tuples(
 
 @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(rows=st.lists(edit, min_size=0, max_size=40), partitions=st.integers(min_value=1, max_value=5))
-def test_rollups_match_reference_for_any_partitioning(spark, rows, partitions):
+def test_rollups_match_brute_force_for_any_partitioning(spark, rows, partitions):
     frame = spark.createDataFrame(
         [(None if s is None else BASE + s, site, title, bot) for s, site, title, bot in rows],
         "timestamp long, server_name string, title string, bot boolean",
@@ -35,8 +35,8 @@ def test_rollups_match_reference_for_any_partitioning(spark, rows, partitions):
                     for s, site, title, bot in rows]
     sites = rollups.domain_rollup(edits).collect()
     pages = rollups.page_rollup(edits).collect()
-    assert_same_rows(reference.site_rollup(python_edits), sites)
-    assert_same_rows(reference.page_rollup(python_edits), pages)
+    assert_same_rows(brute.site_rollup(python_edits), sites)
+    assert_same_rows(brute.page_rollup(python_edits), pages)
     assert all(r["bot_edits"] + r["human_edits"] <= r["total_edits"] for r in sites)
     assert all(r["edit_count"] >= 2 for r in pages)
     assert all(r["window_end"] - r["window_start"] == dt.timedelta(minutes=1) for r in sites)

@@ -15,7 +15,7 @@ from editflow.plans import streams
 from editflow.session import shared_root
 from editflow.sources.topic import MessageFolder
 from editflow.streaming.rollup_stream import await_all, read_rollup_table, start_rollup_stream
-from tests import reference
+from tests import brute_force as brute
 from tests.helpers import assert_same_rows
 
 BASE = 1704067200  # 2024-01-01 00:00:00 UTC, a minute boundary
@@ -99,64 +99,64 @@ def test_late_row_audit_matches_a_real_stream(spark):
     assert_same_rows(streamed.collect(), audited.collect())
 
     python_edits = [
-        {"arrival": r["timestamp"].replace(tzinfo=UTC), **reference.edit_fields(json.loads(r["value"]))}
+        {"arrival": r["timestamp"].replace(tzinfo=UTC), **brute.edit_fields(json.loads(r["value"]))}
         for r in messages.collect()
     ]
-    on_time = reference.on_time_by_arrival_minute(python_edits)
+    on_time = brute.on_time_by_arrival_minute(python_edits)
     assert 0 < len(on_time) < len(python_edits), "the made-up arrivals must include late rows"
-    expected = reference.closed(reference.site_rollup(on_time), python_edits)
+    expected = brute.closed(brute.site_rollup(on_time), python_edits)
     assert_same_rows(expected, audited.collect())
 
 
 def test_stream_closes_only_finished_windows(spark, odd_tables):
-    edits = reference.message_edits(odd_tables)
-    expected = reference.closed(reference.site_rollup(edits), edits)
+    edits = brute.message_edits(odd_tables)
+    expected = brute.closed(brute.site_rollup(edits), edits)
     assert_same_rows(expected, streams.stream_site_rollup(spark, odd_tables).collect())
 
 
 def test_replay_after_sink_failure_stores_each_window_once(spark, odd_tables):
-    edits = reference.message_edits(odd_tables)
-    expected = reference.closed(reference.page_rollup(edits), edits)
+    edits = brute.message_edits(odd_tables)
+    expected = brute.closed(brute.page_rollup(edits), edits)
     assert_same_rows(expected, streams.replay_page_stream(spark, odd_tables).collect())
 
 
 def test_restart_resumes_offsets_watermark_and_state(spark, small_tables):
-    edits = reference.message_edits(small_tables)
+    edits = brute.message_edits(small_tables)
     split = dt.datetime(2026, 3, 5, tzinfo=UTC)
     first = [e for e in edits if e["arrival"] < split]
     rest = [e for e in edits if e["arrival"] >= split]
     first_watermark = max(e["timestamp"] for e in first if e["timestamp"] is not None) - 60
     kept = first + [e for e in rest if e["timestamp"] is not None
                     and e["timestamp"] - e["timestamp"] % 60 + 60 > first_watermark]
-    expected = reference.closed(reference.site_rollup(kept), edits)
+    expected = brute.closed(brute.site_rollup(kept), edits)
     assert_same_rows(expected, streams.restart_site_stream(spark, small_tables).collect())
 
 
 def test_latest_start_skips_the_backlog(spark, small_tables):
-    edits = reference.message_edits(small_tables)
+    edits = brute.message_edits(small_tables)
     later = [e for e in edits if e["arrival"] >= dt.datetime(2026, 3, 5, tzinfo=UTC)]
-    expected = reference.closed(reference.site_rollup(later), later)
+    expected = brute.closed(brute.site_rollup(later), later)
     assert_same_rows(expected, streams.start_site_stream_at_latest(spark, small_tables).collect())
 
 
-def test_late_audit_jobs_match_reference(spark, odd_tables):
-    edits = reference.message_edits(odd_tables)
-    kept = reference.on_time_by_arrival_minute(edits)
-    assert_same_rows(reference.closed(reference.site_rollup(kept), edits),
+def test_late_audit_jobs_match_brute_force(spark, odd_tables):
+    edits = brute.message_edits(odd_tables)
+    kept = brute.on_time_by_arrival_minute(edits)
+    assert_same_rows(brute.closed(brute.site_rollup(kept), edits),
                      streams.audit_late_site_rollup(spark, odd_tables).collect())
-    assert_same_rows(reference.closed(reference.page_rollup(kept), edits),
+    assert_same_rows(brute.closed(brute.page_rollup(kept), edits),
                      streams.audit_late_page_rollup(spark, odd_tables).collect())
 
 
 def test_live_feed_counts_each_admitted_line_once(spark, odd_tables):
-    feed_edits = reference.article_edits(odd_tables)
-    expected = reference.closed(reference.site_rollup(feed_edits), feed_edits)
+    feed_edits = brute.article_edits(odd_tables)
+    expected = brute.closed(brute.site_rollup(feed_edits), feed_edits)
     assert_same_rows(expected, streams.run_live_feed(spark, odd_tables).collect())
 
 
 def test_late_edit_loss_report(spark, odd_tables):
-    edits = [e for e in reference.message_edits(odd_tables) if e["timestamp"] is not None]
-    kept = reference.on_time_by_arrival_minute(edits)
+    edits = [e for e in brute.message_edits(odd_tables) if e["timestamp"] is not None]
+    kept = brute.on_time_by_arrival_minute(edits)
     total = collections.Counter(e["server_name"] for e in edits)
     on_time = collections.Counter(e["server_name"] for e in kept)
     expected = [(site, n, n - on_time[site], 100.0 * (n - on_time[site]) / n) for site, n in total.items()]
@@ -171,8 +171,8 @@ def test_page_stream_with_rocksdb_state(spark, small_tables):
     query = start_rollup_stream(spark, topic.read_stream(spark), "page", table, checkpoint,
                                 {"availableNow": True}, state_partitions=2, rocksdb_state=True)
     await_all(spark, [query])
-    edits = reference.message_edits(small_tables)
-    assert_same_rows(reference.closed(reference.page_rollup(edits), edits),
+    edits = brute.message_edits(small_tables)
+    assert_same_rows(brute.closed(brute.page_rollup(edits), edits),
                      read_rollup_table(spark, table, "page").collect())
 
 
@@ -181,8 +181,8 @@ def test_views_refresh_while_streams_run(spark, small_tables):
 
     sizes = {r["view"]: r["rows"] for r in streams.refresh_views_while_streaming(spark, small_tables, refresh_every="1 second").collect()}
     assert set(sizes) == set(serving.VIEW_NAMES)
-    edits = reference.message_edits(small_tables)
-    closed_sites = reference.closed(reference.site_rollup(edits), edits)
+    edits = brute.message_edits(small_tables)
+    closed_sites = brute.closed(brute.site_rollup(edits), edits)
     day_start = dt.datetime(2026, 3, 4, 6)
     assert sizes["minute_trend"] == 2 * len({r[0] for r in closed_sites if r[0] >= day_start})
 
