@@ -188,3 +188,19 @@ def test_ingest_stream_crash_after_publish_repeats_nothing(spark, odd_tables):
     run()
     got = topic.read(spark).select("line_no").collect()
     assert sorted(r["line_no"] for r in got) == sorted(e["line_no"] for e in brute.article_edits(odd_tables))
+
+
+def test_published_messages_keep_one_partition_per_site(spark, odd_tables):
+    from pyspark.sql import functions as F
+
+    from editflow.session import new_workspace
+    from editflow.sources.topic import MessageFolder
+
+    topic = MessageFolder(new_workspace(spark, "keyed") + "/topic")
+    changes = ingest.admitted_changes(ingest.feed_payloads(spark.read.parquet(f"{odd_tables}/feed_lines.parquet")))
+    published = topic.publish(spark, ingest.to_messages(changes))
+    records = topic.read(spark)
+    assert published == records.count() == len(brute.article_edits(odd_tables))
+    spread = records.groupBy("key").agg(F.countDistinct("partition").alias("n")).where("n > 1")
+    assert spread.count() == 0
+    assert records.select("partition").distinct().count() > 1
