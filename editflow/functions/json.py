@@ -15,7 +15,9 @@ Change records arrive as JSON text. The rules the jobs need are stricter than a
 so the object is parsed into VARIANT-typed fields, whose stored JSON type can be tested,
 inside a one-element array: ``[`` + text + ``]`` fails on trailing text, and a second,
 rarely needed parse catches text that closes that array early. Everything stays in the
-JVM and inside whole-stage code generation; there is no Python UDF.
+JVM; there is no Python UDF. ``from_json`` itself runs without generated code, so
+:func:`with_parsed_object` keeps both parses in one generator step and the validation and
+typing after it run in whole-stage generated code.
 """
 
 from __future__ import annotations
