@@ -52,10 +52,15 @@ WRITTEN_AFTER_RUN = [[], [(0, 2)], [(0, 2)], [(0, 2)], [(0, 2), (60, 3), (120, 1
 
 
 def test_watermark_steps_one_run_per_file(spark):
+    from editflow.sources.rollup_store import list_hour_keys
+
     topic, table, checkpoint = _folders(spark, "steps")
-    for events, written in zip(RUNS, WRITTEN_AFTER_RUN):
+    for run, (events, written) in enumerate(zip(RUNS, WRITTEN_AFTER_RUN)):
         topic.append(spark, _messages(spark, events))
         assert _run(spark, topic, table, checkpoint) == written
+        if run == 0:
+            # No window has closed yet: the empty micro-batches wrote nothing at all.
+            assert list_hour_keys(spark, table) == []
 
 
 def test_arrival_ordered_backlog_matches_one_run_per_file(spark):
