@@ -111,8 +111,13 @@ class HourTableSink:
         staging_name = f"_staging/batch-{batch_id:012d}-{uuid.uuid4().hex[:12]}"
         # The batch runs in the query's own session clone, so this setting stays local.
         spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+        # Range partitioning on (hour, cluster keys) gives one sorted file per hour for a
+        # live batch instead of one per state partition, and splits a busy hour over tasks
+        # when a backlog is replayed. The batch is cached, so sampling it is cheap.
+        order = [HOUR, *self.cluster_by]
         (
-            rows.sortWithinPartitions(HOUR, *self.cluster_by)
+            rows.repartitionByRange(*order)
+            .sortWithinPartitions(*order)
             .write.mode("error")
             .partitionBy(HOUR)
             .parquet(f"{self.path}/{staging_name}")
