@@ -25,7 +25,7 @@ from editflow.plans.serving import VIEW_NAMES, read_latest_view, write_serving_r
 from editflow.schemas import HOUR_COLUMN as HOUR
 from editflow.schemas import with_field
 from editflow.sources.rollup_store import BATCH
-from editflow.session import new_workspace
+from editflow.session import materialize, new_workspace
 from editflow.sources import tables
 from editflow.sources.topic import LineFolder, MessageFolder
 from editflow.streaming.ingest_stream import admitted_per_batch, start_feed_ingest_stream
@@ -250,10 +250,18 @@ def late_page_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _late_drill(spark, tables_dir, "page")
 
 
-def _late_audit(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
-    prepare(spark)
+def _decoded_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The topic decoded once into the narrow columns the late-row audit needs, written
+    as a table so both of its passes read columns instead of parsing JSON again."""
     messages = tables.edit_messages(spark, tables_dir)
     edits = parse_edits(messages, keep=("timestamp",), rename={"timestamp": "arrival"})
+    narrow = edits.select("arrival", "server_name", "title", "bot", "event_time")
+    return materialize(spark, narrow, "late-audit-edits")
+
+
+def _late_audit(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
+    prepare(spark)
+    edits = _decoded_arrivals(spark, tables_dir)
     arrival_minute = F.floor(F.unix_seconds(F.col("arrival")) / 60)
     kept, final_watermark = lateness.on_time_rows(edits, arrival_minute)
     rollup = rollups.domain_rollup(kept) if kind == "domain" else rollups.page_rollup(kept)
@@ -269,9 +277,7 @@ def late_edit_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
     first, then site.
     """
     prepare(spark)
-    messages = tables.edit_messages(spark, tables_dir)
-    edits = parse_edits(messages, keep=("timestamp",), rename={"timestamp": "arrival"})
-    edits = edits.where(F.col("event_time").isNotNull())
+    edits = _decoded_arrivals(spark, tables_dir).where(F.col("event_time").isNotNull())
     arrival_minute = F.floor(F.unix_seconds(F.col("arrival")) / 60)
     kept, _ = lateness.on_time_rows(edits, arrival_minute)
     totals = edits.groupBy("server_name").agg(F.count(F.lit(1)).alias("edits"))

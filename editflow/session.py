@@ -7,7 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -59,3 +59,14 @@ def session_conf(spark: SparkSession, **settings: str) -> Iterator[None]:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def materialize(spark: SparkSession, frame: DataFrame, job: str) -> DataFrame:
+    """Write ``frame`` once as Parquet below the shared root and read it back.
+
+    Used where later steps read the same expensive intermediate twice: the work is done
+    once, and the lineage is cut at a table every executor (and a restarted job) can read.
+    """
+    path = new_workspace(spark, job)
+    frame.write.mode("error").parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
