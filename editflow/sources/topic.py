@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from editflow import schemas
+from editflow.operators.parallelism import spread
 
 log = logging.getLogger(__name__)
 
@@ -102,7 +103,9 @@ class MessageFolder:
         """Append complete records (Kafka layout) as one new segment; returns its number."""
         existing = self.segments(spark)
         segment = (existing[-1] + 1) if existing else 0
-        rows = self._records(records).sortWithinPartitions("partition", "offset")
+        # A segment from a small input still gets a file per core, so a stream reading it
+        # decodes in parallel; large inputs keep their own partitioning.
+        rows = spread(self._records(records)).sortWithinPartitions("partition", "offset")
         rows.write.mode("error").parquet(f"{self.path}/{SEGMENT}={segment:010d}")
         return segment
 
