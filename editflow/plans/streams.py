@@ -10,6 +10,7 @@ processing-time trigger against a growing folder or a Kafka topic.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.errors import StreamingQueryException
@@ -71,7 +72,7 @@ def _run_rollup(
     layout: _Layout,
     starting: str = "earliest",
     max_files_per_trigger: int | None = None,
-    after_write=None,
+    after_write: Callable[[int], None] | None = None,
     state_partitions: int | None = None,
 ) -> None:
     checkpoint = layout.checkpoint(kind)
@@ -204,7 +205,7 @@ def _replay_drill(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
             failed.append(batch_id)
             raise InjectedSinkFailure(f"sink stopped after writing batch {batch_id}")
 
-    def run(after_write=None) -> None:
+    def run(after_write: Callable[[int], None] | None = None) -> None:
         messages = tables.read_table_stream(spark, tables_dir, "edit_messages")
         query = start_rollup_stream(
             spark, messages, kind, layout.table(kind), layout.checkpoint(kind), BOUNDED,

@@ -9,6 +9,8 @@ is reported as an observed metric (``query.lastProgress["observedMetrics"]["inge
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -41,7 +43,7 @@ def start_feed_ingest_stream(
     topic: MessageFolder,
     checkpoint: str,
     trigger: dict | None = None,
-    after_write=None,
+    after_write: Callable[[int], None] | None = None,
 ) -> StreamingQuery:
     """Start the ingest stream from a streaming DataFrame of ``line_no, value``.
 
