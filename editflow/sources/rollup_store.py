@@ -125,7 +125,11 @@ class HourTable:
         jvm = spark.sparkContext._jvm
         removed = []
         for key in list_hour_keys(spark, self.path):
-            if hour_start_of_key(key) + timedelta(hours=1) <= cutoff:
+            try:
+                hour_start = hour_start_of_key(key)
+            except ValueError:
+                continue  # rows without a window_start have no hour and never expire
+            if hour_start + timedelta(hours=1) <= cutoff:
                 fs.delete(jvm.org.apache.hadoop.fs.Path(root, f"{HOUR}={key}"), True)
                 removed.append(key)
         return removed

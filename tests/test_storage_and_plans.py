@@ -88,3 +88,19 @@ def test_no_python_evaluation_in_jobs(spark, small_tables):
                   tables.feed_lines(spark, small_tables)):
         plan = _plan(frame)
         assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_expiry_keeps_rows_without_an_hour(spark):
+    from editflow.session import new_workspace
+
+    # Made-up rollup rows: one old hour, one recent hour and one row without a window.
+    rows = [
+        (dt.datetime(2026, 3, 1, 0, 5), dt.datetime(2026, 3, 1, 0, 6), "en", 3, 1, 2),
+        (dt.datetime(2026, 3, 5, 5, 5), dt.datetime(2026, 3, 5, 5, 6), "en", 2, 1, 1),
+        (None, None, "de", 1, 0, 1),
+    ]
+    frame = spark.createDataFrame(rows, schemas.DOMAIN_ROLLUP)
+    table = HourTable(new_workspace(spark, "null-hour"), schemas.DOMAIN_ROLLUP, DOMAIN_CLUSTER).write(spark, frame)
+    assert table.expire(spark, AS_OF, "3 days") == ["2026-03-01-00"]
+    left = sorted((r["server_name"], r["window_hour"]) for r in table.read(spark).collect())
+    assert left == [("de", None), ("en", "2026-03-05-05")]
