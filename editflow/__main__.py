@@ -61,6 +61,7 @@ JOBS = {
     "site-editor-share": serving.editor_share_per_site,
     "site-activity-gaps": serving.activity_gaps_per_site,
     "page-edit-bursts": serving.page_bursts,
+    "site-bot-share-trend": serving.bot_share_trend_per_site,
     "refresh-dashboard": serving.refresh_dashboard,
     "store-site-minutes": storage.site_minutes_layout,
     "store-page-minutes": storage.page_minutes_layout,

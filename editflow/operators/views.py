@@ -268,3 +268,28 @@ def page_edit_bursts(
         "baseline",
         (F.col("edits") / F.col("baseline")).alias("ratio"),
     ).orderBy("window_start", F.col("server_name").asc_nulls_first(), F.col("page_title").asc_nulls_first())
+
+
+def site_bot_share_trend(domain_rollup: DataFrame, as_of: datetime, span: str = DAY) -> DataFrame:
+    """Per site and hour of the lookback, bot and human edits and the bot share (percent).
+
+    Hours are UTC hours of ``window_start``; hours without classified edits and the NULL
+    site are left out. Ordered by site, then hour. One row per site and hour, so the
+    output is bounded by sites times hours in the span.
+    """
+    rows = lookback(domain_rollup, as_of, span).where(F.col("server_name").isNotNull())
+    hourly = rows.groupBy("server_name", F.date_trunc("hour", "window_start").alias("hour_start")).agg(
+        *_editor_sums()
+    )
+    both = F.col("total_bot_edits") + F.col("total_human_edits")
+    return (
+        hourly.where(both > 0)
+        .select(
+            "server_name",
+            "hour_start",
+            F.col("total_bot_edits").alias("bot_edits"),
+            F.col("total_human_edits").alias("human_edits"),
+            F.try_divide(F.col("total_bot_edits").cast("double") * F.lit(100.0), both).alias("bot_pct"),
+        )
+        .orderBy("server_name", "hour_start")
+    )

@@ -133,6 +133,13 @@ def page_bursts(
     return views.page_edit_bursts(_pages(spark, tables_dir), resolve_as_of(spark, as_of), factor)
 
 
+def bot_share_trend_per_site(
+    spark: SparkSession, tables_dir: str, as_of: str | datetime | None = None
+) -> DataFrame:
+    """Per site and hour of the last 24 hours, bot and human edits and the bot share."""
+    return views.site_bot_share_trend(_sites(spark, tables_dir), resolve_as_of(spark, as_of))
+
+
 def serving_results(site_rollup: DataFrame, page_rollup: DataFrame, as_of: datetime) -> dict[str, DataFrame]:
     """The five dashboard results for one instant, keyed by panel name."""
     pages = views.page_totals(page_rollup, as_of)
@@ -339,3 +346,16 @@ FROM scored
 WHERE window_start >= TIMESTAMPTZ '2026-03-05 06:00:00+00' - INTERVAL 60 MINUTE
   AND baseline IS NOT NULL AND edits >= 3.0 * baseline
 """
+
+SITE_BOT_SHARE_TREND_SQL = f"""
+SELECT server_name, hour_start, bot_edits, human_edits,
+       CAST(bot_edits AS DOUBLE) * 100.0 / (bot_edits + human_edits) AS bot_pct
+FROM (
+  SELECT server_name, date_trunc('hour', timezone('UTC', window_start)) AS hour_start,
+         CAST(SUM(bot_edits) AS BIGINT) AS bot_edits, CAST(SUM(human_edits) AS BIGINT) AS human_edits
+  FROM domain_minutes WHERE {_LAST_DAY} AND server_name IS NOT NULL
+  GROUP BY server_name, date_trunc('hour', timezone('UTC', window_start))
+)
+WHERE bot_edits + human_edits > 0
+ORDER BY server_name, hour_start
+"""
