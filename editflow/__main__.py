@@ -62,6 +62,7 @@ JOBS = {
     "site-activity-gaps": serving.activity_gaps_per_site,
     "page-edit-bursts": serving.page_bursts,
     "site-bot-share-trend": serving.bot_share_trend_per_site,
+    "hot-page-first-seen": serving.hot_page_spans,
     "refresh-dashboard": serving.refresh_dashboard,
     "store-site-minutes": storage.site_minutes_layout,
     "store-page-minutes": storage.page_minutes_layout,

@@ -293,3 +293,26 @@ def site_bot_share_trend(domain_rollup: DataFrame, as_of: datetime, span: str =
         )
         .orderBy("server_name", "hour_start")
     )
+
+
+def hot_page_first_seen(page_rollup: DataFrame, as_of: datetime, span: str = DAY) -> DataFrame:
+    """Per page, when it first and last reached the hot threshold in the lookback.
+
+    Columns: ``server_name, page_title, first_hot, last_hot, hot_minutes`` (distinct
+    minutes with a stored hot-page row; repeated stored rows count once). NULL site or
+    title form their own groups, as in the page totals. Ordered by ``first_hot``, then site
+    and title. A page has at most one row per minute of the span, so each group is bounded
+    by time however hot the page is.
+    """
+    rows = lookback(page_rollup, as_of, span)
+    return (
+        rows.groupBy("server_name", "page_title")
+        .agg(
+            F.min("window_start").alias("first_hot"),
+            F.max("window_start").alias("last_hot"),
+            F.count_distinct("window_start").alias("hot_minutes"),
+        )
+        .orderBy(
+            "first_hot", F.col("server_name").asc_nulls_first(), F.col("page_title").asc_nulls_first()
+        )
+    )

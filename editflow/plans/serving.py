@@ -140,6 +140,13 @@ def bot_share_trend_per_site(
     return views.site_bot_share_trend(_sites(spark, tables_dir), resolve_as_of(spark, as_of))
 
 
+def hot_page_spans(
+    spark: SparkSession, tables_dir: str, as_of: str | datetime | None = None
+) -> DataFrame:
+    """Per page over the last 24 hours: first and last hot minute and how many minutes it was hot."""
+    return views.hot_page_first_seen(_pages(spark, tables_dir), resolve_as_of(spark, as_of))
+
+
 def serving_results(site_rollup: DataFrame, page_rollup: DataFrame, as_of: datetime) -> dict[str, DataFrame]:
     """The five dashboard results for one instant, keyed by panel name."""
     pages = views.page_totals(page_rollup, as_of)
@@ -359,3 +366,13 @@ FROM (
 WHERE bot_edits + human_edits > 0
 ORDER BY server_name, hour_start
 """
+
+HOT_PAGE_FIRST_SEEN_SQL = f"""
+SELECT server_name, page_title,
+       timezone('UTC', MIN(window_start)) AS first_hot,
+       timezone('UTC', MAX(window_start)) AS last_hot,
+       COUNT(DISTINCT window_start) AS hot_minutes
+FROM page_minutes WHERE {_LAST_DAY}
+GROUP BY server_name, page_title
+ORDER BY first_hot, server_name NULLS FIRST, page_title NULLS FIRST
+"""

@@ -24,6 +24,7 @@ CASES = [
     (serving.activity_gaps_per_site, serving.SITE_ACTIVITY_GAPS_SQL),
     (serving.page_bursts, serving.PAGE_EDIT_BURSTS_SQL),
     (serving.bot_share_trend_per_site, serving.SITE_BOT_SHARE_TREND_SQL),
+    (serving.hot_page_spans, serving.HOT_PAGE_FIRST_SEEN_SQL),
     (storage.site_minutes_layout, storage.DOMAIN_ROLLUP_LAYOUT_SQL),
     (storage.page_minutes_layout, storage.PAGE_ROLLUP_LAYOUT_SQL),
     (storage.site_minutes_lookback, storage.STORED_ROLLUP_LOOKBACK_SQL),
