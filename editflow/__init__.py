@@ -8,7 +8,11 @@ so batch backfills and Structured Streaming runs share the same code:
 * ``operators``  ingest, message decoding, minute rollups and serving views.
 * ``sources``    table readers, a file-backed message topic, hour-partitioned rollup storage.
 * ``streaming``  watermarked rollup streams with replay-safe sinks, and the feed ingest stream.
-* ``plans``      ready-made jobs that read a folder of tables and return a result DataFrame.
+* ``plans``      ready-made jobs that read a folder of tables and return a result DataFrame,
+                 including operational reports (late-edit loss, activity gaps, bot share
+                 trends, page edit bursts, hot-page spans).
+
+``python -m editflow --list`` lists the jobs; ``python -m editflow JOB TABLES_DIR`` runs one.
 """
 
 __version__ = "0.1.0"
