@@ -42,3 +42,21 @@ def test_time_helpers():
     assert parse_span("60 minutes") == dt.timedelta(hours=1)
     assert parse_span("3 days") == dt.timedelta(days=3)
     assert hour_key_of(dt.datetime(2026, 3, 5, 6, 59, tzinfo=dt.timezone.utc)) == "2026-03-05-06"
+
+
+def test_table_stored_as_a_folder_streams_in_place(spark, small_tables):
+    import uuid
+
+    from editflow.sources import tables
+    from editflow.streaming.rollup_stream import await_all
+
+    folder = new_workspace(spark, "folder-tables")
+    lines = spark.read.parquet(f"{small_tables}/feed_lines.parquet")
+    lines.repartition(3).write.parquet(f"{folder}/feed_lines.parquet")
+    name = f"lines_{uuid.uuid4().hex[:8]}"
+    query = (
+        tables.read_table_stream(spark, folder, "feed_lines")
+        .writeStream.format("memory").queryName(name).trigger(availableNow=True).start()
+    )
+    await_all(spark, [query])
+    assert spark.table(name).count() == lines.count()
