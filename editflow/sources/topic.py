@@ -72,6 +72,7 @@ class MessageFolder:
         return schemas.with_field(self.record_schema, SEGMENT, T.LongType())
 
     def segments(self, spark: SparkSession) -> list[int]:
+        """Numbers of the published segments, ascending (a folder listing, no data read)."""
         fs, root = _fs(spark, self.path)
         if not fs.exists(root):
             return []
@@ -84,6 +85,7 @@ class MessageFolder:
         return sorted(found)
 
     def ensure(self, spark: SparkSession) -> MessageFolder:
+        """Create the topic folder if needed, so a stream can start before the first segment."""
         fs, root = _fs(spark, self.path)
         fs.mkdirs(root)
         return self
@@ -280,6 +282,7 @@ class LineFolder:
         return schemas.with_field(schemas.FEED_LINE, SEGMENT, T.LongType())
 
     def append(self, spark: SparkSession, lines: DataFrame) -> int:
+        """Append captured lines as the next segment, in line order; returns its number."""
         fs, root = _fs(spark, self.path)
         existing = []
         if fs.exists(root):
@@ -294,6 +297,7 @@ class LineFolder:
         return segment
 
     def read_stream(self, spark: SparkSession, max_files_per_trigger: int | None = None) -> DataFrame:
+        """The capture as a streaming DataFrame of ``line_no, value``."""
         fs, root = _fs(spark, self.path)
         fs.mkdirs(root)
         reader = spark.readStream.schema(self.read_schema)
