@@ -7,9 +7,11 @@ earliest dart. Long texts therefore cost about one hash per element, whatever th
 length.
 
 Signatures are cut into bands. Texts that share a band are candidates and are compared
-exactly. To find groups without forming all pairs in a band, its texts are first compared
-with two centres each and joined into components; only pairs of texts that share a band but
-still lie in different components are then compared with each other.
+exactly. Groups are found without forming all pairs in a band: each text is compared with
+two centres of its band and linked texts are joined into components. Where a band still holds
+several components, its texts are sorted by their following bands, which puts the most
+similar ones side by side, and each is compared with the next few. The work stays in
+proportion to the number of texts, whatever the size of a group.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from editflow.llm.components import connected_components
@@ -31,6 +33,9 @@ LEAST_SIMILARITY = 0.8
 # 24 bands of 4 coordinates: a pair at similarity 0.8 shares no band once in 300,000 times.
 BANDS, BAND_WIDTH = 24, 4
 
+# With how many texts that follow it in its band a text is compared.
+NEIGHBOURS = 3
+
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -166,7 +171,11 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame) -> DataFrame:
     members = signed.groupBy("digest").agg(F.min("doc_id").alias("text_id"))
     members = materialize(spark, signed.select("doc_id", "digest").join(members, "digest").select("doc_id", "text_id"), "members")
     texts = members.where("doc_id = text_id").select("doc_id").distinct()
-    banded = signed.select("doc_id", F.posexplode("bands").alias("band", "value")).join(texts, "doc_id", "left_semi")
+    following = lambda step: F.get("bands", (F.col("band") + step) % BANDS).alias(f"next_{step}")
+    banded = (
+        signed.join(texts, "doc_id", "left_semi").select("doc_id", "bands", F.posexplode("bands").alias("band", "value"))
+        .select("doc_id", "band", "value", following(1), following(2))
+    )
     order = lambda seed: F.xxhash64(F.lit(seed), "doc_id")
     shared = banded.groupBy("band", "value").agg(
         F.count(F.lit(1)).alias("n"),
@@ -186,24 +195,21 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame) -> DataFrame:
     )
     links = materialize(spark, similar_pairs(to_centres, sets), "centre-links")
     found = connected_components(spark, links)
-    # What is left: texts that share a band across components and were not compared yet.
     placed = (
         candidates.where("n > 2")
         .join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         .withColumn("component", F.coalesce("component", "doc_id"))
     )
-    split = placed.groupBy("band", "value").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    placed = placed.join(split.where("low < high").select("band", "value"), ["band", "value"], "left_semi")
-    size = sets.select("doc_id", (F.length("shingles") / 4).alias("size"))
-    placed = materialize(spark, placed.join(size, "doc_id").select("band", "value", "doc_id", "component", "size", "first", "second"), "apart")
-    other = placed.select("band", "value", *[F.col(c).alias(f"o_{c}") for c in ("doc_id", "component", "size")])
-    apart = (
-        placed.where("doc_id not in (first, second)").join(other, ["band", "value"])
-        .where("component <> o_component and o_doc_id not in (first, second) and doc_id < o_doc_id")
-        .where(F.least("size", "o_size") >= LEAST_SIMILARITY * F.greatest("size", "o_size"))
-        .select(F.col("doc_id").alias("a"), F.col("o_doc_id").alias("b")).distinct()
+    apart = placed.groupBy("band", "value").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    in_band = Window.partitionBy("band", "value").orderBy("next_1", "next_2", "doc_id")
+    neighbours = [F.lead(F.struct("doc_id", "component"), step).over(in_band) for step in range(1, NEIGHBOURS + 1)]
+    close = (
+        placed.join(apart.where("low < high").select("band", "value"), ["band", "value"], "left_semi")
+        .select("doc_id", "component", F.array(*neighbours).alias("others"))
+        .select("doc_id", F.explode(F.filter("others", lambda o: o["component"] != F.col("component"))).alias("other"))
+        .select(pair("doc_id", "other.doc_id").alias("p")).select("p.a", "p.b").distinct()
     )
-    more = materialize(spark, similar_pairs(apart, sets), "other-links")
+    more = materialize(spark, similar_pairs(close, sets), "neighbour-links")
     if not more.isEmpty():
         found = connected_components(spark, links.unionAll(more))
     placed = (
