@@ -95,17 +95,17 @@ def labelled_tokens(docs: DataFrame, count: int = TRAINING_DOCUMENTS) -> DataFra
     """Training samples (``token``, ``is_random``) from about ``count`` documents.
 
     Ordinary tokens are those of the documents, without any that a fixed pattern matches.
-    Random strings are digests of the documents' ids in the alphabets that keys use: hex
-    digits, base 64, and its capitals and digits alone.
+    Random strings are digests of numbers in the alphabets that keys use: hex digits, base 64,
+    and its capitals and digits alone.
     """
     some = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(1, docs.count()))) < count)
     ordinary = some.select(
         F.explode(F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(ORDINARY_TOKEN), F.lit(0))).alias("token"),
         F.lit(False).alias("is_random"),
     ).where(~F.col("token").rlike("[0-9a-f]{16,}|AKIA[A-Z0-9]{14,}|="))
-    digest = F.sha2(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), 256)
+    digest = F.sha2(F.col("id").cast("string"), 256)
     key = F.translate(F.base64(F.unhex(digest)), "=", "")
-    random = some.select(
+    random = docs.sparkSession.range(count).select(
         F.explode(F.array(digest, key, F.upper(F.regexp_replace(key, "[a-z+/]", "")), key)).alias("token"),
         F.lit(True).alias("is_random"),
     )
