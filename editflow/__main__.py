@@ -75,8 +75,6 @@ JOBS = {
     "stream-feed-ingest": streams.ingest_feed_stream,
     "stream-live-feed": streams.run_live_feed,
     "stream-views-refresh": streams.refresh_views_while_streaming,
-    "late-site-rollup": streams.audit_late_site_rollup,
-    "late-page-rollup": streams.audit_late_page_rollup,
     "late-edit-loss": streams.late_edit_loss,
 }
 

@@ -1,30 +1 @@
 """Column expressions shared by the operators; all are built-in Spark functions."""
-
-from editflow.functions.json import (
-    json_boolean,
-    json_integer,
-    json_is_numeric_zero,
-    json_string,
-    parse_object,
-    project_once,
-    top_level_keys,
-    utf8_text,
-    with_parsed_object,
-)
-from editflow.functions.text import clean_title
-from editflow.functions.time import epoch_seconds_to_time, hour_key
-
-__all__ = [
-    "clean_title",
-    "epoch_seconds_to_time",
-    "hour_key",
-    "json_boolean",
-    "json_integer",
-    "json_is_numeric_zero",
-    "json_string",
-    "parse_object",
-    "project_once",
-    "top_level_keys",
-    "utf8_text",
-    "with_parsed_object",
-]

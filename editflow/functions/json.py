@@ -46,7 +46,7 @@ def parse_object(text: Column, fields: Iterable[str]) -> Column:
     when ``text`` is NULL, malformed, not an object, or followed by other text. Inside a
     DataFrame pipeline prefer :func:`with_parsed_object`, which parses each row once.
     """
-    return _accept(_wrapped(text, fields), _closes_early(text))
+    return _accept(_wrapped(text, fields), _closes_early(text) | _foreign_number(text))
 
 
 def _wrapped(text: Column, fields: Iterable[str]) -> Column:
@@ -70,6 +70,17 @@ def _closes_early(text: Column) -> Column:
     )
 
 
+def _foreign_number(text: Column) -> Column:
+    """True when ``text`` holds a number the parser takes but JSON decoders do not.
+
+    Besides ``NaN``, ``Infinity`` and ``-Infinity`` the parser knows ``+Infinity`` and ``INF`` with any
+    sign. String literals are taken out before looking, and only if such a token occurs.
+    """
+    bare = F.regexp_replace(text, r'"(?:[^"\\\\]|\\\\.)*+"', '""')
+    token = r"\+Infinity|INF"
+    return F.when(text.rlike(token), bare.rlike(token)).otherwise(F.lit(False))
+
+
 def _accept(wrapped: Column, closes_early: Column) -> Column:
     first = F.try_element_at(wrapped, F.lit(1))
     return F.when((F.size(wrapped) == 1) & first.isNotNull() & ~closes_early, first)
@@ -86,7 +97,7 @@ def with_parsed_object(
     """
     keep = list(keep)
     parsed = F.struct(
-        _wrapped(text, fields).alias("_wrapped"), _closes_early(text).alias("_early")
+        _wrapped(text, fields).alias("_wrapped"), (_closes_early(text) | _foreign_number(text)).alias("_early")
     )
     staged = project_once(frame, keep, parsed.alias("_p"))
     return staged.select(*keep, _accept(F.col("_p._wrapped"), F.col("_p._early")).alias(name))

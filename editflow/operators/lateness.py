@@ -3,8 +3,7 @@
 A rollup stream that receives one micro-batch per arrival slice (for example per arrival
 minute) judges the rows of slice ``i`` against the watermark ``W_i``: the largest event
 time of all earlier slices minus the delay. A row whose window ends at or before ``W_i``
-is dropped. At the end, only windows that end at or before the final watermark are
-written. This module states that rule as one batch plan, so the loss to late data can be
+is dropped. This module states that rule as one batch plan, so the loss to late data can be
 measured over a whole archived topic without replaying it minute by minute:
 
 1. per slice, the largest event time (one small row per slice);
@@ -12,7 +11,7 @@ measured over a whole archived topic without replaying it minute by minute:
 3. each row joined to its slice's watermark and kept only if its window is still open.
 
 The per-slice table has one row per arrival slice, so its size is bounded by the time
-span, not by the data volume; it is broadcast only below a checked row count.
+span, not by the data volume; Spark chooses the join by its size.
 """
 
 from __future__ import annotations
@@ -24,55 +23,25 @@ from editflow.functions.time import parse_span
 
 SLICE = "_arrival_slice"
 LATE_BEFORE = "_late_before"
-FINAL_WATERMARK = "_final_watermark"
-
-# Largest per-slice table that is broadcast to the join; beyond it the join shuffles.
-BROADCAST_SLICE_LIMIT = 2_000_000
 
 
 def slice_watermarks(edits: DataFrame, delay: str = "1 minute") -> DataFrame:
-    """Per arrival slice: the watermark its rows are judged by, and the final watermark."""
-    delay_seconds = int(parse_span(delay).total_seconds())
+    """Per arrival slice, the watermark its rows are judged by (null for the first)."""
     per_slice = edits.groupBy(SLICE).agg(F.max("event_time").alias("_slice_max"))
     earlier = Window.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    everything = Window.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    shift = F.make_interval(secs=F.lit(delay_seconds))
-    return per_slice.select(
-        SLICE,
-        (F.max("_slice_max").over(earlier) - shift).alias(LATE_BEFORE),
-        (F.max("_slice_max").over(everything) - shift).alias(FINAL_WATERMARK),
-    )
+    shift = F.make_interval(secs=F.lit(int(parse_span(delay).total_seconds())))
+    return per_slice.select(SLICE, (F.max("_slice_max").over(earlier) - shift).alias(LATE_BEFORE))
 
 
 def on_time_rows(
-    edits: DataFrame,
-    arrival_slice: Column,
-    delay: str = "1 minute",
-    window: str = "1 minute",
-) -> tuple[DataFrame, object]:
+    edits: DataFrame, arrival_slice: Column, delay: str = "1 minute", window: str = "1 minute"
+) -> DataFrame:
     """Rows of ``edits`` (with ``event_time``) that the stream would count.
 
-    Returns the kept rows and the final watermark (NULL when no row has an event time).
-    Rows with NULL ``event_time`` are dropped, as windowing does. The small per-slice
-    table is cached: it is read once to size the join and once by the join itself.
+    Rows with a null ``event_time`` are dropped, as windowing does.
     """
     sliced = edits.withColumn(SLICE, arrival_slice)
-    marks = slice_watermarks(sliced, delay).cache()
-    summary = marks.agg(
-        F.count(F.lit(1)).alias("slices"), F.max(FINAL_WATERMARK).alias("final")
-    ).first()
-    if summary["slices"] <= BROADCAST_SLICE_LIMIT:
-        marks = F.broadcast(marks)
-    joined = sliced.where(F.col("event_time").isNotNull()).join(
-        marks.drop(FINAL_WATERMARK), SLICE
-    )
+    joined = sliced.where(F.col("event_time").isNotNull()).join(slice_watermarks(sliced, delay), SLICE)
     window_end = F.window("event_time", window).getField("end")
     open_window = F.col(LATE_BEFORE).isNull() | (window_end > F.col(LATE_BEFORE))
-    return joined.where(open_window).drop(SLICE, LATE_BEFORE), summary["final"]
-
-
-def closed_windows(rollup: DataFrame, final_watermark) -> DataFrame:
-    """Rollup rows whose window ended by the final watermark (those the stream wrote)."""
-    if final_watermark is None:
-        return rollup.limit(0)
-    return rollup.where(F.col("window_end") <= F.lit(final_watermark))
+    return joined.where(open_window).drop(SLICE, LATE_BEFORE)

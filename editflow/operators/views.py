@@ -198,8 +198,8 @@ def site_activity_gaps(domain_rollup: DataFrame, as_of: datetime, span: str = DA
     """Per site, its stored minutes over the lookback and its longest silent stretch.
 
     Columns: ``server_name, first_minute, last_minute, active_minutes,
-    longest_gap_minutes`` (whole minutes without a stored row between two active
-    minutes; 0 when active minutes are consecutive). A site with a long gap while others
+    longest_gap_minutes`` (whole minutes without a stored row, from the start of the
+    lookback up to ``as_of``; 0 when every minute is active). A site with a long gap while others
     keep reporting points to a stalled source rather than an idle site. Each site has at
     most one row per minute of the lookback, so the per-site ordering is bounded by the
     span, not by the data volume. The NULL site is left out.
@@ -211,12 +211,10 @@ def site_activity_gaps(domain_rollup: DataFrame, as_of: datetime, span: str = DA
         .distinct()
     )
     previous = F.lag("window_start").over(Window.partitionBy("server_name").orderBy("window_start"))
+    end, start = int(as_of.timestamp()), int((as_of - parse_span(span)).timestamp())
+    before = F.coalesce(F.unix_seconds(previous), F.lit(start - 60))
     gaps = minutes.withColumn(
-        "_gap",
-        F.coalesce(
-            ((F.unix_seconds("window_start") - F.unix_seconds(previous)) / 60 - 1).cast("long"),
-            F.lit(0).cast("long"),
-        ),
+        "_gap", F.floor((F.unix_seconds("window_start") - before) / 60 - 1)
     )
     return (
         gaps.groupBy("server_name")
@@ -224,7 +222,9 @@ def site_activity_gaps(domain_rollup: DataFrame, as_of: datetime, span: str = DA
             F.min("window_start").alias("first_minute"),
             F.max("window_start").alias("last_minute"),
             F.count(F.lit(1)).alias("active_minutes"),
-            F.max("_gap").alias("longest_gap_minutes"),
+            F.greatest(
+                F.max("_gap"), F.floor((F.lit(end) - F.unix_seconds(F.max("window_start"))) / 60 - 1), F.lit(0)
+            ).alias("longest_gap_minutes"),
         )
         .orderBy("server_name")
     )

@@ -9,10 +9,7 @@ from pyspark.sql import SparkSession
 from editflow.functions.time import parse_instant
 from editflow.session import use_utc
 
-# Reporting instant of the jobs when none is given: the cut-off of the bundled captures.
-DEFAULT_AS_OF = "2026-03-05 06:00:00"
-
-# Session setting that overrides DEFAULT_AS_OF for every job of a session ("now" allowed).
+# Session setting with the reporting instant of every job of a session ("now" allowed).
 AS_OF_SETTING = "editflow.as_of"
 
 
@@ -22,9 +19,9 @@ def prepare(spark: SparkSession) -> None:
 
 
 def resolve_as_of(spark: SparkSession, as_of: str | datetime | None = None) -> datetime:
-    """The reporting instant: argument, else the session setting, else DEFAULT_AS_OF."""
+    """The reporting instant: argument, else the session setting, else now."""
     if as_of is None:
-        as_of = spark.conf.get(AS_OF_SETTING, None) or DEFAULT_AS_OF
+        as_of = spark.conf.get(AS_OF_SETTING, None) or "now"
     if isinstance(as_of, str) and as_of.strip().lower() == "now":
         return parse_instant(None)
     return parse_instant(as_of)

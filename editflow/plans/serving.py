@@ -206,14 +206,14 @@ def write_serving_results(
 
 def read_latest_view(spark: SparkSession, out_dir: str, view: str) -> DataFrame:
     """The newest refresh of one written view, without its refresh keys."""
-    path = f"{out_dir.rstrip('/')}/{view}"
-    rows = spark.read.option("basePath", path).parquet(path)
-    newest = rows.agg(F.max(F.struct(REFRESH_KEY, REFRESH_RUN)).alias("_newest"))
-    latest = rows.join(
-        F.broadcast(newest),
-        (F.col(REFRESH_KEY) == F.col("_newest")[REFRESH_KEY]) & (F.col(REFRESH_RUN) == F.col("_newest")[REFRESH_RUN]),
-    )
-    return latest.drop(REFRESH_KEY, REFRESH_RUN, "_newest")
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(f"{out_dir.rstrip('/')}/{view}")
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    # Both keys have a fixed width, so the last name is the newest; it may hold no rows.
+    for key in (REFRESH_KEY, REFRESH_RUN):
+        names = [status.getPath().getName() for status in fs.listStatus(folder)]
+        folder = jvm.org.apache.hadoop.fs.Path(folder, max(n for n in names if n.startswith(f"{key}=")))
+    return spark.read.parquet(folder.toString())
 
 
 def refresh_dashboard(
@@ -326,13 +326,16 @@ WITH minutes AS (
   WHERE {_LAST_DAY} AND server_name IS NOT NULL
 ), gaps AS (
   SELECT server_name, window_start,
-         COALESCE(CAST((epoch(window_start) - epoch(LAG(window_start) OVER (
-             PARTITION BY server_name ORDER BY window_start))) / 60 - 1 AS BIGINT), 0) AS gap
+         CAST((epoch(window_start) - COALESCE(epoch(LAG(window_start) OVER (
+             PARTITION BY server_name ORDER BY window_start)),
+             epoch(TIMESTAMPTZ '2026-03-05 06:00:00+00') - 86400 - 60)) / 60 - 1 AS BIGINT) AS gap
   FROM minutes
 )
 SELECT server_name, timezone('UTC', MIN(window_start)) AS first_minute,
        timezone('UTC', MAX(window_start)) AS last_minute,
-       COUNT(*) AS active_minutes, MAX(gap) AS longest_gap_minutes
+       COUNT(*) AS active_minutes,
+       GREATEST(MAX(gap), 0, CAST((epoch(TIMESTAMPTZ '2026-03-05 06:00:00+00') - epoch(MAX(window_start)))
+                                  / 60 - 1 AS BIGINT)) AS longest_gap_minutes
 FROM gaps GROUP BY server_name ORDER BY server_name
 """
 

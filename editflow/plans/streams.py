@@ -10,6 +10,7 @@ processing-time trigger against a growing folder or a Kafka topic.
 from __future__ import annotations
 
 import logging
+import time
 from collections.abc import Callable
 from datetime import datetime
 
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from editflow.functions.time import instant_literal, parse_instant, parse_span
-from editflow.operators import ingest, lateness, rollups, views
+from editflow.operators import ingest, lateness, views
 from editflow.operators.decode import parse_edits
 from editflow.plans.common import prepare, resolve_as_of
 from editflow.plans.serving import VIEW_NAMES, read_latest_view, write_serving_results
@@ -41,9 +42,6 @@ log = logging.getLogger(__name__)
 
 BOUNDED = {"availableNow": True}
 
-# Arrival instant at which the restart and late-start drills split the topic.
-DEFAULT_SPLIT_AT = "2026-03-05 00:00:00"
-
 
 class InjectedSinkFailure(RuntimeError):
     """Raised by the replay drill right after a batch is written, before its commit."""
@@ -173,7 +171,7 @@ def _restart_drill(spark: SparkSession, tables_dir: str, kind: str, split_at, st
 
 
 def restart_site_stream(
-    spark: SparkSession, tables_dir: str, split_at: str | datetime = DEFAULT_SPLIT_AT
+    spark: SparkSession, tables_dir: str, split_at: str | datetime
 ) -> DataFrame:
     """Stop the site stream after the messages that arrived before ``split_at`` and
     restart it on the same checkpoint for the rest."""
@@ -181,14 +179,14 @@ def restart_site_stream(
 
 
 def restart_page_stream(
-    spark: SparkSession, tables_dir: str, split_at: str | datetime = DEFAULT_SPLIT_AT
+    spark: SparkSession, tables_dir: str, split_at: str | datetime
 ) -> DataFrame:
     """The restart drill for the hot-page stream."""
     return _restart_drill(spark, tables_dir, "page", split_at, "earliest")
 
 
 def start_site_stream_at_latest(
-    spark: SparkSession, tables_dir: str, split_at: str | datetime = DEFAULT_SPLIT_AT
+    spark: SparkSession, tables_dir: str, split_at: str | datetime
 ) -> DataFrame:
     """First start from the latest offset: the backlog present at first start is skipped,
     and the restart afterwards resumes from the checkpoint."""
@@ -216,6 +214,8 @@ def _replay_drill(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
     try:
         run(after_write=fail_once)
     except (StreamingQueryException, InjectedSinkFailure) as error:
+        if not failed or InjectedSinkFailure.__name__ not in str(error) + type(error).__name__:
+            raise
         log.info("stream failed as planned, restarting: %s", str(error).splitlines()[0])
     run()
     return read_rollup_table(spark, layout.table(kind), kind)
@@ -231,26 +231,6 @@ def replay_page_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _replay_drill(spark, tables_dir, "page")
 
 
-def _late_drill(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
-    prepare(spark)
-    layout = _Layout(spark, f"{kind}-late")
-    topic = layout.topic()
-    arrival_minute = F.floor(F.unix_seconds(F.col("timestamp")) / 60)
-    topic.append_in_slices(spark, tables.edit_messages(spark, tables_dir), arrival_minute)
-    _run_rollup(spark, topic, kind, layout, max_files_per_trigger=1)
-    return read_rollup_table(spark, layout.table(kind), kind)
-
-
-def late_site_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The site stream fed one micro-batch per arrival minute: late rows are dropped."""
-    return _late_drill(spark, tables_dir, "domain")
-
-
-def late_page_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The hot-page stream fed one micro-batch per arrival minute."""
-    return _late_drill(spark, tables_dir, "page")
-
-
 def _decoded_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The topic decoded once into the narrow columns the late-row audit needs, written
     as a table so both of its passes read columns instead of parsing JSON again."""
@@ -260,15 +240,6 @@ def _decoded_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return materialize(spark, narrow, "late-audit-edits")
 
 
-def _late_audit(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
-    prepare(spark)
-    edits = _decoded_arrivals(spark, tables_dir)
-    arrival_minute = F.floor(F.unix_seconds(F.col("arrival")) / 60)
-    kept, final_watermark = lateness.on_time_rows(edits, arrival_minute)
-    rollup = rollups.domain_rollup(kept) if kind == "domain" else rollups.page_rollup(kept)
-    return lateness.closed_windows(rollup, final_watermark)
-
-
 def late_edit_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per site, how many edits of the topic a stream fed in arrival order drops as late.
 
@@ -280,7 +251,7 @@ def late_edit_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
     edits = _decoded_arrivals(spark, tables_dir).where(F.col("event_time").isNotNull())
     arrival_minute = F.floor(F.unix_seconds(F.col("arrival")) / 60)
-    kept, _ = lateness.on_time_rows(edits, arrival_minute)
+    kept = lateness.on_time_rows(edits, arrival_minute)
     totals = edits.groupBy("server_name").agg(F.count(F.lit(1)).alias("edits"))
     on_time = kept.groupBy("server_name").agg(F.count(F.lit(1)).alias("_on_time"))
     joined = totals.join(on_time, totals["server_name"].eqNullSafe(on_time["server_name"]), "left")
@@ -292,21 +263,6 @@ def late_edit_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def audit_late_site_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The site rollup a stream fed one micro-batch per arrival minute writes.
-
-    Rows whose window had closed by the watermark of the earlier minutes are dropped;
-    only windows closed by the final watermark remain. Computed as one batch plan over
-    the whole topic; ``late_site_stream`` runs the same rule through a real stream.
-    """
-    return _late_audit(spark, tables_dir, "domain")
-
-
-def audit_late_page_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The hot-page rollup a stream fed one micro-batch per arrival minute writes."""
-    return _late_audit(spark, tables_dir, "page")
-
-
 def _stream_table_rows(spark: SparkSession, tables_dir: str, kind: str, as_of, span: str):
     """Run one rollup stream over the topic, then read back only the hours ``span`` needs."""
     instant = resolve_as_of(spark, as_of)
@@ -396,20 +352,20 @@ def run_live_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def refresh_views_while_streaming(
-    spark: SparkSession, tables_dir: str, as_of=None, refresh_every: str = "5 seconds"
+    spark: SparkSession, tables_dir: str, as_of=None, refresh_seconds: float = 60.0
 ) -> DataFrame:
-    """Both rollup streams, plus a third stream that recomputes the five serving results
-    while they run: on every ``refresh_every`` tick that finds new rollup files.
+    """Both rollup streams, and the five serving results recomputed by the clock meanwhile.
 
-    A live deployment refreshes every minute; replaying a stored topic runs faster than
-    real time, hence the shorter default. Returns ``(view, rows)`` of the last refresh.
+    A refresh runs every ``refresh_seconds`` whether or not rows arrived, as of that moment
+    unless ``as_of`` (or the session setting) fixes it, and once more after both streams have
+    ended. Returns ``(view, rows)`` of the last refresh.
     """
     prepare(spark)
-    instant = resolve_as_of(spark, as_of)
     layout = _Layout(spark, "views-refresh")
     out_dir = f"{layout.root}/views"
 
-    def refresh(batch: DataFrame, batch_id: int) -> None:
+    def refresh() -> None:
+        instant = resolve_as_of(spark, as_of)
         # Read only the hours the views can use: a day of sites, an hour of pages.
         write_serving_results(
             spark,
@@ -418,31 +374,20 @@ def refresh_views_while_streaming(
             instant,
             out_dir,
         )
-        log.info("views refreshed after rollup batch files of refresh %d", batch_id)
-
-    schema, _ = KINDS["domain"]
-    landed_schema = with_field(with_field(schema, HOUR, T.StringType()), BATCH, T.LongType())
-    site_table = layout.table("domain")
-    jvm = spark.sparkContext._jvm
-    site_path = jvm.org.apache.hadoop.fs.Path(site_table)
-    site_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(site_path)
-    refresher = (
-        spark.readStream.schema(landed_schema).parquet(site_table)
-        .writeStream.option("checkpointLocation", layout.checkpoint("views"))
-        .foreachBatch(refresh)
-        .trigger(processingTime=refresh_every)
-        .start()
-    )
-    try:
-        source = tables.read_table_stream(spark, tables_dir, "edit_messages")
-        rollup_queries = [
-            start_rollup_stream(spark, source, kind, layout.table(kind), layout.checkpoint(kind), BOUNDED)
-            for kind in ("domain", "page")
-        ]
-        await_all(spark, rollup_queries)
-        refresher.processAllAvailable()
-    finally:
-        refresher.stop()
+
+    source = tables.read_table_stream(spark, tables_dir, "edit_messages")
+    queries = [
+        start_rollup_stream(spark, source, kind, layout.table(kind), layout.checkpoint(kind), BOUNDED)
+        for kind in ("domain", "page")
+    ]
+    due = time.monotonic() + refresh_seconds
+    while any(query.isActive for query in queries):
+        time.sleep(min(0.2, refresh_seconds))
+        if time.monotonic() >= due:
+            refresh()
+            due += refresh_seconds
+    await_all(spark, queries)
+    refresh()
     return written_view_sizes(spark, out_dir)
 
 

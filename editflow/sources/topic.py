@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from editflow import schemas
-from editflow.operators.parallelism import spread
 
 log = logging.getLogger(__name__)
 
@@ -105,9 +104,7 @@ class MessageFolder:
         """Append complete records (Kafka layout) as one new segment; returns its number."""
         existing = self.segments(spark)
         segment = (existing[-1] + 1) if existing else 0
-        # A segment from a small input still gets a file per core, so a stream reading it
-        # decodes in parallel; large inputs keep their own partitioning.
-        rows = spread(self._records(records)).sortWithinPartitions("partition", "offset")
+        rows = self._records(records).sortWithinPartitions("partition", "offset")
         rows.write.mode("error").parquet(f"{self.path}/{SEGMENT}={segment:010d}")
         return segment
 
@@ -129,10 +126,13 @@ class MessageFolder:
         rows = self._records(records).sortWithinPartitions("partition", "offset")
         rows.write.mode("error").parquet(f"{self.path}/{staging_name}")
         staging = jvm.org.apache.hadoop.fs.Path(root, staging_name)
-        if fs.exists(target) or not fs.rename(staging, target):
-            fs.delete(staging, True)
-            return False
-        return True
+        if not fs.exists(target) and fs.rename(staging, target):
+            return True
+        published = fs.exists(target)  # by another attempt
+        fs.delete(staging, True)
+        if not published:
+            raise OSError(f"segment {segment} of {self.path} could not be moved into place")
+        return False
 
     def append_in_slices(self, spark: SparkSession, records: DataFrame, slice_number: Column) -> int:
         """Append records as consecutive segments, one per distinct ``slice_number``.

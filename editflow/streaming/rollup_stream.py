@@ -131,7 +131,9 @@ class HourTableSink:
             target = jvm.org.apache.hadoop.fs.Path(hour_folder, f"{BATCH}={batch_id}")
             if not fs.exists(target):
                 fs.mkdirs(hour_folder)
-                fs.rename(status.getPath(), target)
+                if not fs.rename(status.getPath(), target) and not fs.exists(target):
+                    # The batch stays uncommitted and is written again after a restart.
+                    raise OSError(f"{name} of batch {batch_id} could not be moved into {self.path}")
         fs.delete(staging, True)
 
 

@@ -22,6 +22,7 @@ def spark() -> SparkSession:
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    session.conf.set("editflow.as_of", "2026-03-05 06:00:00")  # the end of the test tables
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="editflow-tests-"))
     return session

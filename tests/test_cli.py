@@ -18,4 +18,3 @@ def test_runs_a_job_into_a_new_folder(spark, small_tables):
     written = spark.read.parquet(out)
     assert written.columns == ["server_name", "total_bot_edits", "total_human_edits", "rank"]
     assert 0 < written.count() <= 5
-    spark.conf.unset("editflow.as_of")

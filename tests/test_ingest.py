@@ -100,6 +100,10 @@ PAYLOAD_CASES = [
     (BASE.replace('"namespace":0', '"namespace":0.0'), True),
     (BASE.replace('"namespace":0', '"namespace":false'), True),
     (BASE.replace('"bot":false', '"bot":NaN'), True),
+    (BASE.replace('"bot":false', '"bot":-Infinity'), True),
+    (BASE.replace('"bot":false', '"bot":+Infinity'), False),
+    (BASE.replace('"bot":false', '"bot":-INF'), False),
+    (BASE.replace('"A_b"', '"INF +Infinity"'), True),
     (BASE[:-1] + ',"type":"log"}', False),
     ('{"type":"log",' + BASE[1:], True),
     (BASE + " trailing", False),

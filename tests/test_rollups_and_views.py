@@ -160,3 +160,25 @@ def test_page_edit_bursts(spark):
     found = [(r["page_title"], r["window_start"], r["edits"], round(r["baseline"], 3))
              for r in views.page_edit_bursts(pages, AS_OF).collect()]
     assert found == [("C", naive("2024-01-02 11:31:00"), 6, 2.0), ("A", naive("2024-01-02 11:50:00"), 11, 3.5)]
+
+
+def test_silence_up_to_the_reporting_instant_counts_as_a_gap(spark):
+    minutes = ["2024-01-02 09:22:00", "2024-01-02 09:23:00"]
+    rows = [(t(m), t(m) + dt.timedelta(minutes=1), "arz", 1, 0, 1) for m in minutes]
+    sites = spark.createDataFrame(rows, schemas.DOMAIN_ROLLUP)
+    (row,) = views.site_activity_gaps(sites, AS_OF, "3 hours").collect()
+    silent = int((AS_OF - t(minutes[-1])).total_seconds() // 60) - 1
+    assert (row["active_minutes"], row["longest_gap_minutes"]) == (2, silent)
+
+
+def test_an_empty_refresh_is_the_newest_view(spark):
+    from editflow.plans import serving
+    from editflow.session import new_workspace
+
+    out = new_workspace(spark, "empty-refresh")
+    site = spark.createDataFrame([(t("2024-01-02 11:30:00"), t("2024-01-02 11:31:00"), "en", 2, 1, 1)], schemas.DOMAIN_ROLLUP)
+    page = spark.createDataFrame([], schemas.PAGE_ROLLUP)
+    serving.write_serving_results(spark, site, page, AS_OF, out)
+    assert serving.read_latest_view(spark, out, "top_sites").count() == 2
+    serving.write_serving_results(spark, site, page, AS_OF + dt.timedelta(days=2), out)
+    assert serving.read_latest_view(spark, out, "top_sites").count() == 0

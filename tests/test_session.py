@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from editflow.functions.time import hour_key_of, parse_instant, parse_span
-from editflow.plans.common import AS_OF_SETTING, DEFAULT_AS_OF, resolve_as_of
+from editflow.plans.common import AS_OF_SETTING, resolve_as_of
 from editflow.session import materialize, new_workspace, session_conf, shared_root
 from tests.helpers import assert_same_rows
 
@@ -31,7 +31,9 @@ def test_materialize_round_trips_rows(spark):
 
 
 def test_reporting_instant_resolution(spark):
-    assert resolve_as_of(spark) == parse_instant(DEFAULT_AS_OF)
+    with session_conf(spark, editflow__as_of="now"):
+        spark.conf.unset(AS_OF_SETTING)
+        assert abs(resolve_as_of(spark) - dt.datetime.now(dt.timezone.utc)) < dt.timedelta(minutes=1)
     with session_conf(spark, editflow__as_of="2024-01-02 12:00:00"):
         assert resolve_as_of(spark) == dt.datetime(2024, 1, 2, 12, tzinfo=dt.timezone.utc)
     assert resolve_as_of(spark, "2024-01-01 00:00:00").tzinfo is not None

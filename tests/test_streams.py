@@ -7,17 +7,21 @@ import datetime as dt
 import json
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
-from editflow.operators import lateness, rollups
+from editflow import schemas
+from editflow.operators import lateness, rollups, views
 from editflow.operators.decode import parse_edits
 from editflow.plans import streams
 from editflow.session import shared_root
-from editflow.sources.topic import MessageFolder
-from editflow.streaming.rollup_stream import await_all, read_rollup_table, start_rollup_stream
+from editflow.sources.topic import MessageFolder, _fs
+from editflow.streaming.rollup_stream import HourTableSink, await_all, read_rollup_table, start_rollup_stream
 from tests import brute_force as brute
 from tests.helpers import assert_same_rows
 
+SPLIT_AT = "2026-03-05 00:00:00"
+
 BASE = 1704067200  # 2024-01-01 00:00:00 UTC, a minute boundary
 UTC = dt.timezone.utc
 
@@ -99,8 +103,9 @@ def test_late_row_audit_matches_a_real_stream(spark):
     _run(spark, topic, table, checkpoint, max_files=1)
     streamed = read_rollup_table(spark, table, "domain")
     edits = parse_edits(messages, keep=("timestamp",), rename={"timestamp": "arrival"})
-    kept, final = lateness.on_time_rows(edits, F.floor(F.unix_seconds("arrival") / 60))
-    audited = lateness.closed_windows(rollups.domain_rollup(kept), final)
+    kept = lateness.on_time_rows(edits, F.floor(F.unix_seconds("arrival") / 60))
+    final = edits.agg(F.max("event_time")).first()[0] - dt.timedelta(minutes=1)
+    audited = rollups.domain_rollup(kept).where(F.col("window_end") <= F.lit(final))
     assert_same_rows(streamed.collect(), audited.collect())
 
     python_edits = [
@@ -134,23 +139,52 @@ def test_restart_resumes_offsets_watermark_and_state(spark, small_tables):
     kept = first + [e for e in rest if e["timestamp"] is not None
                     and e["timestamp"] - e["timestamp"] % 60 + 60 > first_watermark]
     expected = brute.closed(brute.site_rollup(kept), edits)
-    assert_same_rows(expected, streams.restart_site_stream(spark, small_tables).collect())
+    assert_same_rows(expected, streams.restart_site_stream(spark, small_tables, SPLIT_AT).collect())
 
 
 def test_latest_start_skips_the_backlog(spark, small_tables):
     edits = brute.message_edits(small_tables)
     later = [e for e in edits if e["arrival"] >= dt.datetime(2026, 3, 5, tzinfo=UTC)]
     expected = brute.closed(brute.site_rollup(later), later)
-    assert_same_rows(expected, streams.start_site_stream_at_latest(spark, small_tables).collect())
+    assert_same_rows(expected, streams.start_site_stream_at_latest(spark, small_tables, SPLIT_AT).collect())
 
 
-def test_late_audit_jobs_match_brute_force(spark, odd_tables):
-    edits = brute.message_edits(odd_tables)
-    kept = brute.on_time_by_arrival_minute(edits)
-    assert_same_rows(brute.closed(brute.site_rollup(kept), edits),
-                     streams.audit_late_site_rollup(spark, odd_tables).collect())
-    assert_same_rows(brute.closed(brute.page_rollup(kept), edits),
-                     streams.audit_late_page_rollup(spark, odd_tables).collect())
+def test_stream_reports_of_the_last_hour_and_day(spark, small_tables):
+    edits = brute.message_edits(small_tables)
+    sites = [tuple(r) for r in brute.closed(brute.site_rollup(edits), edits)]
+    stored = spark.createDataFrame(
+        [(r[0].replace(tzinfo=UTC), r[1].replace(tzinfo=UTC), *r[2:]) for r in sites], schemas.DOMAIN_ROLLUP
+    )
+    as_of = dt.datetime(2026, 3, 5, 6, tzinfo=UTC)
+    assert_same_rows(views.editor_totals(stored, as_of).collect(), streams.stream_editor_totals(spark, small_tables).collect())
+    assert_same_rows(views.edit_trend(stored, as_of).collect(), streams.stream_minute_trend(spark, small_tables).collect())
+    top = views.top_domains(views.domain_totals(stored, as_of))
+    assert_same_rows(top.collect(), streams.stream_top_sites(spark, small_tables).collect())
+
+
+def test_failed_move_stops_the_stream_and_a_restart_stores_every_row_once(spark, small_tables, monkeypatch):
+    topic, table, checkpoint = _folders(spark, "failed-move")
+    topic.append(spark, spark.read.parquet(f"{small_tables}/edit_messages.parquet"))
+    publish = HourTableSink._publish
+
+    def blocked(self, session, rows, batch_id):
+        # A file where the hour folder belongs makes the move fail.
+        hour = rows.select("window_hour").first()[0]
+        fs, root = _fs(spark, table)
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root, f"window_hour={hour}")
+        fs.create(path).close()
+        try:
+            publish(self, session, rows, batch_id)
+        finally:
+            fs.delete(path, False)
+
+    monkeypatch.setattr(HourTableSink, "_publish", blocked)
+    with pytest.raises(Exception):
+        _run(spark, topic, table, checkpoint)
+    monkeypatch.undo()
+    _run(spark, topic, table, checkpoint)
+    edits = brute.message_edits(small_tables)
+    assert_same_rows(brute.closed(brute.site_rollup(edits), edits), read_rollup_table(spark, table, "domain").collect())
 
 
 def test_live_feed_counts_each_admitted_line_once(spark, odd_tables):
@@ -184,7 +218,7 @@ def test_page_stream_with_rocksdb_state(spark, small_tables):
 def test_views_refresh_while_streams_run(spark, small_tables):
     from editflow.plans import serving
 
-    sizes = {r["view"]: r["rows"] for r in streams.refresh_views_while_streaming(spark, small_tables, refresh_every="1 second").collect()}
+    sizes = {r["view"]: r["rows"] for r in streams.refresh_views_while_streaming(spark, small_tables, refresh_seconds=1).collect()}
     assert set(sizes) == set(serving.VIEW_NAMES)
     edits = brute.message_edits(small_tables)
     closed_sites = brute.closed(brute.site_rollup(edits), edits)
