@@ -94,7 +94,8 @@ def character_pairs(token: Column) -> Column:
 def labelled_tokens(docs: DataFrame, count: int = TRAINING_DOCUMENTS) -> DataFrame:
     """Training samples (``token``, ``is_random``) from about ``count`` documents.
 
-    Ordinary tokens are those of the documents, without any that a fixed pattern matches.
+    Ordinary tokens are those of the documents that are shorter than what is scanned, so no
+    token trains the model that judges it, and that no fixed pattern matches.
     Random strings are digests of numbers in the alphabets that keys use: hex digits, base 64,
     and its capitals and digits alone.
     """
@@ -102,7 +103,7 @@ def labelled_tokens(docs: DataFrame, count: int = TRAINING_DOCUMENTS) -> DataFra
     ordinary = some.select(
         F.explode(F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(ORDINARY_TOKEN), F.lit(0))).alias("token"),
         F.lit(False).alias("is_random"),
-    ).where(~F.col("token").rlike("[0-9a-f]{16,}|AKIA[A-Z0-9]{14,}|="))
+    ).where((F.char_length("token") < 20) & ~F.col("token").rlike("[0-9a-f]{16,}|AKIA[A-Z0-9]{14,}|="))
     digest = F.sha2(F.col("id").cast("string"), 256)
     key = F.translate(F.base64(F.unhex(digest)), "=", "")
     random = docs.sparkSession.range(count).select(
@@ -115,23 +116,28 @@ def labelled_tokens(docs: DataFrame, count: int = TRAINING_DOCUMENTS) -> DataFra
 def train_models(samples: DataFrame) -> list[float]:
     """Log-likelihood ratio of every character pair, random strings against ordinary tokens.
 
-    Both models are conditional on the first character and smoothed over 64 characters.
+    Both models are conditional on the first character; where that was rarely seen, they lean
+    on how frequent the second one is overall, and that is smoothed over 64 characters.
     """
     counts = (
         samples.select("is_random", F.explode(character_pairs(F.col("token"))).alias("pair"))
         .groupBy("pair").agg(F.count_if("is_random").alias("random"), F.count_if(~F.col("is_random")).alias("ordinary"))
         .collect()  # at most 128 * 128 rows
     )
-    seen = {row.pair: (row.random, row.ordinary) for row in counts}
-    firsts = [[sum(seen.get(a * 128 + b, (0, 0))[k] for b in range(128)) for a in range(128)] for k in (0, 1)]
-    table = []
-    for pair in range(128 * 128):
-        in_random, in_ordinary = seen.get(pair, (0, 0))
-        a = pair // 128
-        table.append(
-            math.log((in_random + 0.5) / (firsts[0][a] + 32)) - math.log((in_ordinary + 0.5) / (firsts[1][a] + 32))
-        )
-    return table
+
+    def chances(seen: dict[int, int]) -> list[float]:
+        firsts, seconds = [0] * 128, [0] * 128
+        for pair, n in seen.items():
+            firsts[pair // 128] += n
+            seconds[pair % 128] += n
+        overall = [(n + 0.5) / (sum(seconds) + 32) for n in seconds]
+        return [
+            (seen.get(pair, 0) + 4 * overall[pair % 128]) / (firsts[pair // 128] + 4) for pair in range(128 * 128)
+        ]
+
+    random = chances({row.pair: row.random for row in counts})
+    ordinary = chances({row.pair: row.ordinary for row in counts})
+    return [math.log(one / other) for one, other in zip(random, ordinary)]
 
 
 def find_secrets(docs: DataFrame, ratios: list[float]) -> DataFrame:
