@@ -15,6 +15,7 @@ from; its row of arcs is worked out once, when first asked for, and kept in a ta
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import json
 from collections.abc import Iterator
@@ -132,6 +133,18 @@ class MergeAutomaton:
         return b"".join([self.labels[i] for i in ids])
 
 
+@functools.lru_cache(maxsize=1)
+def word_table(vocabulary: str) -> tuple[MergeAutomaton, WordTable]:
+    """The automaton and the words it has encoded, kept for the next task of the same worker."""
+    automaton = MergeAutomaton(vocabulary)
+
+    def encode(words: list[str]) -> list[tuple[int, str, bytes]]:
+        coded = map(automaton.encode, words)
+        return [(len(ids), ",".join(map(str, ids)), automaton.decode(ids)) for ids in coded]
+
+    return automaton, WordTable(encode)
+
+
 def split_at_special(text: str, special: dict[str, int]) -> list[tuple[str, int | None]]:
     """Parts of the text, each with the id of the special token that ends it, if any."""
     parts: list[tuple[str, int | None]] = [(text, None)]
@@ -154,13 +167,7 @@ def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     """
 
     def digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        automaton = MergeAutomaton(vocabulary)
-
-        def encode(words: list[str]) -> list[tuple[int, str, bytes]]:
-            coded = map(automaton.encode, words)
-            return [(len(ids), ",".join(map(str, ids)), automaton.decode(ids)) for ids in coded]
-
-        table = WordTable(encode)
+        automaton, table = word_table(vocabulary)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):

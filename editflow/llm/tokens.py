@@ -26,6 +26,9 @@ WORD = regex.compile(
 # cut at every space.
 INNER_SPACE = re.compile(r"\s (?:\s|\Z)")
 
+# Where such a text can be cut: at single spaces between other characters.
+LONE_SPACE = re.compile(r"(?<=\S)(?= \S)")
+
 
 def read_tokenizer(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
     """The vocabulary file's text, read where the job starts and sent along with it.
@@ -95,6 +98,6 @@ class WordTable:
         if not text:
             return []
         if INNER_SPACE.search(text):
-            return self._look_up(self.plain, WORD.findall(text), "")
+            return self._look_up(self.plain, LONE_SPACE.split(text), "")
         first, *rest = text.split(" ")
         return (self._look_up(self.plain, [first], "") if first else []) + self._look_up(self.spaced, rest, " ")
