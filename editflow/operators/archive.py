@@ -14,11 +14,13 @@ def archive_article_edits(
     site_needle: str = DEFAULT_SITE_NEEDLE,
     change_type: str = DEFAULT_CHANGE_TYPE,
     namespace: int = 0,
+    also: tuple[str, ...] = (),
 ) -> DataFrame:
     """Article edits of one site family from the archive, repeated rows kept.
 
     The filter is on plain columns, so it reaches the Parquet scan as pushed filters.
-    Columns: ``rc_id, server_name, title, user, bot, timestamp, event_time``.
+    Columns: ``rc_id, server_name, title, user, bot, timestamp, event_time``, then those
+    named in ``also``.
     """
     kept = changes.where(
         F.col("server_name").contains(site_needle)
@@ -33,4 +35,5 @@ def archive_article_edits(
         "bot",
         "timestamp",
         epoch_seconds_to_time(F.col("timestamp")).alias("event_time"),
+        *also,
     )

@@ -13,6 +13,8 @@ per-site ranking is limited on both sides of its shuffle.
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -316,3 +318,28 @@ def hot_page_first_seen(page_rollup: DataFrame, as_of: datetime, span: str = DAY
             "first_hot", F.col("server_name").asc_nulls_first(), F.col("page_title").asc_nulls_first()
         )
     )
+
+
+def site_traffic_change(domain_rollup: DataFrame, as_of: datetime, span: str = HOUR, days: int = 3) -> DataFrame:
+    """Each site's edits in the last ``span`` against the same time of the ``days`` before.
+
+    Columns: ``server_name, edits_hour, usual_edits`` (mean over all of the days, silent ones
+    included) and ``ratio`` (NULL without usual edits). A site that fell silent is listed with
+    0 edits. Only edits known to be by bots or humans count; the NULL site is its own row.
+    """
+    start = F.col("window_start")
+    periods = [
+        (start >= instant_literal(as_of - parse_span(span) - timedelta(days=day)))
+        & (start < instant_literal(as_of - timedelta(days=day)))
+        for day in range(days + 1)
+    ]
+    edits = F.col("bot_edits") + F.col("human_edits")
+    sums = (
+        domain_rollup.where(reduce(or_, periods))
+        .groupBy("server_name")
+        .agg(
+            F.sum(F.when(periods[0], edits).otherwise(0)).alias("edits_hour"),
+            (F.sum(F.when(periods[0], 0).otherwise(edits)) / F.lit(float(days))).alias("usual_edits"),
+        )
+    )
+    return sums.withColumn("ratio", F.try_divide(F.col("edits_hour").cast("double"), F.col("usual_edits")))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from editflow import schemas
 from editflow.functions.time import parse_span
-from editflow.operators import rollups, views
+from editflow.operators import editors, rollups, views
 from editflow.operators.archive import archive_article_edits
 from editflow.plans.common import prepare, resolve_as_of
 from editflow.session import new_workspace
@@ -73,6 +73,20 @@ def archive_top_pages_per_site(
     return views.rank_pages_in_domain(totals, k)
 
 
+def count_active_editors(
+    spark: SparkSession, tables_dir: str, as_of: str | datetime | None = None
+) -> DataFrame:
+    """Different people and bots that edited articles in the last 24 hours, per site and overall."""
+    return editors.active_editors(select_archive_edits(spark, tables_dir), resolve_as_of(spark, as_of))
+
+
+def find_editor_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each editor's working sessions over the whole archive."""
+    prepare(spark)
+    changes = tables.recent_changes(spark, tables_dir)
+    return editors.editor_sessions(archive_article_edits(changes, also=("length",)))
+
+
 # Reference SQL (DuckDB) for the jobs above at the default reporting instant; timestamps
 # come out as UTC wall-clock TIMESTAMP values.
 ARCHIVE_ARTICLE_EDITS_SQL = """
@@ -120,3 +134,34 @@ SELECT server_name, page_title, total_edits_hour,
                                ORDER BY total_edits_hour DESC, page_title ASC NULLS FIRST) AS INTEGER) AS rank
 FROM totals QUALIFY rank <= 10
 """
+
+ACTIVE_EDITORS_SQL = f"""
+WITH edits AS (
+  SELECT DISTINCT ON (server_name, rc_id) * FROM ({ARCHIVE_ARTICLE_EDITS_SQL})
+  WHERE event_time >= TIMESTAMP '2026-03-05 06:00:00' - INTERVAL 24 HOUR
+)
+SELECT server_name, COUNT(*) AS edits, COUNT(DISTINCT "user") AS editors,
+       COUNT(DISTINCT CASE WHEN bot THEN "user" END) AS bot_editors,
+       COUNT(DISTINCT CASE WHEN NOT bot THEN "user" END) AS human_editors
+FROM edits GROUP BY GROUPING SETS ((server_name), ())
+"""
+
+EDITOR_SESSIONS_SQL = """
+WITH edits AS (
+  SELECT DISTINCT ON (server_name, rc_id) server_name, "user", title, "timestamp" AS s,
+         "length"."new" - "length"."old" AS bytes, rc_id
+  FROM recent_changes
+  WHERE contains(server_name, 'openpedia.example') AND type = 'edit' AND namespace = 0
+    AND "user" IS NOT NULL
+), marked AS (
+  SELECT *, COALESCE(s - LAG(s) OVER (PARTITION BY server_name, "user" ORDER BY s, rc_id) > 3600, TRUE) AS opens
+  FROM edits
+), numbered AS (
+  SELECT *, SUM(CAST(opens AS INTEGER)) OVER (PARTITION BY server_name, "user" ORDER BY s, rc_id) AS session
+  FROM marked
+)
+SELECT server_name, "user", timezone('UTC', to_timestamp(MIN(s))) AS session_start,
+       timezone('UTC', to_timestamp(MAX(s))) AS session_end, COUNT(*) AS edits,
+       COUNT(DISTINCT title) AS pages, CAST(COALESCE(SUM(bytes), 0) AS BIGINT) AS net_bytes
+FROM numbered GROUP BY server_name, "user", session
+"""

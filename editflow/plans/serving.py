@@ -126,6 +126,13 @@ def activity_gaps_per_site(
     return views.site_activity_gaps(_sites(spark, tables_dir), resolve_as_of(spark, as_of))
 
 
+def traffic_change_per_site(
+    spark: SparkSession, tables_dir: str, as_of: str | datetime | None = None
+) -> DataFrame:
+    """Each site's last hour against the same hour of the three days before: surges and outages."""
+    return views.site_traffic_change(_sites(spark, tables_dir), resolve_as_of(spark, as_of))
+
+
 def page_bursts(
     spark: SparkSession, tables_dir: str, as_of: str | datetime | None = None, factor: float = 3.0
 ) -> DataFrame:
@@ -379,3 +386,18 @@ FROM page_minutes WHERE {_LAST_DAY}
 GROUP BY server_name, page_title
 ORDER BY first_hot, server_name NULLS FIRST, page_title NULLS FIRST
 """
+
+SITE_TRAFFIC_CHANGE_SQL = """
+WITH periods AS (
+  SELECT server_name, bot_edits + human_edits AS edits, day
+  FROM domain_minutes, range(4) AS days(day)
+  WHERE window_start >= TIMESTAMPTZ '2026-03-05 05:00:00+00' - to_days(CAST(day AS INTEGER))
+    AND window_start < TIMESTAMPTZ '2026-03-05 06:00:00+00' - to_days(CAST(day AS INTEGER))
+), sums AS (
+  SELECT server_name, CAST(COALESCE(SUM(edits) FILTER (day = 0), 0) AS BIGINT) AS edits_hour,
+         COALESCE(SUM(edits) FILTER (day > 0), 0) / 3.0 AS usual_edits
+  FROM periods GROUP BY server_name
+)
+SELECT server_name, edits_hour, CAST(usual_edits AS DOUBLE) AS usual_edits,
+       edits_hour / NULLIF(CAST(usual_edits AS DOUBLE), 0) AS ratio FROM sums
+"""

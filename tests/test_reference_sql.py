@@ -25,6 +25,7 @@ CASES = [
     (serving.page_bursts, serving.PAGE_EDIT_BURSTS_SQL),
     (serving.bot_share_trend_per_site, serving.SITE_BOT_SHARE_TREND_SQL),
     (serving.hot_page_spans, serving.HOT_PAGE_FIRST_SEEN_SQL),
+    (serving.traffic_change_per_site, serving.SITE_TRAFFIC_CHANGE_SQL),
     (storage.site_minutes_layout, storage.DOMAIN_ROLLUP_LAYOUT_SQL),
     (storage.page_minutes_layout, storage.PAGE_ROLLUP_LAYOUT_SQL),
     (storage.site_minutes_lookback, storage.STORED_ROLLUP_LOOKBACK_SQL),
@@ -36,6 +37,8 @@ CASES = [
     (archive.backfill_page_rollup, archive.ARCHIVE_PAGE_ROLLUP_SQL),
     (archive.archive_edit_trend, archive.ARCHIVE_EDIT_TREND_SQL),
     (archive.archive_top_pages_per_site, archive.ARCHIVE_TOP_PAGES_PER_DOMAIN_SQL),
+    (archive.count_active_editors, archive.ACTIVE_EDITORS_SQL),
+    (archive.find_editor_sessions, archive.EDITOR_SESSIONS_SQL),
 ]
 
 

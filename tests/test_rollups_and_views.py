@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from editflow import schemas
-from editflow.operators import rollups, views
+from editflow.operators import editors, rollups, views
 from editflow.operators.decode import with_event_time
 from tests.helpers import assert_same_rows
 
@@ -182,3 +182,21 @@ def test_an_empty_refresh_is_the_newest_view(spark):
     assert serving.read_latest_view(spark, out, "top_sites").count() == 2
     serving.write_serving_results(spark, site, page, AS_OF + dt.timedelta(days=2), out)
     assert serving.read_latest_view(spark, out, "top_sites").count() == 0
+
+
+def test_editor_sessions_last_while_pauses_are_at_most_an_hour(spark):
+    # (id, user, title, second, old length, new length): made-up edits; the second one is re-ingested.
+    start = BASE + 1800
+    rows = [
+        (1, "Ada", "A", start, 10, 15), (2, "Ada", "B", start + 3600, None, 7), (2, "Ada", "B", start + 3600, None, 7),
+        (3, "Ada", "A", start + 7201, 15, 12), (4, None, "A", start, 1, 2),
+    ]
+    edits = spark.createDataFrame(
+        [("en", i, user, title, s, (old, new)) for i, user, title, s, old, new in rows],
+        "server_name string, rc_id long, user string, title string, timestamp long, length struct<old: long, new: long>",
+    )
+    at = lambda s: dt.datetime.fromtimestamp(s, UTC)
+    assert_same_rows(
+        [("en", "Ada", at(start), at(start + 3600), 2, 2, 5), ("en", "Ada", at(start + 7201), at(start + 7201), 1, 1, -3)],
+        [tuple(row) for row in editors.editor_sessions(with_event_time(edits)).collect()],
+    )
