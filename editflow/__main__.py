@@ -39,6 +39,7 @@ JOBS = {
     "topic-top-sites": messages.topic_top_domains,
     "topic-minute-trend": messages.topic_edit_trend,
     "topic-top-pages-per-site": messages.topic_top_pages_per_site,
+    "topic-hot-page-editors": messages.editors_of_hot_pages,
     # Change archive
     "archive-edits": archive.select_archive_edits,
     "archive-site-backfill": archive.backfill_site_rollup,
@@ -68,6 +69,7 @@ JOBS = {
     "store-page-minutes": storage.page_minutes_layout,
     "site-minutes-lookback": storage.site_minutes_lookback,
     "page-minutes-lookback": storage.page_minutes_lookback,
+    "condense-site-history": storage.condense_site_history,
     # Streams over the stored topic or capture
     "stream-site-rollup": streams.stream_site_rollup,
     "stream-hot-pages": streams.stream_hot_page_rollup,

@@ -16,8 +16,21 @@ from editflow.functions.time import epoch_seconds_to_time
 from editflow.schemas import EDIT_FIELDS
 
 
+FIELD_READERS = {
+    "server_name": json_string,
+    "type": json_string,
+    "bot": json_boolean,
+    "title": json_string,
+    "user": json_string,
+    "timestamp": json_integer,
+}
+
+
 def parse_edits(
-    messages: DataFrame, keep: tuple[str, ...] = (), rename: dict[str, str] | None = None
+    messages: DataFrame,
+    keep: tuple[str, ...] = (),
+    rename: dict[str, str] | None = None,
+    fields: tuple[str, ...] = EDIT_FIELDS,
 ) -> DataFrame:
     """One typed edit row per message; nothing is filtered.
 
@@ -26,22 +39,18 @@ def parse_edits(
     survive; a NULL value, invalid UTF-8, malformed JSON or a non-object gives all six
     fields NULL. ``event_time`` is ``timestamp`` (epoch seconds) as an instant.
     Columns named in ``keep`` (such as ``partition`` and ``offset``) are carried along,
-    under the names given in ``rename`` when they clash with edit columns.
+    under the names given in ``rename`` when they clash with edit columns. ``fields`` names the
+    change fields to decode, ``timestamp`` among them.
     """
     rename = rename or {}
     renamed = messages.select(
         *[F.col(name).alias(rename.get(name, name)) for name in keep], F.col("value")
     )
     keep = tuple(rename.get(name, name) for name in keep)
-    parsed = with_parsed_object(renamed, utf8_text(F.col("value")), EDIT_FIELDS, keep)
+    parsed = with_parsed_object(renamed, utf8_text(F.col("value")), fields, keep)
     typed = parsed.select(
         *keep,
-        json_string(F.col("change.server_name")).alias("server_name"),
-        json_string(F.col("change.type")).alias("type"),
-        json_boolean(F.col("change.bot")).alias("bot"),
-        json_string(F.col("change.title")).alias("title"),
-        json_string(F.col("change.user")).alias("user"),
-        json_integer(F.col("change.timestamp")).alias("timestamp"),
+        *[FIELD_READERS[name](F.col(f"change.{name}")).alias(name) for name in fields],
     )
     return with_event_time(typed)
 

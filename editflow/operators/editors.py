@@ -1,6 +1,6 @@
-"""Who edits: active editors and their working sessions, from article edits of the archive.
+"""Who edits: active editors and their working sessions, and who stands behind hot pages.
 
-A re-ingested edit repeats ``server_name`` and ``rc_id`` and counts once.
+A re-ingested edit of the archive repeats ``server_name`` and ``rc_id`` and counts once.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from editflow.functions.time import instant_literal, parse_span
+from editflow.operators import rollups, views
 
 
 def active_editors(edits: DataFrame, as_of: datetime, span: str = "24 hours") -> DataFrame:
@@ -78,3 +79,23 @@ def editor_sessions(edits: DataFrame) -> DataFrame:
             F.coalesce(F.sum("bytes"), F.lit(0)).alias("net_bytes"),
         )
     )
+
+
+def hot_page_editors(edits: DataFrame, as_of: datetime) -> DataFrame:
+    """Different editors of every page that was hot in the hour before ``as_of``.
+
+    ``edits`` are those of that hour, with ``message``, a digest that repeated sends share.
+    Columns: ``server_name, page_title, edits, editors, top_editor_edits``. A repeated send can
+    make a page hot, as it does in the hot-page rollup, but counts as one edit here. Edits
+    without a user count in ``edits`` only.
+    """
+    page = ["server_name", "title"]
+    hot = views.lookback(rollups.page_rollup(edits), as_of).select("server_name", "page_title").distinct()
+    per_user = edits.select(*page, "user", "message").distinct().groupBy(*page, "user").agg(F.count(F.lit(1)).alias("n"))
+    counts = per_user.groupBy(*page).agg(
+        F.sum("n").alias("edits"),
+        F.count("user").alias("editors"),
+        F.coalesce(F.max(F.when(F.col("user").isNotNull(), F.col("n"))), F.lit(0)).alias("top_editor_edits"),
+    )
+    same_page = hot["server_name"].eqNullSafe(counts["server_name"]) & hot["page_title"].eqNullSafe(counts["title"])
+    return hot.join(counts, same_page).select(hot["server_name"], "page_title", "edits", "editors", "top_editor_edits")

@@ -21,6 +21,7 @@ from editflow.functions.json import (
     top_level_keys,
     with_parsed_object,
 )
+from editflow.operators.decode import with_event_time
 
 # Server-sent-events data line prefix: lower case "data:", one space.
 DATA_PREFIX = "data: "
@@ -47,9 +48,9 @@ def feed_payloads(lines: DataFrame) -> DataFrame:
     )
 
 
-def decode_payloads(payloads: DataFrame) -> DataFrame:
+def decode_payloads(payloads: DataFrame, keys: tuple[str, ...] = CHANGE_KEYS) -> DataFrame:
     """Add ``change``: the payload parsed as one JSON object (NULL when it is not one)."""
-    return with_parsed_object(payloads, F.col("payload"), CHANGE_KEYS, payloads.columns)
+    return with_parsed_object(payloads, F.col("payload"), keys, payloads.columns)
 
 
 def valid_payloads(payloads: DataFrame) -> DataFrame:
@@ -115,6 +116,21 @@ def article_edits(
     return changes.select("line_no", *EDIT_COLUMNS)
 
 
+def distinct_edits(lines: DataFrame) -> DataFrame:
+    """Admitted article edits, one row per different payload: a reconnect repeats events.
+
+    Columns: ``digest`` of the payload, ``change_id, server_name, title, user, bot, timestamp,
+    event_time``.
+    """
+    decoded = decode_payloads(feed_payloads(lines), (*CHANGE_KEYS, "id"))
+    edits = decoded.where(is_article_edit(F.col("change"))).select(
+        F.sha2("payload", 256).alias("digest"),
+        json_integer(F.col("change.id")).alias("change_id"),
+        *typed_change_columns(F.col("change")),
+    )
+    return with_event_time(edits.drop("type")).dropDuplicates(["digest"])
+
+
 def admitted_count(edits: DataFrame) -> DataFrame:
     """Exactly one row ``n``: the number of admitted lines (0 when none)."""
     return edits.agg(F.count(F.lit(1)).alias("n"))

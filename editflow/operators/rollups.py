@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 DEFAULT_WINDOW = "1 minute"
 DEFAULT_MIN_EDITS = 2
 
+# The change fields that each rollup reads.
+SITE_FIELDS = ("server_name", "bot", "timestamp")
+PAGE_FIELDS = ("server_name", "title", "timestamp")
+
 
 def _windowed(edits: DataFrame, window: str, watermark: str | None) -> DataFrame:
     if watermark is not None:

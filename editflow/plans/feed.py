@@ -12,6 +12,7 @@ from editflow.operators.decode import with_event_time
 from editflow.plans.common import prepare, resolve_as_of
 from editflow.session import new_workspace
 from editflow.sources import tables
+from editflow.sources.rollup_store import path_exists
 from editflow.sources.topic import MessageFolder
 
 
@@ -71,6 +72,21 @@ def ingest_feed(spark: SparkSession, tables_dir: str, topic_dir: str | None = No
     )
 
 
+def load_text_capture(spark: SparkSession, lines: DataFrame, history: str) -> DataFrame:
+    """Add the article edits of a capture to the table at ``history``; returns the whole table.
+
+    An edit that the table already holds is not added again, so captures may overlap and be
+    loaded twice. For a live capture, call this for each micro-batch (``foreachBatch``).
+    """
+    prepare(spark)
+    edits = ingest.distinct_edits(lines)
+    if path_exists(spark, history):
+        stored = spark.read.schema(edits.schema).parquet(history).select("digest")
+        edits = edits.join(stored, "digest", "left_anti")
+    edits.write.mode("append").parquet(history)
+    return spark.read.schema(edits.schema).parquet(history).drop("digest")
+
+
 def feed_edits_with_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Admitted feed edits with ``event_time``; rows without a timestamp are dropped."""
     edits = with_event_time(ingest.article_edits(tables.feed_lines(spark, tables_dir)))

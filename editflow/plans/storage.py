@@ -5,13 +5,14 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from editflow import schemas
-from editflow.functions.time import parse_span
+from editflow.functions.time import hour_key_of, parse_span
 from editflow.plans.common import prepare, resolve_as_of
 from editflow.session import new_workspace
 from editflow.sources import tables
-from editflow.sources.rollup_store import DOMAIN_CLUSTER, PAGE_CLUSTER, HourTable
+from editflow.sources.rollup_store import DOMAIN_CLUSTER, HOUR, PAGE_CLUSTER, HourTable, read_hour_table
 
 DEFAULT_KEEP = "3 days"
 DEFAULT_SPAN = "60 minutes"
@@ -46,19 +47,33 @@ def _since(spark: SparkSession, as_of: str | datetime | None, span: str | timede
 
 
 def site_minutes_lookback(
-    spark: SparkSession, tables_dir: str, as_of: str | datetime | None = None, span: str = DEFAULT_SPAN
+    spark: SparkSession,
+    tables_dir: str,
+    as_of: str | datetime | None = None,
+    span: str = DEFAULT_SPAN,
+    path: str | None = None,
 ) -> DataFrame:
-    """The last ``span`` of the stored site table, scanning only hours that can match."""
-    table = store_site_minutes(spark, tables_dir)
-    return table.read(spark, since=_since(spark, as_of, span), keep_hour=False)
+    """The last ``span`` of the stored site table, scanning only hours that can match.
+
+    ``path`` names a table already laid out by hour; without it one is written first.
+    """
+    path = path or store_site_minutes(spark, tables_dir).path
+    return read_hour_table(spark, path, schemas.DOMAIN_ROLLUP, _since(spark, as_of, span), keep_hour=False)
 
 
 def page_minutes_lookback(
-    spark: SparkSession, tables_dir: str, as_of: str | datetime | None = None, span: str = DEFAULT_SPAN
+    spark: SparkSession,
+    tables_dir: str,
+    as_of: str | datetime | None = None,
+    span: str = DEFAULT_SPAN,
+    path: str | None = None,
 ) -> DataFrame:
-    """The last ``span`` of the stored page table, scanning only hours that can match."""
-    table = store_page_minutes(spark, tables_dir)
-    return table.read(spark, since=_since(spark, as_of, span), keep_hour=False)
+    """The last ``span`` of the stored page table, scanning only hours that can match.
+
+    ``path`` names a table already laid out by hour; without it one is written first.
+    """
+    path = path or store_page_minutes(spark, tables_dir).path
+    return read_hour_table(spark, path, schemas.PAGE_ROLLUP, _since(spark, as_of, span), keep_hour=False)
 
 
 def expire_site_minutes(
@@ -79,6 +94,33 @@ def expire_page_minutes(
     return table.read(spark)
 
 
+def condense_expiring_hours(
+    spark: SparkSession, minutes: HourTable, hours: HourTable, as_of: datetime, keep: str = DEFAULT_KEEP
+) -> None:
+    """Store hourly totals per site of the hours about to expire, then expire their minutes.
+
+    An hour that is already stored is not stored again, so a run that stopped between the
+    two steps can be repeated.
+    """
+    expiring = minutes.read(spark).where(F.col(HOUR) < hour_key_of(as_of - parse_span(keep)))
+    totals = expiring.groupBy(F.date_trunc("hour", "window_start").alias("hour_start"), "server_name").agg(
+        *[F.sum(name).alias(name) for name in ("total_edits", "bot_edits", "human_edits")],
+        F.count_distinct("window_start").alias("active_minutes"),
+    )
+    hours.write(spark, totals, "condensed")
+    minutes.expire(spark, as_of, keep)
+
+
+def condense_site_history(
+    spark: SparkSession, tables_dir: str, as_of: str | datetime | None = None, keep: str = DEFAULT_KEEP
+) -> DataFrame:
+    """Hourly totals per site of the minute history older than ``keep``, which they replace."""
+    minutes = store_site_minutes(spark, tables_dir)
+    hours = HourTable(new_workspace(spark, "site-hours"), schemas.SITE_HOURS, DOMAIN_CLUSTER)
+    condense_expiring_hours(spark, minutes, hours, resolve_as_of(spark, as_of), keep)
+    return hours.read(spark, keep_hour=False)
+
+
 # Reference SQL (DuckDB, session time zone UTC) for the jobs above at the default instant;
 # timestamps come out as UTC wall-clock TIMESTAMP values.
 _HOUR_KEY = "strftime(timezone('UTC', window_start), '%Y-%m-%d-%H')"
@@ -102,3 +144,9 @@ ROLLUP_RETENTION_SQL = (
 PAGE_ROLLUP_RETENTION_SQL = (
     f"SELECT {_PAGE_ROW}, {_HOUR_KEY} AS window_hour FROM page_minutes WHERE {_KEPT_HOUR}"
 )
+HOURLY_SITE_HISTORY_SQL = f"""
+SELECT date_trunc('hour', timezone('UTC', window_start)) AS hour_start, server_name,
+       CAST(SUM(total_edits) AS BIGINT) AS total_edits, CAST(SUM(bot_edits) AS BIGINT) AS bot_edits,
+       CAST(SUM(human_edits) AS BIGINT) AS human_edits, COUNT(DISTINCT window_start) AS active_minutes
+FROM domain_minutes WHERE NOT ({_KEPT_HOUR}) GROUP BY ALL
+"""

@@ -17,18 +17,16 @@ from datetime import datetime
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from editflow.functions.time import instant_literal, parse_instant, parse_span
-from editflow.operators import ingest, lateness, views
+from editflow.operators import ingest, lateness, rollups, views
+from editflow.operators.archive import archive_article_edits
 from editflow.operators.decode import parse_edits
 from editflow.plans.common import prepare, resolve_as_of
 from editflow.plans.serving import VIEW_NAMES, read_latest_view, write_serving_results
-from editflow.schemas import HOUR_COLUMN as HOUR
-from editflow.schemas import with_field
-from editflow.sources.rollup_store import BATCH
 from editflow.session import materialize, new_workspace
 from editflow.sources import tables
+from editflow.sources.rollup_store import HourTable
 from editflow.sources.topic import LineFolder, MessageFolder
 from editflow.streaming.ingest_stream import admitted_per_batch, start_feed_ingest_stream
 from editflow.streaming.rollup_stream import (
@@ -129,6 +127,11 @@ def stream_both_rollups(spark: SparkSession, tables_dir: str) -> DataFrame:
         for kind in ("domain", "page")
     ]
     await_all(spark, started)
+    return _both_tables(spark, layout)
+
+
+def _both_tables(spark: SparkSession, layout: _Layout) -> DataFrame:
+    """The site and the page table of a run as one; ``target`` tells them apart."""
     sites = read_rollup_table(spark, layout.table("domain"), "domain").select(
         F.lit("domain").alias("target"),
         "window_start",
@@ -152,6 +155,29 @@ def stream_both_rollups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sites.unionByName(pages)
 
 
+def fill_live_tables(spark: SparkSession, tables_dir: str, cutover: str | datetime) -> DataFrame:
+    """Both rollup tables, filled from the change archive before ``cutover`` and by the streams after it.
+
+    ``cutover`` is the start of a minute. Backfill and stream write to the same two tables, in
+    any order, and a repeated backfill adds nothing.
+    """
+    prepare(spark)
+    layout, instant = _Layout(spark, "live-tables"), parse_instant(cutover)
+    archived = archive_article_edits(tables.recent_changes(spark, tables_dir))
+    before = archived.where(F.col("event_time") < instant_literal(instant))
+    for kind, roll_up in (("domain", rollups.domain_rollup), ("page", rollups.page_rollup)):
+        HourTable(layout.table(kind), *KINDS[kind]).write(spark, roll_up(before))
+    source = tables.read_table_stream(spark, tables_dir, "edit_messages")
+    started = [
+        start_rollup_stream(
+            spark, source, kind, layout.table(kind), layout.checkpoint(kind), BOUNDED, since=instant
+        )
+        for kind in KINDS
+    ]
+    await_all(spark, started)
+    return _both_tables(spark, layout)
+
+
 def _split_topic(spark: SparkSession, tables_dir: str, split_at: str | datetime):
     messages = tables.edit_messages(spark, tables_dir)
     before = F.col("timestamp") < instant_literal(parse_instant(split_at))

@@ -77,6 +77,18 @@ DOMAIN_ROLLUP = T.StructType(
     ]
 )
 
+# Hourly site totals, kept after the minute rows have expired.
+SITE_HOURS = T.StructType(
+    [
+        T.StructField("hour_start", T.TimestampType()),
+        T.StructField("server_name", T.StringType()),
+        T.StructField("total_edits", T.LongType()),
+        T.StructField("bot_edits", T.LongType()),
+        T.StructField("human_edits", T.LongType()),
+        T.StructField("active_minutes", T.LongType()),
+    ]
+)
+
 # Per-minute hot-page rollup (pages edited at least twice in the minute).
 PAGE_ROLLUP = T.StructType(
     [

@@ -1,8 +1,10 @@
 """Hour-partitioned storage of minute rollups: layout, pruned lookback reads, expiry.
 
 A rollup table is Parquet partitioned by ``window_hour`` (hour of ``window_start``, UTC,
-``yyyy-MM-dd-HH``) and clustered within each hour by site, or by site and page. Timestamps
-are written as microsecond instants (``TIMESTAMP_MICROS``) rather than legacy INT96.
+``yyyy-MM-dd-HH``) and clustered within each hour by site, or by site and page. Below an hour,
+every write has its own folder ``batch_id=<label>``: a micro-batch's number or the name of a
+backfill. Streams and backfills can so fill one table, and a repeated write adds nothing.
+Timestamps are written as microsecond instants (``TIMESTAMP_MICROS``) rather than legacy INT96.
 
 Reads give a fixed schema even when the table is empty or missing, and a lookback adds a
 partition predicate next to the exact ``window_start`` predicate, so only hour folders
@@ -11,6 +13,7 @@ that can match are listed and scanned.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,22 +61,46 @@ def list_hour_keys(spark: SparkSession, path: str) -> list[str]:
     return sorted(keys)
 
 
-def with_hour(rows: DataFrame) -> DataFrame:
+def with_hour(rows: DataFrame, time_column: str = "window_start") -> DataFrame:
     """Add the ``window_hour`` partition key."""
-    return rows.withColumn(HOUR, hour_key(F.col("window_start")))
+    return rows.withColumn(HOUR, hour_key(F.col(time_column)))
 
 
-def write_parquet_micros(spark: SparkSession, writer_action) -> None:
-    """Run a write with Parquet timestamps stored as microsecond instants."""
+def publish_hours(
+    spark: SparkSession, rows: DataFrame, path: str, cluster_by: tuple[str, ...], label: str | int
+) -> None:
+    """Add ``rows`` (with ``window_hour``) to the table at ``path`` under ``label``.
+
+    Rows are written to a hidden staging folder, then each hour is renamed to
+    ``window_hour=<hour>/batch_id=<label>`` unless an earlier attempt already placed it.
+    Range partitioning on (hour, cluster keys) gives one sorted file per hour for a small
+    write and splits a busy hour over tasks in a large one.
+    """
+    fs, root = _filesystem(spark, path)
+    new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    staging = new_path(root, f"_staging/{label}-{uuid.uuid4().hex[:12]}")
+    order = [HOUR, *cluster_by]
+    clustered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     with session_conf(spark, spark__sql__parquet__outputTimestampType="TIMESTAMP_MICROS"):
-        writer_action()
+        clustered.write.mode("error").partitionBy(HOUR).parquet(staging.toString())
+    for status in fs.listStatus(staging):
+        name = status.getPath().getName()
+        if not status.isDirectory() or not name.startswith(f"{HOUR}="):
+            continue
+        hour_folder = new_path(root, name)
+        target = new_path(hour_folder, f"{BATCH}={label}")
+        if not fs.exists(target):
+            fs.mkdirs(hour_folder)
+            if not fs.rename(status.getPath(), target) and not fs.exists(target):
+                raise OSError(f"{name} of {label} could not be moved into {path}")
+    fs.delete(staging, True)
 
 
 class HourTable:
     """A rollup table partitioned by hour of ``window_start``.
 
-    ``schema`` is the rollup schema without the partition column; ``cluster_by`` orders
-    rows within each hour. A handle that creates its table owns it for this run: only
+    ``schema`` is the rollup schema without the partition column, its first column the time
+    that decides the hour; ``cluster_by`` orders rows within each hour. A handle that creates its table owns it for this run: only
     then may :meth:`expire` delete hour folders.
     """
 
@@ -87,20 +114,12 @@ class HourTable:
     def read_schema(self) -> T.StructType:
         return schemas.with_field(self.schema, HOUR, T.StringType())
 
-    def write(self, spark: SparkSession, rows: DataFrame) -> HourTable:
-        """Append rows, clustered by hour and ``cluster_by``.
-
-        Range partitioning on (hour, cluster keys) splits a busy hour over several tasks
-        while each output file holds one sorted, non-overlapping run of sites.
-        """
+    def write(self, spark: SparkSession, rows: DataFrame, label: str = "backfill") -> HourTable:
+        """Add rows, clustered by hour and ``cluster_by``; hours that have ``label`` stay as they are."""
         if not path_exists(spark, self.path):
             self._owned = True
-        keyed = with_hour(rows.select(*self.schema.fieldNames()))
-        order = [HOUR, *self.cluster_by]
-        clustered = keyed.repartitionByRange(*order).sortWithinPartitions(*order)
-        write_parquet_micros(
-            spark, lambda: clustered.write.mode("append").partitionBy(HOUR).parquet(self.path)
-        )
+        columns = self.schema.fieldNames()
+        publish_hours(spark, with_hour(rows.select(*columns), columns[0]), self.path, self.cluster_by, label)
         return self
 
     def read(
@@ -141,16 +160,13 @@ def read_hour_table(
     schema: T.StructType,
     since: datetime | None = None,
     keep_hour: bool = True,
-    extra_partitions: tuple[str, ...] = (),
 ) -> DataFrame:
     """Read an hour-partitioned rollup with a fixed schema, also when it is empty.
 
     With ``since``, keeps ``window_start >= since`` and adds the partition predicate
     ``window_hour >= hour(since)``, which prunes hour folders before any file is opened.
     """
-    full = schemas.with_field(schema, HOUR, T.StringType())
-    for name in extra_partitions:
-        full = schemas.with_field(full, name, T.LongType())
+    full = schemas.with_field(schemas.with_field(schema, HOUR, T.StringType()), BATCH, T.StringType())
     if path_exists(spark, path):
         rows = spark.read.schema(full).parquet(path)
     else:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from editflow import schemas
 
@@ -43,6 +44,15 @@ def read_table_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFr
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir.rstrip("/"))
 
 
+def text_lines(spark: SparkSession, path: str, stream: bool = False) -> DataFrame:
+    """Lines of plain text captures below ``path`` (any line ending), in the form of feed lines.
+
+    Lines of text files have no position, so ``line_no`` is NULL.
+    """
+    reader = spark.readStream if stream else spark.read
+    return reader.text(path).select(F.lit(None).cast("long").alias("line_no"), "value")
+
+
 def feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "feed_lines")
 

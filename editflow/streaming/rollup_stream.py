@@ -1,6 +1,6 @@
 """Watermarked minute rollups as Structured Streaming queries.
 
-Both rollups read the message topic, decode the six change fields, set an event-time
+Both rollups read the message topic, decode the change fields they count, set an event-time
 watermark (largest event time seen minus the delay, one for all sites), count in
 one-minute tumbling windows held in state, and emit each window once, in append mode,
 when ``window_end <= watermark``. A row whose window has already closed is dropped
@@ -16,7 +16,6 @@ micro-batches write nothing. Checkpoints keep offsets, watermark and open window
 from __future__ import annotations
 
 import logging
-import uuid
 from collections.abc import Callable, Iterable
 from datetime import datetime
 
@@ -25,14 +24,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from editflow import schemas
+from editflow.functions.time import instant_literal
 from editflow.operators import rollups
 from editflow.operators.decode import parse_edits
 from editflow.session import session_conf
 from editflow.sources.rollup_store import (
-    BATCH,
     DOMAIN_CLUSTER,
-    HOUR,
     PAGE_CLUSTER,
+    publish_hours,
     read_hour_table,
     with_hour,
 )
@@ -52,14 +51,20 @@ def rollup_of_messages(
     kind: str,
     watermark: str | None = DEFAULT_WATERMARK,
     window: str = rollups.DEFAULT_WINDOW,
+    since: datetime | None = None,
 ) -> DataFrame:
-    """The site (``kind="domain"``) or hot-page (``kind="page"``) rollup of a message stream."""
-    edits = parse_edits(messages.select("value"))
-    if kind == "domain":
-        return rollups.domain_rollup(edits, window, watermark)
-    if kind == "page":
-        return rollups.page_rollup(edits, window, watermark)
-    raise ValueError(f"unknown rollup kind {kind!r}")
+    """The site (``kind="domain"``) or hot-page (``kind="page"``) rollup of a message stream.
+
+    With ``since``, the start of a window, earlier edits are left out.
+    """
+    fields, roll_up = {
+        "domain": (rollups.SITE_FIELDS, rollups.domain_rollup),
+        "page": (rollups.PAGE_FIELDS, rollups.page_rollup),
+    }[kind]
+    edits = parse_edits(messages.select("value"), fields=fields)
+    if since is not None:
+        edits = edits.where(F.col("event_time") >= instant_literal(since))
+    return roll_up(edits, window, watermark)
 
 
 class HourTableSink:
@@ -103,38 +108,8 @@ class HourTableSink:
             batch.unpersist()
 
     def _publish(self, spark: SparkSession, rows: DataFrame, batch_id: int) -> None:
-        """Write one batch under a hidden staging folder, then rename each of its hours to
-        ``window_hour=<hour>/batch_id=<id>`` unless an earlier attempt already placed it."""
-        jvm = spark.sparkContext._jvm
-        root = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        staging_name = f"_staging/batch-{batch_id:012d}-{uuid.uuid4().hex[:12]}"
-        # The batch runs in the query's own session clone, so this setting stays local.
-        spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-        # Range partitioning on (hour, cluster keys) gives one sorted file per hour for a
-        # live batch instead of one per state partition, and splits a busy hour over tasks
-        # when a backlog is replayed. The batch is cached, so sampling it is cheap.
-        order = [HOUR, *self.cluster_by]
-        (
-            rows.repartitionByRange(*order)
-            .sortWithinPartitions(*order)
-            .write.mode("error")
-            .partitionBy(HOUR)
-            .parquet(f"{self.path}/{staging_name}")
-        )
-        staging = jvm.org.apache.hadoop.fs.Path(root, staging_name)
-        for status in fs.listStatus(staging):
-            name = status.getPath().getName()
-            if not status.isDirectory() or not name.startswith(f"{HOUR}="):
-                continue
-            hour_folder = jvm.org.apache.hadoop.fs.Path(root, name)
-            target = jvm.org.apache.hadoop.fs.Path(hour_folder, f"{BATCH}={batch_id}")
-            if not fs.exists(target):
-                fs.mkdirs(hour_folder)
-                if not fs.rename(status.getPath(), target) and not fs.exists(target):
-                    # The batch stays uncommitted and is written again after a restart.
-                    raise OSError(f"{name} of batch {batch_id} could not be moved into {self.path}")
-        fs.delete(staging, True)
+        # A batch that fails here stays uncommitted and is written again after a restart.
+        publish_hours(spark, rows, self.path, self.cluster_by, batch_id)
 
 
 def start_rollup_stream(
@@ -152,6 +127,7 @@ def start_rollup_stream(
     rocksdb_state: bool = False,
     sink_format: str = "parquet",
     sink_options: dict[str, str] | None = None,
+    since: datetime | None = None,
 ) -> StreamingQuery:
     """Start one rollup stream from a streaming message DataFrame.
 
@@ -162,8 +138,9 @@ def start_rollup_stream(
     ``rocksdb_state`` keeps open windows in RocksDB instead of executor memory, for the
     page rollup when many distinct titles are open at once; choose it at the first start.
     ``sink_format`` and ``sink_options`` send closed windows to another writer format.
+    ``since`` leaves out edits before it, where a backfill covers them.
     """
-    frame = rollup_of_messages(messages, kind, watermark, window)
+    frame = rollup_of_messages(messages, kind, watermark, window, since)
     writer = (
         frame.writeStream.outputMode("append")
         .option("checkpointLocation", checkpoint)
@@ -259,4 +236,4 @@ def read_rollup_table(
     With ``since``, only hour partitions that can hold ``window_start >= since`` are read.
     """
     schema, _ = KINDS[kind]
-    return read_hour_table(spark, path, schema, since=since, keep_hour=False, extra_partitions=(BATCH,))
+    return read_hour_table(spark, path, schema, since=since, keep_hour=False)

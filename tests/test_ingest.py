@@ -208,3 +208,21 @@ def test_published_messages_keep_one_partition_per_site(spark, odd_tables):
     spread = records.groupBy("key").agg(F.countDistinct("partition").alias("n")).where("n > 1")
     assert spread.count() == 0
     assert records.select("partition").distinct().count() > 1
+
+
+def test_text_captures_may_overlap_and_be_loaded_twice(spark, odd_tables):
+    from editflow.plans import feed
+    from editflow.session import new_workspace
+    from editflow.sources import tables
+
+    root = new_workspace(spark, "capture")
+    lines = tables.feed_lines(spark, odd_tables)
+    lines.select("value").write.text(f"{root}/capture")
+    expected = {}
+    for edit in brute.article_edits(odd_tables):
+        change_id = brute.typed(brute.one_object(edit["payload"]), "id", int)
+        expected[edit["payload"]] = (change_id, *(edit[c] for c in ("server_name", "title", "user", "bot", "timestamp")))
+    feed.load_text_capture(spark, lines.limit(200), f"{root}/history")
+    for _ in range(2):
+        history = feed.load_text_capture(spark, tables.text_lines(spark, f"{root}/capture"), f"{root}/history")
+        assert_same_rows(expected.values(), history.drop("event_time").collect())

@@ -32,6 +32,7 @@ CASES = [
     (storage.page_minutes_lookback, storage.STORED_PAGE_LOOKBACK_SQL),
     (storage.expire_site_minutes, storage.ROLLUP_RETENTION_SQL),
     (storage.expire_page_minutes, storage.PAGE_ROLLUP_RETENTION_SQL),
+    (storage.condense_site_history, storage.HOURLY_SITE_HISTORY_SQL),
     (archive.select_archive_edits, archive.ARCHIVE_ARTICLE_EDITS_SQL),
     (archive.backfill_site_rollup, archive.ARCHIVE_DOMAIN_ROLLUP_SQL),
     (archive.backfill_page_rollup, archive.ARCHIVE_PAGE_ROLLUP_SQL),

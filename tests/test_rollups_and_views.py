@@ -7,6 +7,7 @@ import datetime as dt
 from editflow import schemas
 from editflow.operators import editors, rollups, views
 from editflow.operators.decode import with_event_time
+from tests import brute_force as brute
 from tests.helpers import assert_same_rows
 
 UTC = dt.timezone.utc
@@ -200,3 +201,21 @@ def test_editor_sessions_last_while_pauses_are_at_most_an_hour(spark):
         [("en", "Ada", at(start), at(start + 3600), 2, 2, 5), ("en", "Ada", at(start + 7201), at(start + 7201), 1, 1, -3)],
         [tuple(row) for row in editors.editor_sessions(with_event_time(edits)).collect()],
     )
+
+
+def test_editors_behind_hot_pages(spark, small_tables):
+    from editflow.plans import messages
+
+    since = int(dt.datetime(2026, 3, 5, 5, tzinfo=dt.timezone.utc).timestamp())
+    edits = {}
+    every = brute.message_edits(small_tables)
+    for raw, edit in zip(brute.load(small_tables, "edit_messages"), every):
+        if edit["timestamp"] is not None and edit["timestamp"] >= since:
+            edits[raw["value"]] = edit
+    expected = []
+    for site, title in {r[2:4] for r in brute.page_rollup(every) if r[0] >= brute.to_time(since)}:
+        users = [e["user"] for e in edits.values() if (e["server_name"], e["title"]) == (site, title)]
+        known = [u for u in users if u is not None]
+        expected.append((site, title, len(users), len(set(known)), max(map(known.count, known), default=0)))
+    assert expected
+    assert_same_rows(expected, messages.editors_of_hot_pages(spark, small_tables).collect())

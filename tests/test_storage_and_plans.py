@@ -62,7 +62,7 @@ def test_layout_keeps_microsecond_timestamps(spark, small_tables):
 
     table = storage.store_site_minutes(spark, small_tables)
     local = table.path.replace("file:", "")
-    files = glob.glob(f"{local}/window_hour=*/*.parquet")
+    files = glob.glob(f"{local}/window_hour=*/batch_id=*/*.parquet")
     field = pq.read_schema(files[0]).field("window_start")
     assert str(field.type) == "timestamp[us, tz=UTC]"
 
@@ -104,3 +104,35 @@ def test_expiry_keeps_rows_without_an_hour(spark):
     assert table.expire(spark, AS_OF, "3 days") == ["2026-03-01-00"]
     left = sorted((r["server_name"], r["window_hour"]) for r in table.read(spark).collect())
     assert left == [("de", None), ("en", "2026-03-05-05")]
+
+
+def test_a_repeated_backfill_adds_nothing(spark, small_tables):
+    table = storage.store_site_minutes(spark, small_tables)
+    before = table.read(spark).count()
+    table.write(spark, tables.domain_minutes(spark, small_tables))
+    assert table.read(spark).count() == before > 0
+
+
+def test_condensed_and_remaining_minutes_add_up_and_a_second_run_changes_nothing(spark, small_tables):
+    from editflow.session import new_workspace
+
+    minutes = storage.store_site_minutes(spark, small_tables)
+    hours = HourTable(new_workspace(spark, "hours"), schemas.SITE_HOURS, DOMAIN_CLUSTER)
+    total = minutes.read(spark).agg({"total_edits": "sum"}).first()[0]
+    seen = []
+    for _ in range(2):
+        storage.condense_expiring_hours(spark, minutes, hours, AS_OF)
+        seen.append([t.read(spark).agg({"total_edits": "sum"}).first()[0] for t in (hours, minutes)])
+    assert seen[0] == seen[1] and sum(seen[0]) == total and min(seen[0]) > 0
+
+
+def test_lookback_on_a_stored_table_writes_nothing(spark, small_tables, monkeypatch):
+    path = storage.store_site_minutes(spark, small_tables).path
+    expected = storage.site_minutes_lookback(spark, small_tables).count()
+    monkeypatch.setattr(HourTable, "write", None)
+    assert storage.site_minutes_lookback(spark, small_tables, path=path).count() == expected
+
+
+def test_rollup_decodes_only_the_fields_it_counts(spark, small_tables):
+    plan = _plan(messages.roll_up_topic_by_site(spark, small_tables))
+    assert "server_name" in plan and "title" not in plan and "user" not in plan

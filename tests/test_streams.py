@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from editflow import schemas
 from editflow.operators import lateness, rollups, views
 from editflow.operators.decode import parse_edits
-from editflow.plans import streams
+from editflow.plans import archive, streams
 from editflow.session import shared_root
 from editflow.sources.topic import MessageFolder, _fs
 from editflow.streaming.rollup_stream import HourTableSink, await_all, read_rollup_table, start_rollup_stream
@@ -193,6 +193,21 @@ def test_live_feed_counts_each_admitted_line_once(spark, odd_tables):
     assert_same_rows(expected, streams.run_live_feed(spark, odd_tables).collect())
 
 
+def test_backfill_and_stream_fill_one_table(spark, odd_tables):
+    cutover = dt.datetime(2026, 3, 5)
+    result = streams.fill_live_tables(spark, odd_tables, cutover)
+    edits = brute.message_edits(odd_tables)
+    archived = [r.asDict() for r in archive.select_archive_edits(spark, odd_tables).collect()]
+    for target, roll_up, columns in (
+        ("domain", brute.site_rollup, ["edits", "bot_edits", "human_edits"]),
+        ("page", brute.page_rollup, ["page_title", "edits"]),
+    ):
+        expected = [r for r in roll_up(archived) if r[0] < cutover]
+        expected += [r for r in brute.closed(roll_up(edits), edits) if r[0] >= cutover]
+        stored = result.where(F.col("target") == target).select("window_start", "window_end", "server_name", *columns)
+        assert_same_rows(expected, stored.collect())
+
+
 def test_late_edit_loss_report(spark, odd_tables):
     edits = [e for e in brute.message_edits(odd_tables) if e["timestamp"] is not None]
     kept = brute.on_time_by_arrival_minute(edits)
