@@ -6,7 +6,8 @@ waiting examples that fit, the one whose demands have the largest dot product wi
 left: what is plentiful is used first, so no limit runs out early. If none fits, an example
 is cut to fill the sequence and its rest waits for the next one.
 
-Each task packs its own rows, so nothing is shuffled; a task pads one sequence, its last.
+Each task packs its own rows, so nothing is shuffled. What is left at a task's end goes into
+shorter sequences whose sizes are powers of two, so it needs no padding either.
 """
 
 from __future__ import annotations
@@ -55,6 +56,7 @@ class SequencePacker:
         self.slots: list[tuple | None] = [None] * waiting
         self.free = list(range(waiting))
         self.sequence, self.used = 0, np.zeros(3)
+        self.closing = False
 
     def _demand(self, ids: bytes, start: int, prompt: int) -> tuple[int, int, int]:
         total = len(ids) // 4
@@ -71,11 +73,15 @@ class SequencePacker:
         self._put(self.free.pop(), (key, ids, prompt), 0)
 
     def finish(self) -> Iterator[tuple]:
-        """Place all examples that still wait."""
+        """Place all examples that still wait; the last sequences hold a power of two of tokens."""
+        self.closing = True
         while len(self.free) < len(self.slots):
             yield self._place()
 
     def _place(self) -> tuple:
+        if self.closing and not self.used[0]:
+            left = int(self.demand[:, 0].sum())
+            self.limits[0] = min(self.limits[0], 1 << (left.bit_length() - 1))
         room = self.limits - self.used
         waits = self.demand[:, 1] > 0
         fits = waits & (self.demand <= room).all(axis=1)
