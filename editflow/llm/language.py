@@ -107,11 +107,12 @@ def train_language_model(examples: DataFrame) -> LanguageModel:
     seen = np.array([totals.get(bucket, 0) for bucket in range(BUCKETS)])
     idf = np.log((1 + totals.get(-1, 0)) / (1 + seen)) + 1
 
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (
-        usable.select("doc_id", "lang").withColumn("place", F.row_number().over(by_hash))
-        .where(F.col("place") <= EXAMPLES_PER_LANGUAGE).select("doc_id", "place")
-    )
+    # First the best of each of 256 parts of a language, so no task meets a whole language.
+    chosen = usable.select("doc_id", "lang", F.pmod("doc_id", F.lit(256)).alias("part"))
+    for group in (["lang", "part"], ["lang"]):
+        by_hash = Window.partitionBy(*group).orderBy(F.xxhash64("doc_id"), "doc_id")
+        chosen = chosen.withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= EXAMPLES_PER_LANGUAGE)
+    chosen = chosen.select("doc_id", "place")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
