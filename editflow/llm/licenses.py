@@ -3,6 +3,7 @@
 Known licence sentences have identifiers. A text's sentences are normalised (lower case,
 letters and digits only) and mapped to them; the row of identifiers is then matched against
 ordered rules, so a licence of several sentences is told from others that share some.
+Notices that name a licence ("licensed under ...") and SPDX lines count as sentences too.
 """
 
 from __future__ import annotations
@@ -35,11 +36,6 @@ SENTENCES = {
     "apache-grant": 'Licensed under the Apache License, Version 2.0 (the "License");',
     "apache-condition": "you may not use this file except in compliance with the License.",
     "gpl3-notice": "This work is licensed under the GNU General Public License, version 3.",
-    "gpl-grant": (
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-        "option) any later version."
-    ),
     "cc-by-nc-notice": "Licensed under CC BY-NC 4.0.",
     "cc-by-notice": "Licensed under CC BY 4.0.",
     "cc-by-sa-notice": "Licensed under CC BY-SA 4.0.",
@@ -59,6 +55,20 @@ SENTENCES = {
         "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
         "promote products derived from this software without specific prior written permission."
     ),
+    "isc-grant": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies."
+    ),
+    "isc-grant-and": (
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies."
+    ),
+    "0bsd-grant": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted."
+    ),
+    "mpl-notice": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "unlicense-grant": "This is free and unencumbered software released into the public domain.",
 }
 
 # Licence and its sentences in order; the first rule that matches at a sentence wins.
@@ -70,19 +80,60 @@ RULES = (
     ("MIT", ("mit-licensed",)),
     ("Apache-2.0", ("apache-grant", "apache-condition")),
     ("Apache-2.0", ("apache-notice",)),
-    ("GPL-3.0-or-later", ("gpl-grant",)),
+    ("Apache-2.0", ("apache-grant",)),
+    ("ISC", ("isc-grant",)),
+    ("ISC", ("isc-grant-and",)),
+    ("0BSD", ("0bsd-grant",)),
+    ("MPL-2.0", ("mpl-notice",)),
+    ("Unlicense", ("unlicense-grant",)),
     ("GPL-3.0-only", ("gpl3-notice",)),
     ("CC-BY-NC-4.0", ("cc-by-nc-notice",)),
     ("CC-BY-4.0", ("cc-by-notice",)),
     ("CC-BY-SA-4.0", ("cc-by-sa-notice",)),
 )
 
-# A sentence ends with a mark before white space, or with a blank line.
-SENTENCE_END = re.compile(r"(?<=[.;:!?])\s+|\n\s*\n")
+# A sentence ends with a mark before white space, or with a blank line; "v. 2.0" and the parts of the
+# GNU grant stay together.
+SENTENCE_END = re.compile(
+    r"(?<=[.;:!?])(?<!\bv\.)\s++(?![*#/;\s-]*(?:you\s+can\s+redistribute|either\s+version))|\n\s*\n"
+)
+# Begins the identifier of a sentence that names its licence.
+NAMES = "names "
 LINE_END = re.compile(r"\n")
 OTHER = re.compile(r"[\W_]+")
 # Every known sentence holds one of these words.
-HINT = re.compile(r"[Ll]icen[cs]|[Pp]ermi|[Cc]opyright|LICEN[CS]|PERMI|COPYRIGHT")
+HINT = re.compile(
+    r"[Ll]icen[cs]|[Pp]ermi|[Cc]opyright|LICEN[CS]|PERMI|COPYRIGHT|unencumbered|Creative Commons|CC.BY|CC0|GPL|MPL|"
+    r"under (?:the )?(?:terms of )?(?:the )?(?:MIT|ISC|BSD|Apache)"
+)
+
+# Names of licences in normalised sentences.
+GNU = r"(?:gnu )?(?:(?P<kind>lesser |library |affero )?general public licen[sc]e|(?P<short>[la]?gpl))"
+VERSION = r"(?:version |v )?v?(?P<version>[123](?: [01])?)"
+CREATIVE_COMMONS = (
+    r"(?:creative commons attribution|cc by)(?P<nc> non ?commercial| nc)?(?P<more> share ?alike| sa| no ?deriv(?:ative)?s| nd)?"
+    r" (?P<cc>[1-4] [05])(?: international| unported| generic)?"
+)
+NAMED = (
+    ("MIT", r"(?:mit|expat)"), ("ISC", "isc"), ("Unlicense", "unlicense"),
+    ("Apache-2.0", r"apache(?: software)?(?: licen[sc]e)? (?:version |v )?v?2(?: 0)?"),
+    ("MPL-2.0", r"(?:mozilla public licen[sc]e|mpl) (?:version |v )?v?2 0"),
+    ("BSD-3-Clause", r"(?:bsd 3 clause|3 clause bsd|new bsd|modified bsd)"),
+    ("BSD-2-Clause", r"(?:bsd 2 clause|2 clause bsd|simplified bsd)"),
+    ("CC0-1.0", r"(?:cc0|creative commons (?:cc0|zero))(?: v?1 0)?(?: universal)?(?: public domain dedication)?"),
+)
+NOTICE = re.compile(
+    r"(?:.{0,80} )?(?:licen[sc]ed|released|distributed|published|available|dedicated) under (?:the )?(?:terms of )?(?:the )?(?:a )?(?:"
+    + "|".join(f"(?P<n{i}>{name})" for i, (_, name) in enumerate(NAMED))
+    + rf"|(?P<gnu>{GNU} {VERSION})(?P<later> or (?:at your option )?(?:any )?later(?: version)?)?(?: only)?|{CREATIVE_COMMONS})"
+    r"(?: public)?(?: licen[sc]e)?(?: see .*| to view .*)?"
+)
+GNU_GRANT = re.compile(
+    rf".*\bfree software you can redistribute it and or modify it under the terms of the {GNU}(?: {VERSION})?"
+    r" as published by the free software foundation(?: either version (?P<either>[123](?: [01])?) of the licen[sc]e)?"
+    r"(?P<later> or at your option any later version)?"
+)
+SPDX = re.compile(r"SPDX-License-Identifier:[ \t]*([A-Za-z0-9.+() \t-]*[A-Za-z0-9.+)])")
 
 
 def normalise(sentence: str) -> str:
@@ -92,6 +143,34 @@ def normalise(sentence: str) -> str:
 KNOWN = {normalise(wording): name for name, wording in SENTENCES.items()}
 
 
+def gnu_licence(found: re.Match, version: str) -> str:
+    letter = (found["kind"] or found["short"] or "")[:1].upper().replace("G", "")
+    number = version.replace(" ", ".") if " " in version else f"{version}.0"
+    return f"{letter}GPL-{number}-{'or-later' if found['later'] else 'only'}"
+
+
+def named_licence(sentence: str) -> str | None:
+    """The licence that a normalised sentence names as the one that applies."""
+    if found := GNU_GRANT.fullmatch(sentence):
+        version = found["either"] or found["version"]
+        return gnu_licence(found, version) if version else None
+    if not (found := NOTICE.fullmatch(sentence)):
+        return None
+    if found["gnu"]:
+        return gnu_licence(found, found["version"])
+    if found["cc"]:
+        more = {"": "", "s": "-SA", "n": "-ND"}[(found["more"] or "").strip()[:1]]
+        return f"CC-BY{'-NC' if found['nc'] else ''}{more}-{found['cc'].replace(' ', '.')}"
+    return next(name for i, (name, _) in enumerate(NAMED) if found[f"n{i}"])
+
+
+def spdx_licences(expression: str) -> list[str]:
+    """Licences of an SPDX expression, old GNU names in their present form; exceptions are left out."""
+    names = re.sub(r"\bWITH\s+\S+|\b(?:AND|OR)\b|[()]", " ", expression).split()
+    gnu = lambda m: m[1] + ("-or-later" if m[2] else "-only")
+    return [re.sub(r"^([AL]?GPL-\d\.\d)(\+?)$", gnu, name) for name in names]
+
+
 def sentence_ids(text: str) -> list[tuple[int, int, str]]:
     """(start, end, identifier) of the known sentences, in order; code points, end exclusive.
 
@@ -101,12 +180,19 @@ def sentence_ids(text: str) -> list[tuple[int, int, str]]:
     found = {}
     if not HINT.search(text):
         return []
+    for line in SPDX.finditer(text):
+        for i, name in enumerate(spdx_licences(line[1])):
+            found[line.start(), i] = (line.start(), line.end(), f"{NAMES}{name}")
     for boundary in (SENTENCE_END, re.compile(f"{SENTENCE_END.pattern}|{LINE_END.pattern}")):
         start = 0
         for end, after in [(m.start(), m.end()) for m in boundary.finditer(text)] + [(len(text), len(text))]:
-            name = KNOWN.get(normalise(text[start:end])) if end - start < 2000 else None
-            if name:
-                found[start] = (start, end, name)
+            if end - start < 2000:
+                sentence = normalise(text[start:end])
+                name = KNOWN.get(sentence)
+                if not name and "under " in sentence and (licence := named_licence(sentence)):
+                    name = f"{NAMES}{licence}"
+                if name:
+                    found[start, 0] = (start, end, name)
             start = after
     return [found[start] for start in sorted(found)]
 
@@ -122,6 +208,8 @@ def match_rules(sentences: list[tuple[int, int, str]]) -> list[tuple[str, int, i
                 at += len(rule)
                 break
         else:
+            if names[at].startswith(NAMES):
+                found.append((names[at].removeprefix(NAMES), *sentences[at][:2]))
             at += 1
     return found
 
