@@ -10,8 +10,10 @@ Signatures are cut into bands. Texts that share a band are candidates and are co
 exactly. Groups are found without forming all pairs in a band: each text is compared with
 two centres of its band and linked texts are joined into components. Where a band still holds
 several components, its texts are sorted by their following bands, which puts the most
-similar ones side by side, and each is compared with the next few. The work stays in
-proportion to the number of texts, whatever the size of a group.
+similar ones side by side, and each is compared with the next few. Texts of a band that are
+still apart are then compared by their rarest shingles: two sets cannot be similar enough
+without sharing one of them, so no candidate is left out, and texts that have only common
+shingles in common are never paired.
 """
 
 from __future__ import annotations
@@ -158,6 +160,42 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(compare, "a long, b long")
 
 
+def pairs_by_rare_shingles(sets: DataFrame) -> DataFrame:
+    """Pairs (``a``, ``b``) of different components among which are all that are similar enough.
+
+    ``sets`` has ``doc_id``, ``component`` and ``shingles``. With the shingles of every text in
+    one order, rarest first, the first one that two sets share is followed in both by all others
+    they share. Too few followers in either set rule the pair out.
+    """
+
+    def list_shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            sizes = batch["shingles"].str.len() // 4
+            yield pd.DataFrame({
+                "doc_id": np.repeat(batch["doc_id"], sizes),
+                "shingle": np.frombuffer(b"".join(batch["shingles"]), "<u4").view("<i4"),
+            })
+
+    listed = sets.select("doc_id", "shingles").mapInPandas(list_shingles, "doc_id long, shingle int")
+    common = listed.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    # ``rest`` counts the shingle and all that follow it; those of one text only come first.
+    commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("n"), "shingle")
+    ranked = listed.join(common, "shingle").select("doc_id", "shingle", F.row_number().over(commonest_first).alias("rest"))
+    sizes = sets.select("doc_id", "component", (F.octet_length("shingles") / 4).cast("int").alias("size"))
+    # Sets of sizes x and y that are similar enough share at least ``share * (x + y)``, and no less than
+    # ``LEAST_SIMILARITY`` of the larger.
+    share, slack = LEAST_SIMILARITY / (1 + LEAST_SIMILARITY), 1e-6
+    first = ranked.join(sizes, "doc_id").where(F.col("rest") >= LEAST_SIMILARITY * F.col("size") - slack)
+    side = lambda end: first.select("shingle", *[F.col(c).alias(f"{end}_{c}") for c in ("doc_id", "component", "size", "rest")])
+    least = share * (F.col("x_size") + F.col("y_size")) - slack
+    return (
+        side("x").where(F.col("x_rest") >= 2 * share * F.col("x_size") - slack).join(side("y"), "shingle")
+        .where((F.col("x_size") < F.col("y_size")) | ((F.col("x_size") == F.col("y_size")) & (F.col("x_doc_id") < F.col("y_doc_id"))))
+        .where((F.col("x_component") != F.col("y_component")) & (F.least("x_rest", "y_rest") >= least))
+        .select(F.col("x_doc_id").alias("a"), F.col("y_doc_id").alias("b")).distinct()
+    )
+
+
 def near_duplicate_groups(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """``doc_id``, ``group_id`` (the smallest ``doc_id`` of its group) and ``kept`` for every row.
 
@@ -195,23 +233,35 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame) -> DataFrame:
     )
     links = materialize(spark, similar_pairs(to_centres, sets), "centre-links")
     found = connected_components(spark, links)
-    placed = (
-        candidates.where("n > 2")
-        .join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        .withColumn("component", F.coalesce("component", "doc_id"))
-    )
-    apart = placed.groupBy("band", "value").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+
+    def in_unsettled_bands(least: int) -> DataFrame:
+        """Candidates, with their components, of bands of ``least`` texts on that hold several components."""
+        placed = (
+            candidates.where(F.col("n") >= least)
+            .join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+            .withColumn("component", F.coalesce("component", "doc_id"))
+        )
+        apart = placed.groupBy("band", "value").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+        return placed.join(apart.where("low < high").select("band", "value"), ["band", "value"], "left_semi")
+
     in_band = Window.partitionBy("band", "value").orderBy("next_1", "next_2", "doc_id")
     neighbours = [F.lead(F.struct("doc_id", "component"), step).over(in_band) for step in range(1, NEIGHBOURS + 1)]
     close = (
-        placed.join(apart.where("low < high").select("band", "value"), ["band", "value"], "left_semi")
+        in_unsettled_bands(3)
         .select("doc_id", "component", F.array(*neighbours).alias("others"))
         .select("doc_id", F.explode(F.filter("others", lambda o: o["component"] != F.col("component"))).alias("other"))
         .select(pair("doc_id", "other.doc_id").alias("p")).select("p.a", "p.b").distinct()
     )
     more = materialize(spark, similar_pairs(close, sets), "neighbour-links")
     if not more.isEmpty():
-        found = connected_components(spark, links.unionAll(more))
+        links = links.unionAll(more)
+        found = connected_components(spark, links)
+    # In smaller bands every text has met every other.
+    unsettled = in_unsettled_bands(NEIGHBOURS + 2).select("doc_id", "component").distinct()
+    unsettled = materialize(spark, sets.join(unsettled, "doc_id"), "unsettled")
+    last = materialize(spark, similar_pairs(pairs_by_rare_shingles(unsettled), sets), "rare-shingle-links")
+    if not last.isEmpty():
+        found = connected_components(spark, links.unionAll(last))
     placed = (
         members.join(found.withColumnRenamed("node", "text_id"), "text_id", "left")
         .select("doc_id", F.coalesce("component", "text_id").alias("component"))
