@@ -27,7 +27,8 @@ PATTERNS = (
     ("access", "AKIA[A-Z0-9]+", 0, 18),
     ("hex", "[0-9a-f]{16,}", 0, 16),  # runs of 16 on; shorter runs never count
 )
-TOKEN = "[A-Za-z0-9+/_=-]{20,}"
+LEAST_TOKEN = 20
+TOKEN = f"[A-Za-z0-9+/_=-]{{{LEAST_TOKEN},}}"
 ORDINARY_TOKEN = "[A-Za-z0-9+/_=-]{6,}"
 
 # Mean log-likelihood ratio per character pair from which a token counts as random.
@@ -82,6 +83,24 @@ def pattern_spans(text: Column) -> Column:
     return F.sort_array(F.concat(*found).cast(SPANS))
 
 
+def parts_outside(token: Column, known: Column) -> Column:
+    """The parts of a match that no span of ``known`` (ordered by start) covers, if long enough for a token."""
+
+    def with_part(parts: Column, start: Column, end: Column) -> Column:
+        value = F.substring(token["value"], start - token["start"] + 1, end - start)
+        part = F.struct(start.alias("start"), end.alias("end"), value.alias("value"))
+        return F.when(end - start >= LEAST_TOKEN, F.array_append(parts, part)).otherwise(parts)
+
+    return F.aggregate(
+        F.filter(known, lambda k: (k["start"] < token["end"]) & (token["start"] < k["end"])),
+        F.struct(token["start"].alias("at"), F.array().cast("array<struct<start:int,end:int,value:string>>").alias("out")),
+        lambda a, k: F.struct(
+            F.greatest(a["at"], k["end"]).alias("at"), with_part(a["out"], a["at"], k["start"]).alias("out")
+        ),
+        lambda a: with_part(a["out"], a["at"], token["end"]),
+    )
+
+
 def character_pairs(token: Column) -> Column:
     """Each pair of neighbouring ASCII characters as one number."""
     codes = F.transform(F.filter(F.split(token, ""), lambda c: c != ""), lambda c: F.ascii(c))
@@ -143,8 +162,8 @@ def train_models(samples: DataFrame) -> list[float]:
 def find_secrets(docs: DataFrame, ratios: list[float]) -> DataFrame:
     """``docs`` with ``found_secrets``: spans (start, kind, end) ordered by start, then kind.
 
-    Kinds 0 to 2 are the fixed patterns in order, 3 a random token; a token that overlaps a
-    pattern's match is not reported again. A null or empty text has no spans. ``ratios`` comes
+    Kinds 0 to 2 are the fixed patterns in order, 3 a random token; of a token that overlaps a
+    pattern's match, the parts outside the match are judged on their own. A null or empty text has no spans. ``ratios`` comes
     from :func:`train_models`.
     """
     text = F.coalesce("text", F.lit(""))
@@ -158,9 +177,8 @@ def find_secrets(docs: DataFrame, ratios: list[float]) -> DataFrame:
             ) >= LEAST_RATIO
 
         fresh = F.filter(
-            matches(text, TOKEN),
-            lambda x: ~F.exists(known, lambda k: (k["start"] < x["end"]) & (x["start"] < k["end"]))
-            & is_random(x["value"]),
+            F.flatten(F.transform(matches(text, TOKEN), lambda x: parts_outside(x, known))),
+            lambda x: is_random(x["value"]),
         )
         kind = F.lit(len(PATTERNS)).alias("kind")
         return F.transform(fresh, lambda x: F.struct(x["start"].alias("start"), kind, x["end"].alias("end")))
