@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import hashlib
 import math
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -67,9 +66,8 @@ class RunTable:
             waiting, at = waiting[~same], (at[~same] + 1) & (capacity - 1)
         used = np.flatnonzero(holder >= 0)
         first = holder[used]
-        places = zip(starts[first].tolist(), ends[first].tolist())
         self.buckets = np.zeros(capacity, np.int64)
-        self.buckets[used] = [zlib.crc32(buffer.data[start:end]) % BUCKETS for start, end in places]
+        self.buckets[used] = buffer.checksums(starts[first], ends[first]) % BUCKETS
         self.counts = np.bincount(self.slots, minlength=capacity)
 
 

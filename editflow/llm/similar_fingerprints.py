@@ -153,6 +153,8 @@ def group_by_fingerprint(spark: SparkSession, docs: DataFrame) -> DataFrame:
     named = distinct.join(found.join(names, "component"), "fingerprint", "left").select(
         "fingerprint", F.coalesce("component_id", "first_id").alias("component_id")
     )
+    # Joined as a table of its own, so that Spark can split a fingerprint that many rows have.
+    named = materialize(spark, named, "named-fingerprints")
     return signed.join(named, "fingerprint").select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
     )

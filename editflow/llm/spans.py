@@ -19,11 +19,25 @@ PRIMES = np.array([
 ], np.uint64)
 
 
+def _checksum_tables() -> list[np.ndarray]:
+    """By how much each pair of bytes in a group of eight changes a CRC-32, for all values of the pair."""
+    one = np.arange(256, dtype=np.uint32)
+    for _ in range(8):
+        one = (one >> np.uint32(1)) ^ np.where(one & 1, np.uint32(0xEDB88320), np.uint32(0))
+    followed = [one]  # by 0, 1, 2, ... bytes of zeros
+    for _ in range(7):
+        followed.append(one[followed[-1] & 255] ^ (followed[-1] >> np.uint32(8)))
+    return [(followed[i - 1][:, None] ^ followed[i]).ravel() for i in (7, 5, 3, 1)]
+
+
 def _turn(values: np.ndarray, bits: int) -> np.ndarray:
     """Rotate 64-bit values to the left."""
     return (values << np.uint64(bits)) | (values >> np.uint64(64 - bits))
 
 
+CHECKSUM_TABLES = _checksum_tables()
+
+
 class Buffer:
     """A byte string whose 8, 4 or 1 bytes can be read at many places at once."""
 
@@ -81,6 +95,23 @@ class Buffer:
             found = (found ^ (_turn(lane * p2, 31) * p1)) * p1 + p4
         return found
 
+    def checksums(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """CRC-32 of every stretch."""
+        found = np.full(len(starts), 0xFFFFFFFF, np.uint64)
+        waiting, at, left = np.arange(len(starts)), starts, ends - starts
+        while len(waiting := waiting[more := left > 0]):
+            at, left = at[more], left[more]
+            before = found[waiting]
+            # Fewer than eight bytes are moved to the end of the group; zeros before them change nothing.
+            short = np.uint64(8) * (np.uint64(8) - np.minimum(left, 8).astype(np.uint64))
+            group = (self.eight[at] ^ before) << short
+            after = np.where(short > 0, before >> (np.uint64(64) - short), np.uint64(0))
+            for i, table in enumerate(CHECKSUM_TABLES):
+                after ^= table[(group >> np.uint64(16 * i)) & np.uint64(0xFFFF)]
+            found[waiting] = after
+            at, left = at + 8, left - 8
+        return found ^ np.uint64(0xFFFFFFFF)
+
     def equal(self, starts: np.ndarray, others: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """Whether the bytes from ``starts`` on equal those from ``others`` on, ``sizes`` bytes each."""
         same = np.ones(len(starts), bool)

@@ -66,6 +66,7 @@ def test_hashes_of_stretches_equal_the_library():
     for seed in (0, 42):
         expected = [xxhash.xxh64_intdigest(data[a:b], seed=seed) for a, b in zip(starts, ends)]
         assert Buffer(data).hashes(starts, ends, seed).tolist() == expected
+    assert Buffer(data).checksums(starts, ends).tolist() == [zlib.crc32(data[a:b]) for a, b in zip(starts, ends)]
 
 
 def test_runs_whose_hashes_collide_stay_apart(monkeypatch):
