@@ -76,7 +76,7 @@ def _foreign_number(text: Column) -> Column:
     Besides ``NaN``, ``Infinity`` and ``-Infinity`` the parser knows ``+Infinity`` and ``INF`` with any
     sign. String literals are taken out before looking, and only if such a token occurs.
     """
-    bare = F.regexp_replace(text, r'"(?:[^"\\\\]|\\\\.)*+"', '""')
+    bare = F.regexp_replace(text, r'"(?:[^"\\]|\\.)*+"', '""')
     token = r"\+Infinity|INF"
     return F.when(text.rlike(token), bare.rlike(token)).otherwise(F.lit(False))
 

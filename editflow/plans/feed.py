@@ -12,7 +12,7 @@ from editflow.operators.decode import with_event_time
 from editflow.plans.common import prepare, resolve_as_of
 from editflow.session import new_workspace
 from editflow.sources import tables
-from editflow.sources.rollup_store import path_exists
+from editflow.sources.commits import path_exists
 from editflow.sources.topic import MessageFolder
 
 

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from editflow import schemas
-from editflow.functions.time import hour_key_of, parse_span
+from editflow.functions.time import parse_span
 from editflow.plans.common import prepare, resolve_as_of
 from editflow.session import new_workspace
 from editflow.sources import tables
-from editflow.sources.rollup_store import DOMAIN_CLUSTER, HOUR, PAGE_CLUSTER, HourTable, read_hour_table
+from editflow.sources.commits import latest_snapshot
+from editflow.sources.rollup_store import DOMAIN_CLUSTER, PAGE_CLUSTER, HourTable, ended_hours, hour_of, read_hour_table
 
 DEFAULT_KEEP = "3 days"
 DEFAULT_SPAN = "60 minutes"
@@ -99,16 +100,30 @@ def condense_expiring_hours(
 ) -> None:
     """Store hourly totals per site of the hours about to expire, then expire their minutes.
 
-    An hour that is already stored is not stored again, so a run that stopped between the
-    two steps can be repeated.
+    The hourly table remembers which folders of minutes it has counted, so a run that stopped between the two
+    steps can be repeated, and minutes that reach an hour after it was condensed are added to it.
     """
-    expiring = minutes.read(spark).where(F.col(HOUR) < hour_key_of(as_of - parse_span(keep)))
-    totals = expiring.groupBy(F.date_trunc("hour", "window_start").alias("hour_start"), "server_name").agg(
+    folders = latest_snapshot(spark, minutes.path).folders
+    expiring = ended_hours(map(hour_of, folders), as_of - parse_span(keep))
+    sources = {folder for folder in folders if hour_of(folder) in expiring}
+    minute = F.call_function("shiftleft", F.lit(1).cast("long"), F.minute("window_start"))
+
+    def totals(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(F.date_trunc("hour", "window_start").alias("hour_start"), "server_name").agg(
+            *[F.sum(name).alias(name) for name in ("total_edits", "bot_edits", "human_edits")],
+            F.bit_or(minute).alias("minutes"),
+        )
+
+    hours.write_from(spark, minutes, sources, totals)
+    minutes.expire(spark, as_of, keep)
+
+
+def read_site_hours(spark: SparkSession, hours: HourTable) -> DataFrame:
+    """Hourly totals per site with the number of active minutes, one row for each hour and site."""
+    return hours.read(spark, keep_hour=False).groupBy("hour_start", "server_name").agg(
         *[F.sum(name).alias(name) for name in ("total_edits", "bot_edits", "human_edits")],
-        F.count_distinct("window_start").alias("active_minutes"),
+        F.bit_count(F.bit_or("minutes")).cast("long").alias("active_minutes"),
     )
-    hours.write(spark, totals, "condensed")
-    minutes.expire(spark, as_of, keep)
 
 
 def condense_site_history(
@@ -118,7 +133,7 @@ def condense_site_history(
     minutes = store_site_minutes(spark, tables_dir)
     hours = HourTable(new_workspace(spark, "site-hours"), schemas.SITE_HOURS, DOMAIN_CLUSTER)
     condense_expiring_hours(spark, minutes, hours, resolve_as_of(spark, as_of), keep)
-    return hours.read(spark, keep_hour=False)
+    return read_site_hours(spark, hours)
 
 
 # Reference SQL (DuckDB, session time zone UTC) for the jobs above at the default instant;

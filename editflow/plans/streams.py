@@ -165,8 +165,12 @@ def fill_live_tables(spark: SparkSession, tables_dir: str, cutover: str | dateti
     layout, instant = _Layout(spark, "live-tables"), parse_instant(cutover)
     archived = archive_article_edits(tables.recent_changes(spark, tables_dir))
     before = archived.where(F.col("event_time") < instant_literal(instant))
-    for kind, roll_up in (("domain", rollups.domain_rollup), ("page", rollups.page_rollup)):
-        HourTable(layout.table(kind), *KINDS[kind]).write(spark, roll_up(before))
+
+    def backfill() -> None:
+        for kind, roll_up in (("domain", rollups.domain_rollup), ("page", rollups.page_rollup)):
+            HourTable(layout.table(kind), *KINDS[kind]).write(spark, roll_up(before))
+
+    backfill()
     source = tables.read_table_stream(spark, tables_dir, "edit_messages")
     started = [
         start_rollup_stream(
@@ -175,6 +179,7 @@ def fill_live_tables(spark: SparkSession, tables_dir: str, cutover: str | dateti
         for kind in KINDS
     ]
     await_all(spark, started)
+    backfill()  # as a job that is scheduled again would: nothing is added
     return _both_tables(spark, layout)
 
 
@@ -407,12 +412,16 @@ def refresh_views_while_streaming(
         for kind in ("domain", "page")
     ]
     due = time.monotonic() + refresh_seconds
-    while any(query.isActive for query in queries):
-        time.sleep(min(0.2, refresh_seconds))
-        if time.monotonic() >= due:
-            refresh()
-            due += refresh_seconds
-    await_all(spark, queries)
+    try:
+        while any(query.isActive for query in queries):
+            time.sleep(min(0.2, refresh_seconds))
+            if time.monotonic() >= due:
+                refresh()
+                due += refresh_seconds
+        await_all(spark, queries)
+    finally:  # a refresh that fails ends the streams too
+        for query in queries:
+            query.stop()
     refresh()
     return written_view_sizes(spark, out_dir)
 

@@ -85,7 +85,7 @@ SITE_HOURS = T.StructType(
         T.StructField("total_edits", T.LongType()),
         T.StructField("bot_edits", T.LongType()),
         T.StructField("human_edits", T.LongType()),
-        T.StructField("active_minutes", T.LongType()),
+        T.StructField("minutes", T.LongType()),  # one bit for each minute of the hour with a row
     ]
 )
 

@@ -1,19 +1,20 @@
-"""Hour-partitioned storage of minute rollups: layout, pruned lookback reads, expiry.
+"""Hour-partitioned storage of minute rollups: layout, pruned lookback reads, merging, repair, expiry.
 
 A rollup table is Parquet partitioned by ``window_hour`` (hour of ``window_start``, UTC,
-``yyyy-MM-dd-HH``) and clustered within each hour by site, or by site and page. Below an hour,
-every write has its own folder ``batch_id=<label>``: a micro-batch's number or the name of a
-backfill. Streams and backfills can so fill one table, and a repeated write adds nothing.
+``yyyy-MM-dd-HH``) and clustered within each hour by site, or by site and page. Every write has a
+folder of its own above its hours. It counts from the moment a snapshot lists it (see
+``editflow.sources.commits``), so streams and backfills can fill one table, a reader sees a write as a
+whole or not at all, and a repeated write adds nothing.
 Timestamps are written as microsecond instants (``TIMESTAMP_MICROS``) rather than legacy INT96.
 
-Reads give a fixed schema even when the table is empty or missing, and a lookback adds a
-partition predicate next to the exact ``window_start`` predicate, so only hour folders
-that can match are listed and scanned.
+Reads give a fixed schema even when the table is empty or missing, and a lookback opens only the
+hour folders that can match.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterable
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,129 +30,250 @@ from editflow.functions.time import (
     parse_span,
 )
 from editflow.session import session_conf
+from editflow.sources.commits import (
+    Snapshot,
+    commit,
+    delete_own,
+    filesystem,
+    latest_snapshot,
+    made_here,
+    remember,
+)
 
 HOUR = schemas.HOUR_COLUMN
-BATCH = "batch_id"
+WRITE = "write"
 DOMAIN_CLUSTER = ("server_name",)
 PAGE_CLUSTER = ("server_name", "page_title")
 
-
-def _filesystem(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+# Merged hours are cut into files of about this size.
+MERGED_BYTES = 512 * 2**20
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hadoop_path = _filesystem(spark, path)
-    return bool(fs.exists(hadoop_path))
+def hour_of(folder: str) -> str:
+    """The hour key of a folder listed in a snapshot."""
+    return folder.rpartition(f"{HOUR}=")[2]
 
 
 def list_hour_keys(spark: SparkSession, path: str) -> list[str]:
-    """Hour keys of the partition folders of a table (a metadata listing, no data read)."""
-    fs, hadoop_path = _filesystem(spark, path)
-    if not fs.exists(hadoop_path):
-        return []
-    prefix = f"{HOUR}="
-    keys = []
-    for status in fs.listStatus(hadoop_path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix):
-            keys.append(name[len(prefix) :])
-    return sorted(keys)
-
-
-def with_hour(rows: DataFrame, time_column: str = "window_start") -> DataFrame:
-    """Add the ``window_hour`` partition key."""
-    return rows.withColumn(HOUR, hour_key(F.col(time_column)))
-
-
-def publish_hours(
-    spark: SparkSession, rows: DataFrame, path: str, cluster_by: tuple[str, ...], label: str | int
-) -> None:
-    """Add ``rows`` (with ``window_hour``) to the table at ``path`` under ``label``.
-
-    Rows are written to a hidden staging folder, then each hour is renamed to
-    ``window_hour=<hour>/batch_id=<label>`` unless an earlier attempt already placed it.
-    Range partitioning on (hour, cluster keys) gives one sorted file per hour for a small
-    write and splits a busy hour over tasks in a large one.
-    """
-    fs, root = _filesystem(spark, path)
-    new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    staging = new_path(root, f"_staging/{label}-{uuid.uuid4().hex[:12]}")
-    order = [HOUR, *cluster_by]
-    clustered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    with session_conf(spark, spark__sql__parquet__outputTimestampType="TIMESTAMP_MICROS"):
-        clustered.write.mode("error").partitionBy(HOUR).parquet(staging.toString())
-    for status in fs.listStatus(staging):
-        name = status.getPath().getName()
-        if not status.isDirectory() or not name.startswith(f"{HOUR}="):
+    """Hour keys of a table (no data read)."""
+    return sorted({hour_of(folder) for folder in latest_snapshot(spark, path).folders})
+
+
+def ended_hours(keys: Iterable[str], instant: datetime) -> set[str]:
+    """Those hours that end at or before ``instant``; rows without a time have no hour that ends."""
+    ended = set()
+    for key in keys:
+        try:
+            if hour_start_of_key(key) + timedelta(hours=1) <= instant:
+                ended.add(key)
+        except ValueError:
             continue
-        hour_folder = new_path(root, name)
-        target = new_path(hour_folder, f"{BATCH}={label}")
-        if not fs.exists(target):
-            fs.mkdirs(hour_folder)
-            if not fs.rename(status.getPath(), target) and not fs.exists(target):
-                raise OSError(f"{name} of {label} could not be moved into {path}")
-    fs.delete(staging, True)
+    return ended
 
 
 class HourTable:
     """A rollup table partitioned by hour of ``window_start``.
 
     ``schema`` is the rollup schema without the partition column, its first column the time
-    that decides the hour; ``cluster_by`` orders rows within each hour. A handle that creates its table owns it for this run: only
-    then may :meth:`expire` delete hour folders.
+    that decides the hour; ``cluster_by`` orders rows within each hour.
     """
 
     def __init__(self, path: str, schema: T.StructType, cluster_by: tuple[str, ...]):
         self.path = path.rstrip("/")
         self.schema = schema
         self.cluster_by = cluster_by
-        self._owned = False
 
     @property
     def read_schema(self) -> T.StructType:
         return schemas.with_field(self.schema, HOUR, T.StringType())
 
-    def write(self, spark: SparkSession, rows: DataFrame, label: str = "backfill") -> HourTable:
-        """Add rows, clustered by hour and ``cluster_by``; hours that have ``label`` stay as they are."""
-        if not path_exists(spark, self.path):
-            self._owned = True
+    def with_hour(self, rows: DataFrame) -> DataFrame:
         columns = self.schema.fieldNames()
-        publish_hours(spark, with_hour(rows.select(*columns), columns[0]), self.path, self.cluster_by, label)
+        return rows.select(*columns, hour_key(F.col(columns[0])).alias(HOUR))
+
+    def _store(self, spark: SparkSession, clustered: DataFrame) -> list[str]:
+        """Write rows to a folder that nobody reads yet; returns its hour folders."""
+        write = f"{WRITE}={uuid.uuid4().hex[:16]}"
+        with session_conf(spark, spark__sql__parquet__outputTimestampType="TIMESTAMP_MICROS"):
+            clustered.write.mode("error").partitionBy(HOUR).parquet(f"{self.path}/{write}")
+        fs, root = filesystem(spark, f"{self.path}/{write}")
+        names = [status.getPath().getName() for status in fs.listStatus(root)]
+        folders = [f"{write}/{name}" for name in names if name.startswith(f"{HOUR}=")]
+        for folder in folders:
+            remember(f"{self.path}/{folder}")
+        return folders
+
+    def _cluster(self, rows: DataFrame) -> DataFrame:
+        """Few rows make one sorted file an hour; a busy hour is split over tasks by site and page."""
+        order = [HOUR, *self.cluster_by]
+        return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+
+    def write(
+        self, spark: SparkSession, rows: DataFrame, writer: str = "backfill", batch: int = 0, supersedes: str | None = None
+    ) -> HourTable:
+        """Add rows, unless ``writer`` has already stored this or a later ``batch``.
+
+        ``supersedes`` is how the names of writers begin whose windows give way: what they have stored of a
+        minute that ``rows`` holds is replaced.
+        """
+        done = lambda snapshot: snapshot.progress.get(writer, -1) >= batch
+        if done(latest_snapshot(spark, self.path)):
+            return self
+        added = self._store(spark, self._cluster(self.with_hour(rows)))
+        hours = {hour_of(folder) for folder in added}
+
+        def change(snapshot: Snapshot) -> Snapshot | None:
+            if done(snapshot):
+                return None
+            folders = dict(snapshot.folders)
+            former = [
+                folder for folder, name in folders.items()
+                if supersedes and name != writer and name.startswith(supersedes) and hour_of(folder) in hours
+            ]
+            if former:
+                minute = self.schema.fieldNames()[0]
+                minutes = self._read_folders(spark, added).select(minute).distinct()
+                left = self._read_folders(spark, former).join(minutes, minute, "left_anti")
+                kept = self._store(spark, self._cluster(left))
+                folders = {folder: name for folder, name in folders.items() if folder not in former}
+                folders |= dict.fromkeys(kept, folders_writer(snapshot, former))
+            folders |= dict.fromkeys(added, writer)
+            return Snapshot(folders=folders, progress={**snapshot.progress, writer: batch})
+
+        commit(spark, self.path, change)
         return self
 
+    def write_from(
+        self, spark: SparkSession, source: HourTable, folders: set[str], made: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Add what ``made`` makes of the rows in some folders of another table, each folder once.
+
+        Folders that were counted before are left out, whoever asks again.
+        """
+        writer = "derived"
+        new = folders - set(latest_snapshot(spark, self.path).progress.get(writer, []))
+        if not new:
+            return
+        added = self._store(spark, self._cluster(self.with_hour(made(source._read_folders(spark, new)))))
+
+        def change(snapshot: Snapshot) -> Snapshot:
+            counted = set(snapshot.progress.get(writer, []))
+            if counted & new:
+                raise RuntimeError(f"another job has added the same rows to {self.path} meanwhile")
+            # Folders that no longer expire are gone; only the present ones are remembered.
+            progress = {**snapshot.progress, writer: sorted(folders)}
+            return Snapshot(folders=snapshot.folders | dict.fromkeys(added, writer), progress=progress)
+
+        commit(spark, self.path, change)
+
+    def _read_folders(self, spark: SparkSession, folders: Iterable[str]) -> DataFrame:
+        full = schemas.with_field(self.read_schema, WRITE, T.StringType())
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        if not paths:
+            return spark.createDataFrame([], full).drop(WRITE)
+        return spark.read.schema(full).option("basePath", self.path).parquet(*paths).drop(WRITE)
+
     def read(
         self,
         spark: SparkSession,
         since: datetime | None = None,
         keep_hour: bool = True,
     ) -> DataFrame:
-        """Read the table with its fixed schema; ``since`` prunes to hours that can match."""
-        return read_hour_table(spark, self.path, self.schema, since, keep_hour)
+        """Read the table with its fixed schema, as it is now: later writes don't change the result.
+
+        With ``since``, keeps times from then on and opens only the hours that can hold them.
+        """
+        folders = latest_snapshot(spark, self.path).folders
+        if since is not None:
+            folders = [folder for folder in folders if hour_of(folder) >= hour_key_of(since)]
+        rows = self._read_folders(spark, folders)
+        if since is not None:
+            rows = rows.where(F.col(HOUR) >= F.lit(hour_key_of(since))).where(
+                F.col(self.schema.fieldNames()[0]) >= instant_literal(since)
+            )
+        return rows if keep_hour else rows.drop(HOUR)
+
+    def replace_hours(self, spark: SparkSession, rows: DataFrame, hours: set[str], seen: Snapshot) -> None:
+        """Put ``rows`` in the place of what ``seen`` has of these ``hours``, in one step.
+
+        Rows that others have added to the hours since then stay. If a folder to be replaced is gone
+        by now, nothing changes and an error says so.
+        """
+        former = {folder for folder in seen.folders if hour_of(folder) in hours}
+        added = self._store(spark, self._cluster(self.with_hour(rows)))
+        self._swap(spark, former, added, folders_writer(seen, former))
+
+    def _swap(self, spark: SparkSession, former: set[str], added: list[str], writer: str) -> None:
+        def change(snapshot: Snapshot) -> Snapshot:
+            if gone := former - set(snapshot.folders):
+                raise RuntimeError(f"another job has replaced {sorted(gone)[0]} of {self.path} meanwhile")
+            left = {folder: name for folder, name in snapshot.folders.items() if folder not in former}
+            return Snapshot(folders=left | dict.fromkeys(added, writer), progress=snapshot.progress)
+
+        commit(spark, self.path, change)
+
+    def merge_files(self, spark: SparkSession, as_of: datetime) -> list[str]:
+        """Rewrite every hour that has ended by ``as_of`` and lies in several files as one file.
+
+        An hour of more than MERGED_BYTES gets a file for each such part, cut by site and page. The rows stay the
+        same, and readers switch over to the new files at once. Returns the merged hours.
+        """
+        seen, sizes = latest_snapshot(spark, self.path), {}
+        ended = ended_hours({hour_of(folder) for folder in seen.folders}, as_of)
+        for folder in seen.folders:
+            if hour_of(folder) in ended:
+                fs, root = filesystem(spark, f"{self.path}/{folder}")
+                data = [s.getLen() for s in fs.listStatus(root) if not s.getPath().getName().startswith(("_", "."))]
+                sizes.setdefault(hour_of(folder), []).extend(data)
+        parts = {hour: 1 + sum(data) // MERGED_BYTES for hour, data in sizes.items()}
+        merged = {hour for hour, data in sizes.items() if len(data) > parts[hour]}
+        if not merged:
+            return []
+        former = {folder for folder in seen.folders if hour_of(folder) in merged}
+        large = F.lit(1)
+        for hour in merged:
+            if parts[hour] > 1:
+                large = F.when(F.col(HOUR) == hour, parts[hour]).otherwise(large)
+        part = F.pmod(F.hash(*self.cluster_by), large)
+        rows = self._read_folders(spark, former).repartition(len(merged), HOUR, part)
+        added = self._store(spark, rows.sortWithinPartitions(HOUR, *self.cluster_by))
+        self._swap(spark, former, added, folders_writer(seen, former))
+        return sorted(merged)
 
     def expire(self, spark: SparkSession, as_of: datetime, keep: str | timedelta = "3 days") -> list[str]:
-        """Delete every hour partition that ends at or before ``as_of - keep``.
+        """Delete every hour that ends at or before ``as_of - keep``, also what merges and repairs left of it.
 
         An hour that ends after the cutoff stays whole, even if it starts before it.
         Repeating the call removes nothing more. Returns the removed hour keys.
+
+        Any handle and session can expire a table, but only what this run has stored is deleted: if an
+        expiring hour holds files of an earlier run, nothing changes and PermissionError is raised.
         """
-        if not self._owned:
-            raise PermissionError(f"{self.path} was not created by this handle in this run")
-        cutoff = as_of - parse_span(keep)
-        fs, root = _filesystem(spark, self.path)
-        jvm = spark.sparkContext._jvm
-        removed = []
-        for key in list_hour_keys(spark, self.path):
-            try:
-                hour_start = hour_start_of_key(key)
-            except ValueError:
-                continue  # rows without a window_start have no hour and never expire
-            if hour_start + timedelta(hours=1) <= cutoff:
-                fs.delete(jvm.org.apache.hadoop.fs.Path(root, f"{HOUR}={key}"), True)
-                removed.append(key)
-        return removed
+        seen = latest_snapshot(spark, self.path)
+        expired = ended_hours({hour_of(folder) for folder in seen.folders}, as_of - parse_span(keep))
+        former = {folder for folder in seen.folders if hour_of(folder) in expired}
+        for folder in former:
+            if not made_here(f"{self.path}/{folder}"):
+                raise PermissionError(f"{folder} of {self.path} was not made in this run")
+        if former:
+            self._swap(spark, former, [], "")
+        self._delete_unlisted(spark, expired)
+        return sorted(expired)
+
+    def _delete_unlisted(self, spark: SparkSession, hours: set[str]) -> None:
+        """Delete this run's folders of the given hours that no snapshot lists any more."""
+        fs, root = filesystem(spark, self.path)
+        writes = [s.getPath().getName() for s in fs.listStatus(root)] if hours else []
+        for write in writes:
+            for hour in hours:
+                folder = f"{self.path}/{write}/{HOUR}={hour}"
+                if made_here(folder):
+                    delete_own(spark, folder)
+
+
+def folders_writer(snapshot: Snapshot, folders: Iterable[str]) -> str:
+    """The writer under whose name rows of several folders are kept: a stream if there is one."""
+    return max((snapshot.folders[folder] for folder in folders), default="")
 
 
 def read_hour_table(
@@ -161,19 +283,5 @@ def read_hour_table(
     since: datetime | None = None,
     keep_hour: bool = True,
 ) -> DataFrame:
-    """Read an hour-partitioned rollup with a fixed schema, also when it is empty.
-
-    With ``since``, keeps ``window_start >= since`` and adds the partition predicate
-    ``window_hour >= hour(since)``, which prunes hour folders before any file is opened.
-    """
-    full = schemas.with_field(schemas.with_field(schema, HOUR, T.StringType()), BATCH, T.StringType())
-    if path_exists(spark, path):
-        rows = spark.read.schema(full).parquet(path)
-    else:
-        rows = spark.createDataFrame([], full)
-    if since is not None:
-        rows = rows.where(F.col(HOUR) >= F.lit(hour_key_of(since))).where(
-            F.col("window_start") >= instant_literal(since)
-        )
-    columns = list(schema.fieldNames()) + ([HOUR] if keep_hour else [])
-    return rows.select(*columns)
+    """Read an hour-partitioned rollup by its path alone; see :meth:`HourTable.read`."""
+    return HourTable(path, schema, ()).read(spark, since, keep_hour)

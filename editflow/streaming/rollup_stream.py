@@ -6,16 +6,17 @@ one-minute tumbling windows held in state, and emit each window once, in append
 when ``window_end <= watermark``. A row whose window has already closed is dropped
 (no side output); a row older than the watermark still counts while its window is open.
 
-The sink appends each micro-batch to an hour-partitioned Parquet table as folders
-``window_hour=<hour>/batch_id=<id>``, staged and renamed into place only when absent, so a
-batch replayed after a crash between write and commit neither doubles rows nor replaces
-files a reader may already have seen. Empty
-micro-batches write nothing. Checkpoints keep offsets, watermark and open windows.
+The sink appends each micro-batch to an hour-partitioned Parquet table in one step, and the table
+remembers the last batch of each stream, so a batch replayed after a crash between write and commit
+doubles nothing. Empty micro-batches write nothing. Checkpoints keep offsets, watermark and open
+windows. A stream whose checkpoint was lost starts anew on the same table: what it counts again takes
+the place of what the stream before it had stored.
 """
 
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Callable, Iterable
 from datetime import datetime
 
@@ -28,13 +29,8 @@ from editflow.functions.time import instant_literal
 from editflow.operators import rollups
 from editflow.operators.decode import parse_edits
 from editflow.session import session_conf
-from editflow.sources.rollup_store import (
-    DOMAIN_CLUSTER,
-    PAGE_CLUSTER,
-    publish_hours,
-    read_hour_table,
-    with_hour,
-)
+from editflow.sources.commits import path_exists, read_text, write_new_text
+from editflow.sources.rollup_store import DOMAIN_CLUSTER, PAGE_CLUSTER, HourTable, read_hour_table
 
 log = logging.getLogger(__name__)
 
@@ -67,9 +63,22 @@ def rollup_of_messages(
     return roll_up(edits, window, watermark)
 
 
+# How the names of streams begin in a table's record of its writers.
+STREAM = "stream-"
+
+
+def stream_name(spark: SparkSession, checkpoint: str) -> str:
+    """The name under which a stream writes: one for each checkpoint, kept beside it."""
+    path = f"{checkpoint.rstrip('/')}/editflow-stream-name"
+    if not path_exists(spark, path):
+        write_new_text(spark, path, f"{STREAM}{uuid.uuid4().hex[:12]}")
+    return read_text(spark, path)
+
+
 class HourTableSink:
     """``foreachBatch`` sink writing closed windows into an hour-partitioned table.
 
+    ``name`` tells the table which stream is writing.
     ``after_write(batch_id)`` runs after a non-empty batch is written and before Spark
     commits the batch; it exists for fault drills. With ``format`` other than ``parquet``
     (for example a warehouse connector, configured by ``options``) batches are appended
@@ -80,12 +89,14 @@ class HourTableSink:
         self,
         path: str,
         kind: str,
+        name: str,
         after_write: Callable[[int], None] | None = None,
         format: str = "parquet",
         options: dict[str, str] | None = None,
     ):
         self.path = path.rstrip("/")
-        self.schema, self.cluster_by = KINDS[kind]
+        self.table = HourTable(path, *KINDS[kind])
+        self.name = name
         self.after_write = after_write
         self.format = format
         self.options = options or {}
@@ -95,22 +106,19 @@ class HourTableSink:
         try:
             if batch.isEmpty():
                 return
-            rows = batch.select(*self.schema.fieldNames())
+            rows = batch.select(*self.table.schema.fieldNames())
             if self.format != "parquet":
                 writer = rows.write.format(self.format).options(**self.options).mode("append")
                 writer.save(self.path or None)
             else:
-                self._publish(batch.sparkSession, with_hour(rows), batch_id)
+                # A batch that fails here stays uncommitted and is written again after a restart.
+                self.table.write(batch.sparkSession, rows, self.name, batch_id, supersedes=STREAM)
             log.info("batch %d written to %s", batch_id, self.path)
             if self.after_write is not None:
                 self.after_write(batch_id)
         finally:
             batch.unpersist()
 
-    def _publish(self, spark: SparkSession, rows: DataFrame, batch_id: int) -> None:
-        # A batch that fails here stays uncommitted and is written again after a restart.
-        publish_hours(spark, rows, self.path, self.cluster_by, batch_id)
-
 
 def start_rollup_stream(
     spark: SparkSession,
@@ -141,10 +149,11 @@ def start_rollup_stream(
     ``since`` leaves out edits before it, where a backfill covers them.
     """
     frame = rollup_of_messages(messages, kind, watermark, window, since)
+    name = stream_name(spark, checkpoint)
     writer = (
         frame.writeStream.outputMode("append")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(HourTableSink(table_path, kind, after_write, sink_format, sink_options))
+        .foreachBatch(HourTableSink(table_path, kind, name, after_write, sink_format, sink_options))
     )
     if query_name:
         writer = writer.queryName(query_name)

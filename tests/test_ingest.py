@@ -86,6 +86,11 @@ BASE = ('{"server_name":"en.openpedia.example","type":"edit","namespace":0,"bot"
         '"title":"A_b","user":"u1","timestamp":1704067210}')
 PAYLOAD_CASES = [
     (BASE, True),
+    # Only a bare number may be rejected for such a word, not a string with escapes.
+    (BASE[:-1] + r',"c":"<a href=\"/wiki/INF\">INF</a>"}', True),
+    (BASE[:-1] + r',"c":"say \"INFO\" now \\"}', True),
+    (BASE[:-1] + r',"c":"\\","n":+Infinity}', False),
+    (BASE[:-1] + r',"c":"\"","n":-INF}', False),
     (BASE[:-1] + ',"comment":"x"}', True),
     ('{"server_name":"en.openpedia.example","type":"edit","namespace":0}', True),
     (BASE.replace("en.openpedia.example", "en.openpedia.example.mirror.test"), True),

@@ -11,7 +11,7 @@ from editflow import schemas
 from editflow.plans import messages, serving, storage
 from editflow.session import shared_root
 from editflow.sources.rollup_store import DOMAIN_CLUSTER, HourTable, list_hour_keys, read_hour_table
-from editflow.sources import tables
+from editflow.sources import commits, tables
 
 UTC = dt.timezone.utc
 AS_OF = dt.datetime(2026, 3, 5, 6, tzinfo=UTC)
@@ -49,11 +49,16 @@ def test_expiry_removes_whole_old_hours_and_is_repeatable(spark, small_tables):
     assert spark.read.parquet(table.path).where(f"window_hour in ({','.join(repr(k) for k in removed)})").count() == 0
 
 
-def test_expiry_refuses_tables_it_did_not_create(spark, small_tables):
+def test_any_session_expires_tables_of_this_run_and_none_of_an_earlier_one(spark, small_tables, monkeypatch):
     written = storage.store_site_minutes(spark, small_tables)
     other = HourTable(written.path, schemas.DOMAIN_ROLLUP, DOMAIN_CLUSTER)
-    with pytest.raises(PermissionError):
-        other.expire(spark, AS_OF)
+    before = list_hour_keys(spark, written.path)
+    with monkeypatch.context() as patch:
+        patch.setattr(commits, "_made", set())  # as after a restart of the program
+        with pytest.raises(PermissionError):
+            other.expire(spark, AS_OF)
+    assert list_hour_keys(spark, written.path) == before
+    assert other.expire(spark.newSession(), AS_OF)
 
 
 def test_layout_keeps_microsecond_timestamps(spark, small_tables):
@@ -62,7 +67,7 @@ def test_layout_keeps_microsecond_timestamps(spark, small_tables):
 
     table = storage.store_site_minutes(spark, small_tables)
     local = table.path.replace("file:", "")
-    files = glob.glob(f"{local}/window_hour=*/batch_id=*/*.parquet")
+    files = glob.glob(f"{local}/write=*/window_hour=*/*.parquet")
     field = pq.read_schema(files[0]).field("window_start")
     assert str(field.type) == "timestamp[us, tz=UTC]"
 

@@ -15,8 +15,9 @@ from editflow.operators import lateness, rollups, views
 from editflow.operators.decode import parse_edits
 from editflow.plans import archive, streams
 from editflow.session import shared_root
-from editflow.sources.topic import MessageFolder, _fs
-from editflow.streaming.rollup_stream import HourTableSink, await_all, read_rollup_table, start_rollup_stream
+from editflow.sources.rollup_store import HourTable
+from editflow.sources.topic import MessageFolder
+from editflow.streaming.rollup_stream import await_all, read_rollup_table, start_rollup_stream
 from tests import brute_force as brute
 from tests.helpers import assert_same_rows
 
@@ -162,25 +163,20 @@ def test_stream_reports_of_the_last_hour_and_day(spark, small_tables):
     assert_same_rows(top.collect(), streams.stream_top_sites(spark, small_tables).collect())
 
 
-def test_failed_move_stops_the_stream_and_a_restart_stores_every_row_once(spark, small_tables, monkeypatch):
-    topic, table, checkpoint = _folders(spark, "failed-move")
+@pytest.mark.parametrize("step", ["_store", "_cluster"])
+def test_a_write_that_stops_halfway_stays_unseen_and_a_restart_stores_every_row_once(spark, small_tables, monkeypatch, step):
+    topic, table, checkpoint = _folders(spark, "stopped-write")
     topic.append(spark, spark.read.parquet(f"{small_tables}/edit_messages.parquet"))
-    publish = HourTableSink._publish
-
-    def blocked(self, session, rows, batch_id):
-        # A file where the hour folder belongs makes the move fail.
-        hour = rows.select("window_hour").first()[0]
-        fs, root = _fs(spark, table)
-        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root, f"window_hour={hour}")
-        fs.create(path).close()
-        try:
-            publish(self, session, rows, batch_id)
-        finally:
-            fs.delete(path, False)
-
-    monkeypatch.setattr(HourTableSink, "_publish", blocked)
-    with pytest.raises(Exception):
+    whole = getattr(HourTable, step)
+
+    def stopped(self, *args):
+        whole(self, *args)  # "_store" has written all its files by now
+        raise OSError("the sink lost its connection")
+
+    monkeypatch.setattr(HourTable, step, stopped)
+    with pytest.raises(Exception, match="lost its connection"):
         _run(spark, topic, table, checkpoint)
+    assert read_rollup_table(spark, table, "domain").count() == 0
     monkeypatch.undo()
     _run(spark, topic, table, checkpoint)
     edits = brute.message_edits(small_tables)
