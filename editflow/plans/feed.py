@@ -52,8 +52,7 @@ def form_keyed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_feed(spark: SparkSession, tables_dir: str, topic_dir: str | None = None) -> DataFrame:
     """Publish the feed's article edits to a message folder and read them back.
 
-    Messages are keyed by site; one site's messages share a topic partition. The admitted
-    count is reported through an observation on the write (see ``MessageFolder.publish``).
+    Messages are keyed by site; one site's messages share a topic partition.
     """
     prepare(spark)
     folder = MessageFolder(topic_dir or new_workspace(spark, "feed-topic"))

@@ -10,12 +10,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from editflow.functions.json import json_integer, json_string, utf8_text, with_parsed_object
 from editflow.functions.time import instant_literal, parse_span
 from editflow.operators import editors, rollups, views
 from editflow.operators.decode import parse_edits
 from editflow.plans.common import prepare, resolve_as_of
 from editflow.session import materialize
 from editflow.sources import tables
+from editflow.sources.topic import MessageFolder
 
 
 def parse_topic_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,3 +99,19 @@ def editors_of_hot_pages(
     recent = edits.where(F.col("event_time") >= instant_literal(instant - parse_span(views.HOUR)))
     # Both steps below read the last hour's edits; the topic is decoded once.
     return editors.hot_page_editors(materialize(spark, recent, "recent-edits"), instant)
+
+
+def read_topic(spark: SparkSession, topic: MessageFolder) -> DataFrame:
+    """A topic's messages with their place in it: ``partition, offset, key, change_id, title, timestamp``.
+
+    Fields that are missing or of another JSON type are NULL.
+    """
+    records = topic.read(spark).select("partition", "offset", F.col("key").cast("string").alias("key"), "value")
+    place = ["partition", "offset", "key"]
+    parsed = with_parsed_object(records, utf8_text(F.col("value")), ("id", "title", "timestamp"), place)
+    return parsed.select(
+        *place,
+        json_integer(F.col("change.id")).alias("change_id"),
+        json_string(F.col("change.title")).alias("title"),
+        json_integer(F.col("change.timestamp")).alias("timestamp"),
+    )

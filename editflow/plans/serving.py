@@ -181,16 +181,30 @@ def write_serving_results(
 ) -> DataFrame:
     """Recompute and write the five results for one instant; return ``(view, rows)``.
 
+    Row counts come from the written files, not from recomputing the views.
+    """
+    prepare(spark)
+    paths = write_results(serving_results(site_rollup, page_rollup, as_of), as_of, out_dir)
+    counts = [
+        spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("view"), "rows")
+        for name, path in paths.items()
+    ]
+    summary = counts[0]
+    for frame in counts[1:]:
+        summary = summary.unionByName(frame)
+    return summary
+
+
+def write_results(results: dict[str, DataFrame], as_of: datetime, out_dir: str) -> dict[str, str]:
+    """Write several small results, each under its name, for one instant; return where each was written.
+
     Each refresh lands in its own folder
     ``<out_dir>/<view>/refreshed_as_of=<yyyyMMddHHmmss>/refresh=<epoch ms>/``; nothing
     written earlier is replaced or removed, so a refresh that fails midway leaves earlier
-    ones readable. Readers take the newest (:func:`read_latest_view`). Row counts come from
-    the written files, not from recomputing the views.
+    ones readable. Readers take the newest (:func:`read_latest_view`).
     """
-    prepare(spark)
     key = as_of.strftime("%Y%m%d%H%M%S")
     run = int(time.time() * 1000)
-    results = serving_results(site_rollup, page_rollup, as_of)
 
     def write(item: tuple[str, DataFrame]) -> str:
         name, frame = item
@@ -200,15 +214,7 @@ def write_serving_results(
 
     # The five results are small and independent: run their jobs side by side.
     with ThreadPoolExecutor(max_workers=len(results)) as pool:
-        paths = dict(zip(results, pool.map(write, results.items())))
-    counts = [
-        spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("view"), "rows")
-        for name, path in paths.items()
-    ]
-    summary = counts[0]
-    for frame in counts[1:]:
-        summary = summary.unionByName(frame)
-    return summary
+        return dict(zip(results, pool.map(write, results.items())))
 
 
 def read_latest_view(spark: SparkSession, out_dir: str, view: str) -> DataFrame:

@@ -29,6 +29,7 @@ from editflow.sources import tables
 from editflow.sources.rollup_store import HourTable
 from editflow.sources.topic import LineFolder, MessageFolder
 from editflow.streaming.ingest_stream import admitted_per_batch, start_feed_ingest_stream
+from editflow.streaming.refresh import refresh_between
 from editflow.streaming.rollup_stream import (
     KINDS,
     await_all,
@@ -127,12 +128,12 @@ def stream_both_rollups(spark: SparkSession, tables_dir: str) -> DataFrame:
         for kind in ("domain", "page")
     ]
     await_all(spark, started)
-    return _both_tables(spark, layout)
+    return read_both_tables(spark, layout.table("domain"), layout.table("page"))
 
 
-def _both_tables(spark: SparkSession, layout: _Layout) -> DataFrame:
-    """The site and the page table of a run as one; ``target`` tells them apart."""
-    sites = read_rollup_table(spark, layout.table("domain"), "domain").select(
+def read_both_tables(spark: SparkSession, site_table: str, page_table: str) -> DataFrame:
+    """The site and the page table as one; ``target`` (``domain`` or ``page``) tells them apart."""
+    sites = read_rollup_table(spark, site_table, "domain").select(
         F.lit("domain").alias("target"),
         "window_start",
         "window_end",
@@ -142,7 +143,7 @@ def _both_tables(spark: SparkSession, layout: _Layout) -> DataFrame:
         "bot_edits",
         "human_edits",
     )
-    pages = read_rollup_table(spark, layout.table("page"), "page").select(
+    pages = read_rollup_table(spark, page_table, "page").select(
         F.lit("page").alias("target"),
         "window_start",
         "window_end",
@@ -180,7 +181,7 @@ def fill_live_tables(spark: SparkSession, tables_dir: str, cutover: str | dateti
     ]
     await_all(spark, started)
     backfill()  # as a job that is scheduled again would: nothing is added
-    return _both_tables(spark, layout)
+    return read_both_tables(spark, layout.table("domain"), layout.table("page"))
 
 
 def _split_topic(spark: SparkSession, tables_dir: str, split_at: str | datetime):
@@ -437,3 +438,16 @@ def written_view_sizes(spark: SparkSession, out_dir: str) -> DataFrame:
     for frame in sizes[1:]:
         result = result.unionByName(frame)
     return result
+
+
+def refresh_idle_feed(spark: SparkSession, tables_dir: str, start: str | datetime, end: str | datetime) -> DataFrame:
+    """The serving results at every minute from ``start`` to ``end`` while no edits arrive.
+
+    One row for each refresh and result: its rows and the edits they sum up to, which fade out as the last
+    hour moves on.
+    """
+    prepare(spark)
+    return refresh_between(
+        spark, tables.domain_minutes(spark, tables_dir), tables.page_minutes(spark, tables_dir),
+        parse_instant(start), parse_instant(end), new_workspace(spark, "idle-refresh"),
+    )

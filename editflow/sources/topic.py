@@ -15,15 +15,17 @@ the same way (see :func:`read_kafka_stream`). Each append adds one segment folde
 
 from __future__ import annotations
 
+import json
 import logging
-import time
 import uuid
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from editflow import schemas
+from editflow.operators.numbering import NUMBER, number_rows
+from editflow.sources.commits import filesystem, path_exists, read_text, write_new_text
 
 log = logging.getLogger(__name__)
 
@@ -31,12 +33,7 @@ SEGMENT = "segment"
 DEFAULT_TOPIC = "page_edits"
 DEFAULT_PARTITIONS = 16
 _START_MARKER = "editflow-starting-segment"
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+_NEXT_OFFSETS = "_next-offsets.json"
 
 
 def key_partition(key: Column, partitions: int) -> Column:
@@ -72,7 +69,7 @@ class MessageFolder:
 
     def segments(self, spark: SparkSession) -> list[int]:
         """Numbers of the published segments, ascending (a folder listing, no data read)."""
-        fs, root = _fs(spark, self.path)
+        fs, root = filesystem(spark, self.path)
         if not fs.exists(root):
             return []
         prefix = f"{SEGMENT}="
@@ -85,7 +82,7 @@ class MessageFolder:
 
     def ensure(self, spark: SparkSession) -> MessageFolder:
         """Create the topic folder if needed, so a stream can start before the first segment."""
-        fs, root = _fs(spark, self.path)
+        fs, root = filesystem(spark, self.path)
         fs.mkdirs(root)
         return self
 
@@ -108,24 +105,28 @@ class MessageFolder:
         rows.write.mode("error").parquet(f"{self.path}/{SEGMENT}={segment:010d}")
         return segment
 
-    def write_segment(self, spark: SparkSession, records: DataFrame, segment: int) -> bool:
+    def write_segment(
+        self, spark: SparkSession, records: DataFrame, segment: int, next_offsets: dict[int, int] | None = None
+    ) -> bool:
         """Publish records as segment ``segment`` exactly once; returns False if it existed.
 
         Streams write micro-batch ``n`` as segment ``n``. The files are written to a hidden
         staging folder and renamed into place only when the segment does not exist yet, so
         a batch replayed after a crash neither publishes its messages twice nor replaces
-        files a downstream stream may already have read.
+        files a downstream stream may already have read. ``next_offsets`` are stored with the segment.
         """
-        fs, root = _fs(spark, self.path)
-        jvm = spark.sparkContext._jvm
-        target = jvm.org.apache.hadoop.fs.Path(root, f"{SEGMENT}={segment:010d}")
+        fs, root = filesystem(spark, self.path)
+        new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        target = new_path(root, f"{SEGMENT}={segment:010d}")
         if fs.exists(target):
             log.info("segment %d of %s already published; replay skipped", segment, self.path)
             return False
         staging_name = f"_staging-{segment:010d}-{uuid.uuid4().hex[:12]}"
         rows = self._records(records).sortWithinPartitions("partition", "offset")
         rows.write.mode("error").parquet(f"{self.path}/{staging_name}")
-        staging = jvm.org.apache.hadoop.fs.Path(root, staging_name)
+        if next_offsets is not None:
+            write_new_text(spark, f"{self.path}/{staging_name}/{_NEXT_OFFSETS}", json.dumps(next_offsets))
+        staging = new_path(root, staging_name)
         if not fs.exists(target) and fs.rename(staging, target):
             return True
         published = fs.exists(target)  # by another attempt
@@ -134,70 +135,54 @@ class MessageFolder:
             raise OSError(f"segment {segment} of {self.path} could not be moved into place")
         return False
 
-    def append_in_slices(self, spark: SparkSession, records: DataFrame, slice_number: Column) -> int:
-        """Append records as consecutive segments, one per distinct ``slice_number``.
-
-        ``slice_number`` is an integer column (for example the arrival minute since the
-        epoch); numbers must be above every existing segment. Each segment is one file and
-        file times follow slice order, so a file stream with ``maxFilesPerTrigger=1``
-        delivers exactly one slice per micro-batch, oldest first. Used to replay an archived
-        topic in arrival order. Returns the number of slices.
-        """
+    def next_offsets(self, spark: SparkSession) -> dict[int, int]:
+        """The offset that the next message of each topic partition gets; partitions without messages are absent."""
         existing = self.segments(spark)
-        staging = f"{self.path}/_staging-{int(time.time() * 1000)}"
-        sliced = self._records(records).withColumn(SEGMENT, slice_number.cast("long"))
-        (
-            sliced.repartition(SEGMENT)
-            .sortWithinPartitions(SEGMENT, "partition", "offset")
-            .write.partitionBy(SEGMENT)
-            .parquet(staging)
-        )
-        return self._adopt_slices(spark, staging, existing[-1] if existing else None)
-
-    def _adopt_slices(self, spark: SparkSession, staging: str, last: int | None) -> int:
-        """Move staged segment folders into the topic with increasing file times."""
-        fs, root = _fs(spark, self.path)
-        jvm = spark.sparkContext._jvm
-        staged = sorted(
-            (status.getPath() for status in fs.listStatus(jvm.org.apache.hadoop.fs.Path(staging))
-             if status.isDirectory()),
-            key=lambda p: int(p.getName().split("=")[1]),
-        )
-        if staged and last is not None and int(staged[0].getName().split("=")[1]) <= last:
-            raise ValueError("slice numbers must be above the topic's existing segments")
-        start = int(time.time() * 1000) - 1000 * (len(staged) + 1)
-        for i, folder in enumerate(staged):
-            number = int(folder.getName().split("=")[1])
-            target = jvm.org.apache.hadoop.fs.Path(root, f"{SEGMENT}={number:010d}")
-            fs.rename(folder, target)
-            for status in fs.listStatus(target):
-                if not status.getPath().getName().startswith(("_", ".")):
-                    fs.setTimes(status.getPath(), start + 1000 * i, -1)
-        fs.delete(jvm.org.apache.hadoop.fs.Path(staging), True)
-        return len(staged)
-
-    def publish(self, spark: SparkSession, messages: DataFrame) -> int:
+        if not existing:
+            return {}
+        path = f"{self.path}/{SEGMENT}={existing[-1]:010d}/{_NEXT_OFFSETS}"
+        if path_exists(spark, path):
+            return {int(partition): offset for partition, offset in json.loads(read_text(spark, path)).items()}
+        # The newest segment came with offsets of its own.
+        last = self.read(spark).groupBy("partition").agg(F.max("offset").alias("last"))
+        return {row["partition"]: row["last"] + 1 for row in last.collect()}
+
+    def publish(self, spark: SparkSession, messages: DataFrame, segment: int | None = None) -> int:
         """Publish keyed messages (``key, value`` plus optional ``line_no``) as a segment.
 
-        Assigns the topic partition from the key, the offset from ``line_no`` when given,
-        and the arrival time. Returns the number of messages published, observed on the
-        write itself (no second pass over the data).
+        Assigns the topic partition from the key, the arrival time and the offset: in each partition,
+        offsets continue from the segment before without a gap, in order of ``line_no`` if given. Returns the
+        number of messages. With a ``segment`` number, a run that is repeated after a failure adds nothing.
         """
-        offset = F.col("line_no") if "line_no" in messages.columns else F.monotonically_increasing_id()
-        records = messages.select(
-            "*",
+        existing = self.segments(spark)
+        if segment is None:
+            segment = existing[-1] + 1 if existing else 0
+        elif segment in existing:
+            return 0
+        elif existing and segment < existing[-1]:
+            raise ValueError(f"segment {segment} of {self.path} would come before messages already published")
+        position = F.col("line_no") if "line_no" in messages.columns else F.monotonically_increasing_id()
+        keyed = messages.select(
+            "*", key_partition(F.col("key"), self.partitions).alias("partition"), position.alias("_position")
+        )
+        numbered, counts = number_rows(spark, keyed, ["_position"], within=("partition",))
+        following = self.next_offsets(spark)
+        before = F.lit(0).cast("long")
+        for partition, offset in following.items():
+            before = F.when(F.col("partition") == partition, F.lit(offset)).otherwise(before)
+        records = numbered.select(
+            *messages.columns,
+            "partition",
             F.lit(self.topic).alias("topic"),
-            key_partition(F.col("key"), self.partitions).alias("partition"),
-            offset.cast("long").alias("offset"),
+            (F.col(NUMBER) + before).alias("offset"),
             F.current_timestamp().alias("timestamp"),
             F.lit(0).alias("timestampType"),
         )
-        observation = Observation("published")
-        observed = records.observe(observation, F.count(F.lit(1)).alias("messages"))
-        segment = self.append(spark, observed)
-        count = int(observation.get["messages"])
-        log.info("published %d messages to %s segment %d", count, self.path, segment)
-        return count
+        for (partition,), count in counts.items():
+            following[partition] = following.get(partition, 0) + count
+        published = sum(counts.values()) if self.write_segment(spark, records, segment, following) else 0
+        log.info("published %d messages to %s segment %d", published, self.path, segment)
+        return published
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All records of the topic as a batch DataFrame."""
@@ -232,7 +217,7 @@ class MessageFolder:
 
     def _starting_segment(self, spark: SparkSession, checkpoint: str) -> int:
         """Segment after which a 'latest' stream starts, fixed at its first start."""
-        fs, root = _fs(spark, checkpoint)
+        fs, root = filesystem(spark, checkpoint)
         jvm = spark.sparkContext._jvm
         marker = jvm.org.apache.hadoop.fs.Path(root, _START_MARKER)
         if fs.exists(marker):
@@ -283,7 +268,7 @@ class LineFolder:
 
     def append(self, spark: SparkSession, lines: DataFrame) -> int:
         """Append captured lines as the next segment, in line order; returns its number."""
-        fs, root = _fs(spark, self.path)
+        fs, root = filesystem(spark, self.path)
         existing = []
         if fs.exists(root):
             existing = sorted(
@@ -298,7 +283,7 @@ class LineFolder:
 
     def read_stream(self, spark: SparkSession, max_files_per_trigger: int | None = None) -> DataFrame:
         """The capture as a streaming DataFrame of ``line_no, value``."""
-        fs, root = _fs(spark, self.path)
+        fs, root = filesystem(spark, self.path)
         fs.mkdirs(root)
         reader = spark.readStream.schema(self.read_schema)
         if max_files_per_trigger:

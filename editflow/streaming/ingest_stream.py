@@ -16,25 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from editflow.operators import ingest
-from editflow.sources.topic import MessageFolder, key_partition
+from editflow.sources.topic import MessageFolder
 
 INGEST_METRICS = "ingest"
 
 
-def messages_of_lines(lines: DataFrame, topic: MessageFolder) -> DataFrame:
-    """Keyed topic records of the admitted article edits among feed lines."""
-    changes = ingest.admitted_changes(ingest.feed_payloads(lines))
-    messages = ingest.to_messages(changes)
-    return messages.select(
-        F.col("key"),
-        F.col("value"),
-        F.lit(topic.topic).alias("topic"),
-        key_partition(F.col("key"), topic.partitions).alias("partition"),
-        F.col("line_no").alias("offset"),
-        F.current_timestamp().alias("timestamp"),
-        F.lit(0).alias("timestampType"),
-        F.col("line_no"),
-    )
+def messages_of_lines(lines: DataFrame) -> DataFrame:
+    """Keyed messages of the admitted article edits among feed lines."""
+    return ingest.to_messages(ingest.admitted_changes(ingest.feed_payloads(lines)))
 
 
 def start_feed_ingest_stream(
@@ -51,12 +40,16 @@ def start_feed_ingest_stream(
     commits the batch; it exists for fault drills.
     """
     topic.ensure(spark)
-    records = messages_of_lines(lines, topic).observe(
+    records = messages_of_lines(lines).observe(
         INGEST_METRICS, F.count(F.lit(1)).alias("admitted")
     )
 
     def write_segment(batch: DataFrame, batch_id: int) -> None:
-        topic.write_segment(spark, batch, batch_id)
+        batch.persist()  # read once, so that every message is counted once
+        try:
+            topic.publish(spark, batch, batch_id)
+        finally:
+            batch.unpersist()
         if after_write is not None:
             after_write(batch_id)
 

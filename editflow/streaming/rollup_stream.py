@@ -42,6 +42,19 @@ KINDS = {
 }
 
 
+def decode_edits(messages: DataFrame, kind: str) -> DataFrame:
+    """Edits with the fields that the ``kind`` rollup counts."""
+    fields = {"domain": rollups.SITE_FIELDS, "page": rollups.PAGE_FIELDS}[kind]
+    return parse_edits(messages.select("value"), fields=fields)
+
+
+def roll_up(
+    edits: DataFrame, kind: str, window: str = rollups.DEFAULT_WINDOW, watermark: str | None = None
+) -> DataFrame:
+    """The ``kind`` rollup of decoded edits."""
+    return {"domain": rollups.domain_rollup, "page": rollups.page_rollup}[kind](edits, window, watermark)
+
+
 def rollup_of_messages(
     messages: DataFrame,
     kind: str,
@@ -53,15 +66,19 @@ def rollup_of_messages(
 
     With ``since``, the start of a window, earlier edits are left out.
     """
-    fields, roll_up = {
-        "domain": (rollups.SITE_FIELDS, rollups.domain_rollup),
-        "page": (rollups.PAGE_FIELDS, rollups.page_rollup),
-    }[kind]
-    edits = parse_edits(messages.select("value"), fields=fields)
+    edits = decode_edits(messages, kind)
     if since is not None:
         edits = edits.where(F.col("event_time") >= instant_literal(since))
-    return roll_up(edits, window, watermark)
+    if messages.isStreaming:
+        edits = edits.observe(
+            INPUT_METRICS, F.count(F.lit(1)).alias("messages"), F.count("event_time").alias("edits"),
+            F.unix_seconds(F.max("event_time")).alias("latest"),
+        )
+    return roll_up(edits, kind, window, watermark)
+
 
+# What a rollup stream reports about the messages of each micro-batch.
+INPUT_METRICS = "input"
 
 # How the names of streams begin in a table's record of its writers.
 STREAM = "stream-"

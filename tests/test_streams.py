@@ -52,6 +52,15 @@ def _run(spark, topic, table, checkpoint, max_files=None):
     return sorted((int(r["window_start"].replace(tzinfo=UTC).timestamp()) - BASE, r["total_edits"]) for r in rows)
 
 
+def _append_by_minute(spark, topic, messages):
+    """One file for each arrival minute, in order; returns how many."""
+    minute = F.floor(F.unix_seconds("timestamp") / 60)
+    minutes = sorted(row[0] for row in messages.select(minute).distinct().collect())
+    for number in minutes:
+        topic.append(spark, messages.where(minute == number).coalesce(1))
+    return len(minutes)
+
+
 RUNS = [[10, 20, 70], [150], [30, 80], [40, 85], [240]]
 WRITTEN_AFTER_RUN = [[], [(0, 2)], [(0, 2)], [(0, 2)], [(0, 2), (60, 3), (120, 1)]]
 
@@ -74,8 +83,7 @@ def test_arrival_ordered_backlog_matches_one_run_per_file(spark):
     backlog = frames[0]
     for frame in frames[1:]:
         backlog = backlog.unionByName(frame)
-    slices = topic.append_in_slices(spark, backlog, F.floor(F.unix_seconds("timestamp") / 60))
-    assert slices == len(RUNS)
+    assert _append_by_minute(spark, topic, backlog) == len(RUNS)
     assert _run(spark, topic, table, checkpoint, max_files=1) == WRITTEN_AFTER_RUN[-1]
 
 
@@ -100,7 +108,7 @@ def _late_messages(spark):
 def test_late_row_audit_matches_a_real_stream(spark):
     messages = _late_messages(spark)
     topic, table, checkpoint = _folders(spark, "late")
-    topic.append_in_slices(spark, messages, F.floor(F.unix_seconds("timestamp") / 60))
+    _append_by_minute(spark, topic, messages)
     _run(spark, topic, table, checkpoint, max_files=1)
     streamed = read_rollup_table(spark, table, "domain")
     edits = parse_edits(messages, keep=("timestamp",), rename={"timestamp": "arrival"})
