@@ -10,11 +10,11 @@ sample of at most EXAMPLES_PER_LANGUAGE texts per language.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,7 +23,7 @@ from editflow.sources.tables import read_table
 BUCKETS = 4096
 EXAMPLES_PER_LANGUAGE = 400
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 
 
 def ngram_counts(text: str) -> np.ndarray:

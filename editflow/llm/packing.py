@@ -20,8 +20,9 @@ import numpy as np
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from editflow.llm.tokens import fast_encoding, read_tokenizer, whole_texts
+from editflow.llm.tokens import encode_text, fast_encoding, read_tokenizer
 from editflow.sources.tables import read_table
 
 PIECES = (
@@ -107,13 +108,18 @@ class SequencePacker:
         return piece
 
 
-def pack_documents(docs: DataFrame, vocabulary: str, limits: Limits = Limits()) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, vocabulary: str, limits: Limits = Limits(), prompt_tokens: str | None = None
+) -> DataFrame:
     """Tokenise every text, end it with id 1 and pack the ids; one row per piece.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. A null or empty text is
     the single id 1. Long texts are cut over several sequences; repeated rows are packed
     again. ``sequence_id`` is unique over all tasks; pieces of a sequence lie without gaps
-    from ``offset`` 0. An empty table gives no rows. All tokens of a document bear loss.
+    from ``offset`` 0. An empty table gives no rows.
+
+    ``prompt_tokens`` names a column with the number of tokens at the start of a text that bear no loss
+    (null: none); without it, all tokens do.
     """
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -129,15 +135,17 @@ def pack_documents(docs: DataFrame, vocabulary: str, limits: Limits = Limits())
 
         for batch in batches:
             pieces: list[tuple] = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = np.append(encoding.encode_to_numpy(text, allowed_special="all"), END_ID)
-                pieces += packer.add(doc_id, ids.astype("<u4").tobytes())
+            for doc_id, text, prompt in zip(batch["doc_id"], batch["text"], batch["prompt"]):
+                ids = np.append(encode_text(encoding, text), END_ID)
+                pieces += packer.add(doc_id, ids.astype("<u4").tobytes(), min(max(prompt, 0), len(ids)))
             if pieces:
                 yield frame(pieces)
         if pieces := list(packer.finish()):
             yield frame(pieces)
 
-    return whole_texts(docs).mapInPandas(pack, PIECES)
+    prompt = F.lit(0) if prompt_tokens is None else F.coalesce(F.col(prompt_tokens), F.lit(0))
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), prompt.cast("long").alias("prompt"))
+    return texts.mapInPandas(pack, PIECES)
 
 
 def pack_all_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from editflow.llm.spans import Buffer, Words, in_batches
+from editflow.operators.numbering import NUMBER, number_rows
 from editflow.session import materialize
 from editflow.sources.tables import read_table
 
@@ -150,24 +151,10 @@ def weigh_texts(docs: DataFrame, gains: np.ndarray) -> DataFrame:
 
 
 def with_rank(spark: SparkSession, rows: DataFrame, most: int, order: list) -> DataFrame:
-    """``rows`` with ``rank``: 1, 2, 3 and so on up to ``most`` in ``order``, null for the rest.
-
-    Rows are sorted over all tasks and numbered within each; the sizes of the tasks before, one number
-    a task, then give the place among all.
-    """
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    placed = materialize(spark, ordered.withColumn("place", F.monotonically_increasing_id()), "ranked")
-    task = F.shiftright("place", 33)
-    before, offsets = 0, {}
-    for row in placed.groupBy(task.alias("task")).count().orderBy("task").collect():
-        offsets[row["task"]] = before - (row["task"] << 33) + 1
-        before += row["count"]
-    shifts = spark.createDataFrame(list(offsets.items()), "task long, shift long")
-    rank = F.col("place") + F.col("shift")
-    return (
-        placed.withColumn("task", task).join(F.broadcast(shifts), "task")
-        .withColumn("rank", F.when(rank <= most, rank)).drop("task", "shift", "place")
-    )
+    """``rows`` with ``rank``: 1, 2, 3 and so on up to ``most`` in ``order``, null for the rest."""
+    numbered, _ = number_rows(spark, rows, order)
+    rank = F.col(NUMBER) + 1
+    return numbered.withColumn("rank", F.when(rank <= most, rank)).drop(NUMBER)
 
 
 def resample(spark: SparkSession, docs: DataFrame, target: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ import os
 import re
 from collections.abc import Callable
 
+import numpy as np
 import regex
 import tiktoken
 from pyspark.sql import DataFrame
@@ -70,6 +71,26 @@ def fast_encoding(vocabulary: str) -> tiktoken.Encoding:
     )
 
 
+# White space so long that the split pattern would run out of memory going back through it.
+LONG_SPACE = regex.compile(r"[^\S\x1C-\x1F]{10000,}+")
+
+
+def encode_text(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
+    """Ids of a whole text, whatever its length.
+
+    White space is one word up to its last character, which belongs to what follows. Long stretches are
+    cut out by this rule before the split pattern sees them.
+    """
+    parts, at = [], 0
+    for stretch in LONG_SPACE.finditer(text):
+        end = stretch.end() - (stretch.end() < len(text))
+        parts.append(encoding.encode_to_numpy(text[at : stretch.start()], allowed_special="all"))
+        parts.append(np.array(encoding._encode_single_piece(text[stretch.start() : end]), np.uint32))
+        at = end
+    rest = encoding.encode_to_numpy(text[at:], allowed_special="all")
+    return np.concatenate([*parts, rest]) if parts else rest
+
+
 class WordTable:
     """Encodes texts through a bounded table from words to what ``encode`` gives for them.
 
