@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from editflow import schemas
 from editflow.operators.numbering import NUMBER, number_rows
-from editflow.sources.commits import filesystem, path_exists, read_text, write_new_text
+from editflow.sources.commits import filesystem, read_text, write_new_text
 
 log = logging.getLogger(__name__)
 
@@ -33,7 +33,7 @@ SEGMENT = "segment"
 DEFAULT_TOPIC = "page_edits"
 DEFAULT_PARTITIONS = 16
 _START_MARKER = "editflow-starting-segment"
-_NEXT_OFFSETS = "_next-offsets.json"
+NEXT_OFFSETS = "_next-offsets.json"
 
 
 def key_partition(key: Column, partitions: int) -> Column:
@@ -101,8 +101,8 @@ class MessageFolder:
         """Append complete records (Kafka layout) as one new segment; returns its number."""
         existing = self.segments(spark)
         segment = (existing[-1] + 1) if existing else 0
-        rows = self._records(records).sortWithinPartitions("partition", "offset")
-        rows.write.mode("error").parquet(f"{self.path}/{SEGMENT}={segment:010d}")
+        if not self.write_segment(spark, records, segment):
+            raise FileExistsError(f"another job has published segment {segment} of {self.path}")
         return segment
 
     def write_segment(
@@ -113,7 +113,8 @@ class MessageFolder:
         Streams write micro-batch ``n`` as segment ``n``. The files are written to a hidden
         staging folder and renamed into place only when the segment does not exist yet, so
         a batch replayed after a crash neither publishes its messages twice nor replaces
-        files a downstream stream may already have read. ``next_offsets`` are stored with the segment.
+        files a downstream stream may already have read. ``next_offsets`` are stored with the segment; by
+        default they follow from the records' own offsets.
         """
         fs, root = filesystem(spark, self.path)
         new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
@@ -124,8 +125,9 @@ class MessageFolder:
         staging_name = f"_staging-{segment:010d}-{uuid.uuid4().hex[:12]}"
         rows = self._records(records).sortWithinPartitions("partition", "offset")
         rows.write.mode("error").parquet(f"{self.path}/{staging_name}")
-        if next_offsets is not None:
-            write_new_text(spark, f"{self.path}/{staging_name}/{_NEXT_OFFSETS}", json.dumps(next_offsets))
+        if next_offsets is None:
+            next_offsets = self._following_offsets(spark, f"{self.path}/{staging_name}")
+        write_new_text(spark, f"{self.path}/{staging_name}/{NEXT_OFFSETS}", json.dumps(next_offsets))
         staging = new_path(root, staging_name)
         if not fs.exists(target) and fs.rename(staging, target):
             return True
@@ -140,12 +142,16 @@ class MessageFolder:
         existing = self.segments(spark)
         if not existing:
             return {}
-        path = f"{self.path}/{SEGMENT}={existing[-1]:010d}/{_NEXT_OFFSETS}"
-        if path_exists(spark, path):
-            return {int(partition): offset for partition, offset in json.loads(read_text(spark, path)).items()}
-        # The newest segment came with offsets of its own.
-        last = self.read(spark).groupBy("partition").agg(F.max("offset").alias("last"))
-        return {row["partition"]: row["last"] + 1 for row in last.collect()}
+        path = f"{self.path}/{SEGMENT}={existing[-1]:010d}/{NEXT_OFFSETS}"
+        return {int(partition): offset for partition, offset in json.loads(read_text(spark, path)).items()}
+
+    def _following_offsets(self, spark: SparkSession, folder: str) -> dict[int, int]:
+        """The offsets that follow the records in ``folder`` and all published ones."""
+        following = self.next_offsets(spark)
+        staged = spark.read.schema(self.record_schema).parquet(folder).where("partition is not null and offset is not null")
+        for row in staged.groupBy("partition").agg(F.max("offset").alias("last")).collect():
+            following[row["partition"]] = max(following.get(row["partition"], 0), row["last"] + 1)
+        return following
 
     def publish(self, spark: SparkSession, messages: DataFrame, segment: int | None = None) -> int:
         """Publish keyed messages (``key, value`` plus optional ``line_no``) as a segment.

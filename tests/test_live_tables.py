@@ -194,3 +194,31 @@ def test_a_failed_refresh_stops_both_streams(spark, small_tables, monkeypatch):
 def test_each_message_of_the_feed_is_published_once(spark, odd_tables):
     rows = streams.ingest_feed_stream(spark, odd_tables).collect()
     assert_same_rows([(e["line_no"],) for e in brute.article_edits(odd_tables)], [(r["line_no"],) for r in rows])
+
+
+def test_a_consumer_reads_by_offset_and_resumes_with_the_next_message(spark):
+    from editflow.sources.topic_source import TopicSource
+
+    spark.dataSource.register(TopicSource)
+    topic = MessageFolder(new_workspace(spark, "by-offset"), partitions=3)
+    keyed = lambda numbers: spark.createDataFrame([(n, f"site {n % 5}".encode(), b"%d" % n) for n in numbers], "line_no long, key binary, value binary")
+    seen = defaultdict(list)
+
+    def consume(name):
+        reader = spark.readStream.format("message_folder").option("path", topic.path).option("startingOffsets", name)
+        query = (
+            reader.load().writeStream.option("checkpointLocation", f"{topic.path}-{name}")
+            .foreachBatch(lambda batch, _: seen[name].append(sorted(int(r["value"]) for r in batch.collect())))
+            .trigger(availableNow=True).start()
+        )
+        await_all(spark, [query])
+
+    topic.publish(spark, keyed(range(10)))
+    consume("earliest")
+    consume("latest")
+    for start in (10, 20):
+        topic.publish(spark, keyed(range(start, start + 10)))
+    for name in ("earliest", "latest", "latest"):
+        consume(name)
+    read = {name: [numbers for numbers in batches if numbers] for name, batches in seen.items()}
+    assert read == {"earliest": [list(range(10)), list(range(10, 30))], "latest": [list(range(10, 30))]}
