@@ -1,17 +1,19 @@
 """Exact duplicates through an extendible-hash index on shared files.
 
-Every distinct text is one index entry, filed under a 64-bit hash of its bytes. A directory
-maps the leading bits of the hash to buckets: it starts with one bucket and doubles while a
-bucket holds more entries than it should, so only overfull buckets are split. Tasks own
-ranges of buckets and chain the entries whose hashes collide although their bytes differ.
+Texts are filed under a 64-bit hash of their bytes. A directory maps the leading bits of the
+hash to buckets: it starts with one bucket and doubles while a bucket holds more hashes than it
+should, so only overfull buckets are split. Every text is routed to its bucket. There the texts
+with one hash form a chain: a text joins it only if its bytes differ from all texts in it.
 
-Copies are folded together before anything moves, so a text that makes up a third of the
-table is one row per task when it reaches its owner.
+Tasks fold copies into chains before they send them on, so a text that makes up a third of the
+table is one row per task when it reaches its bucket's owner.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from editflow.session import materialize
@@ -47,32 +49,45 @@ def _cell(key: Column) -> Column:
     return F.shiftrightunsigned(key, 64 - MAX_DEPTH).cast("int")
 
 
-def build_index(spark: SparkSession, docs: DataFrame, capacity: int = 20_000) -> DataFrame:
+def build_index(
+    spark: SparkSession, docs: DataFrame, capacity: int = 20_000, hash_of: Callable[[Column], Column] = F.xxhash64
+) -> DataFrame:
     """One entry per distinct text, read back from the index files.
 
     Columns: ``bucket``; ``hash``; ``chain``, the entry's place among texts with the same hash
     (0 for nearly all); ``text_sha256``; ``keep_id``, the largest ``doc_id``; ``group_size``.
     """
     text = F.coalesce("text", F.lit(""))
-    entries = materialize(
+    texts = docs.select("doc_id", text.alias("text"), hash_of(text).alias("hash"))
+    loads = texts.groupBy(_cell(F.col("hash")).alias("cell")).agg(F.count_distinct("hash").alias("hashes")).collect()
+    directory = split_directory({row["cell"]: row["hashes"] for row in loads}, capacity)
+    buckets = F.split(F.lit(",".join(map(str, directory))), ",").cast("array<int>")
+    chains = materialize(
         spark,
-        docs.select("doc_id", text.alias("text"))
-        .groupBy(F.xxhash64("text").alias("hash"), "text")  # compares the bytes
-        .agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-        .select("hash", F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size"),
-        "text-entries",
+        texts.groupBy(F.get(buckets, _cell(F.col("hash"))).alias("bucket"), "hash")
+        .agg(
+            F.collect_set("text").alias("texts"),  # compares the bytes
+            F.max("doc_id").alias("keep_id"),
+            F.count(F.lit(1)).alias("group_size"),
+        )
+        .select(
+            "bucket", "hash", F.sha2(F.get("texts", F.lit(0)), 256).alias("text_sha256"), "keep_id", "group_size",
+            F.when(F.size("texts") > 1, F.array_sort("texts")).alias("collided"),
+        ),
+        "text-chains",
     )
-    loads = entries.groupBy(_cell(F.col("hash")).alias("cell")).count().collect()
-    directory = split_directory({row["cell"]: row["count"] for row in loads}, capacity)
-    buckets = F.split(F.lit(",".join(map(str, directory))), ",").cast("array<int>")
-    in_chain = Window.partitionBy("bucket", "hash").orderBy("text_sha256")
-    index = (
-        entries.withColumn("bucket", F.get(buckets, _cell(F.col("hash"))))
-        .repartitionByRange("bucket", "hash")
-        .withColumn("chain", F.row_number().over(in_chain) - 1)
-        .select("bucket", "hash", "chain", "text_sha256", "keep_id", "group_size")
+    single = chains.where("collided is null").select(
+        "bucket", "hash", F.lit(0).alias("chain"), "text_sha256", "keep_id", "group_size"
+    )
+    collided = chains.where("collided is not null").select("bucket", "hash", F.posexplode("collided").alias("chain", "text"))
+    if collided.isEmpty():
+        return single
+    # Counts of a chain of several texts are taken again, one for each text.
+    counted = (
+        texts.join(collided, ["hash", "text"]).groupBy("bucket", "hash", "chain", F.sha2("text", 256).alias("text_sha256"))
+        .agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
     )
-    return materialize(spark, index, "text-index")
+    return single.unionByName(materialize(spark, counted, "collided-texts"))
 
 
 def mark_copies(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -101,8 +116,8 @@ def drop_copies(spark: SparkSession, docs: DataFrame) -> DataFrame:
     copies = mark_copies(spark, docs).where("not kept").select(
         F.col("doc_id").alias("copy_id"), F.col("text_sha256").alias("copy_text")
     )
-    same_text = F.sha2(F.coalesce(docs["text"], F.lit("")), 256) == F.col("copy_text")
-    return docs.join(copies, (docs["doc_id"] == F.col("copy_id")) & same_text, "left_anti")
+    same_text = F.sha2(F.coalesce(docs["text"], F.lit("")), 256) == copies["copy_text"]
+    return docs.join(copies, (docs["doc_id"] == copies["copy_id"]) & same_text, "left_anti")
 
 
 def mark_document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
