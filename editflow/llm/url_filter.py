@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from editflow.session import materialize
 from editflow.sources.tables import read_table
 
 # Verdict, host, path. A rule fits its host and all subdomains.
@@ -85,7 +86,8 @@ def build_cascade(keys: DataFrame) -> FilterCascade:
     they would exceed MOST_BYTES, which is about 200 million listed keys.
     """
     cascade = FilterCascade()
-    hashed = keys.select(*_hashes(F.col("key")), "listed")
+    # Every level goes through all keys again, so they are stored once.
+    hashed = materialize(keys.sparkSession, keys.select(*_hashes(F.col("key")), "listed"), "filter-keys")
     while True:
         level, listed = len(cascade.levels), len(cascade.levels) % 2 == 0
 
@@ -106,12 +108,12 @@ def build_cascade(keys: DataFrame) -> FilterCascade:
             raise ValueError(f"the block list needs more than {MOST_BYTES} bytes of filters")
 
         def set_bits(batches: Iterator[pd.DataFrame], level: int = level, words: int = words) -> Iterator[pd.DataFrame]:
-            bits = np.zeros(64 * words, bool)
+            bitmap = np.zeros(words, np.uint64)
             for batch in batches:
-                bits[_positions(batch["one"].to_numpy(), batch["two"].to_numpy(), level, 64 * words)] = True
-            packed = np.packbits(bits, bitorder="little").view("<i8")
-            used = np.flatnonzero(packed)
-            yield pd.DataFrame({"word": used, "bits": packed[used]})
+                at = _positions(batch["one"].to_numpy(), batch["two"].to_numpy(), level, 64 * words).ravel()
+                np.bitwise_or.at(bitmap, (at >> np.uint64(6)).astype(np.int64), np.uint64(1) << (at & np.uint64(63)))
+            used = np.flatnonzero(bitmap)
+            yield pd.DataFrame({"word": used, "bits": bitmap[used].view(np.int64)})
 
         rows = members.mapInPandas(set_bits, "word long, bits long").groupBy("word").agg(F.bit_or("bits").alias("bits")).toPandas()
         bitmap = np.zeros(words, np.int64)
