@@ -37,6 +37,8 @@ BANDS, BAND_WIDTH = 24, 4
 
 # With how many texts that follow it in its band a text is compared.
 NEIGHBOURS = 3
+# About how many texts of a band are sorted together for that.
+BLOCK_TEXTS = 2000
 
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -186,12 +188,34 @@ def pairs_by_rare_shingles(sets: DataFrame) -> DataFrame:
     # ``LEAST_SIMILARITY`` of the larger.
     share, slack = LEAST_SIMILARITY / (1 + LEAST_SIMILARITY), 1e-6
     first = ranked.join(sizes, "doc_id").where(F.col("rest") >= LEAST_SIMILARITY * F.col("size") - slack)
-    side = lambda end: first.select("shingle", *[F.col(c).alias(f"{end}_{c}") for c in ("doc_id", "component", "size", "rest")])
+    # Only texts of different components should meet. The components that hold a shingle are numbered; two
+    # numbers differ first in one binary digit, and there, below equal leading digits, their texts meet once.
+    held = first.select("shingle", "component").distinct()
+    numbered = held.select(
+        "shingle", "component",
+        (F.row_number().over(Window.partitionBy("shingle").orderBy("component")) - 1).alias("number"),
+        F.count(F.lit(1)).over(Window.partitionBy("shingle")).alias("components"),
+    ).where("components > 1")
+    digits = F.length(F.bin(F.col("components") - 1))
+    meeting = materialize(
+        sets.sparkSession,
+        first.join(numbered, ["shingle", "component"])
+        .select("shingle", "doc_id", "size", "rest", "number", F.explode(F.sequence(F.lit(0), digits - 1)).alias("digit"))
+        .select(
+            "shingle", "digit", F.expr("shiftright(number, digit + 1)").alias("leading"),
+            F.expr("shiftright(number, digit) & 1").alias("side"), "doc_id", "size", "rest",
+        ),
+        "rare-shingles",
+    )
+    end = lambda name, side: meeting.select(
+        "shingle", "digit", "leading", side.alias("side"), *[F.col(c).alias(f"{name}_{c}") for c in ("doc_id", "size", "rest")]
+    )
     least = share * (F.col("x_size") + F.col("y_size")) - slack
     return (
-        side("x").where(F.col("x_rest") >= 2 * share * F.col("x_size") - slack).join(side("y"), "shingle")
+        end("x", F.col("side")).where(F.col("x_rest") >= 2 * share * F.col("x_size") - slack)
+        .join(end("y", 1 - F.col("side")), ["shingle", "digit", "leading", "side"])
         .where((F.col("x_size") < F.col("y_size")) | ((F.col("x_size") == F.col("y_size")) & (F.col("x_doc_id") < F.col("y_doc_id"))))
-        .where((F.col("x_component") != F.col("y_component")) & (F.least("x_rest", "y_rest") >= least))
+        .where(F.least("x_rest", "y_rest") >= least)
         .select(F.col("x_doc_id").alias("a"), F.col("y_doc_id").alias("b")).distinct()
     )
 
@@ -201,7 +225,8 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Groups are connected by
     pairs at or above the similarity; equal texts always share a group, also empty ones (null
-    counts as empty). Texts under five words are one shingle. A row alone is its own group. An
+    counts as empty). Texts under five words are one shingle. A row alone is its own group. A row
+    without a ``doc_id`` is in the group of equal texts with one, else its ``group_id`` is null. An
     empty table gives no rows.
     """
     signed = materialize(spark, sign_texts(docs), "signatures")
@@ -244,10 +269,19 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame) -> DataFrame:
         apart = placed.groupBy("band", "value").agg(F.min("component").alias("low"), F.max("component").alias("high"))
         return placed.join(apart.where("low < high").select("band", "value"), ["band", "value"], "left_semi")
 
-    in_band = Window.partitionBy("band", "value").orderBy("next_1", "next_2", "doc_id")
+    # Texts of one component with the same following bands stand as one, and large bands are cut into blocks;
+    # both only in bands whose texts are compared again below.
+    large = F.col("n") > NEIGHBOURS + 1
+    unsettled = (
+        in_unsettled_bands(3)
+        .withColumn("block", F.pmod(F.xxhash64("next_1"), F.ceil(F.col("n") / BLOCK_TEXTS)))
+        .groupBy("band", "value", "block", "next_1", "next_2", "component", F.when(~large, F.col("doc_id")).alias("each"))
+        .agg(F.min("doc_id").alias("doc_id"))
+    )
+    in_band = Window.partitionBy("band", "value", "block").orderBy("next_1", "next_2", "doc_id")
     neighbours = [F.lead(F.struct("doc_id", "component"), step).over(in_band) for step in range(1, NEIGHBOURS + 1)]
     close = (
-        in_unsettled_bands(3)
+        unsettled
         .select("doc_id", "component", F.array(*neighbours).alias("others"))
         .select("doc_id", F.explode(F.filter("others", lambda o: o["component"] != F.col("component"))).alias("other"))
         .select(pair("doc_id", "other.doc_id").alias("p")).select("p.a", "p.b").distinct()
@@ -267,7 +301,8 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame) -> DataFrame:
         .select("doc_id", F.coalesce("component", "text_id").alias("component"))
     )
     names = placed.groupBy("component").agg(F.min("doc_id").alias("group_id"))
-    return placed.join(names, "component").select("doc_id", "group_id", (F.col("doc_id") == F.col("group_id")).alias("kept"))
+    kept = F.col("doc_id").eqNullSafe(F.col("group_id"))
+    return placed.join(names, placed["component"].eqNullSafe(names["component"])).select("doc_id", "group_id", kept.alias("kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
