@@ -68,9 +68,23 @@ SENTENCES = {
         "granted."
     ),
     "mpl-notice": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "boost-grant": (
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and "
+        'accompanying documentation covered by this license (the "Software") to use, reproduce, display, distribute, '
+        "execute, and transmit the Software, and to prepare derivative works of the Software, and to permit third-parties "
+        "to whom the Software is furnished to do so, all subject to the following:"
+    ),
     "unlicense-grant": "This is free and unencumbered software released into the public domain.",
 }
 
+# Sentences that name whoever gives the licence, normalised.
+OPEN_SENTENCES = (
+    ("bsd-names", re.compile(
+        r"(?:neither the names? .+ nor the names of .+ may|the names? of .+ may not) be used to endorse or promote products "
+        r"derived from this software without specific prior written permission"
+    )),
+)
+
 # Licence and its sentences in order; the first rule that matches at a sentence wins.
 RULES = (
     ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")),
@@ -85,6 +99,7 @@ RULES = (
     ("ISC", ("isc-grant-and",)),
     ("0BSD", ("0bsd-grant",)),
     ("MPL-2.0", ("mpl-notice",)),
+    ("BSL-1.0", ("boost-grant",)),
     ("Unlicense", ("unlicense-grant",)),
     ("GPL-3.0-only", ("gpl3-notice",)),
     ("CC-BY-NC-4.0", ("cc-by-nc-notice",)),
@@ -92,19 +107,19 @@ RULES = (
     ("CC-BY-SA-4.0", ("cc-by-sa-notice",)),
 )
 
-# A sentence ends with a mark before white space, or with a blank line; "v. 2.0" and the parts of the
-# GNU grant stay together.
+# A sentence ends with a mark before white space, or with a blank line; "v. 2.0", the parts of the GNU
+# grant and "Inc. nor" stay together.
 SENTENCE_END = re.compile(
-    r"(?<=[.;:!?])(?<!\bv\.)\s++(?![*#/;\s-]*(?:you\s+can\s+redistribute|either\s+version))|\n\s*\n"
+    r"(?<=[.;:!?])(?<!\bv\.)\s++(?![*#/;\s-]*(?:you\s+can\s+redistribute|(?:either\s+)?version\s|nor\s))|\n\s*\n"
 )
 # Begins the identifier of a sentence that names its licence.
 NAMES = "names "
 LINE_END = re.compile(r"\n")
 OTHER = re.compile(r"[\W_]+")
-# Every known sentence holds one of these words.
+LIST_MARK = re.compile(r"(?:\d+|[a-z]) ")
+# Every sentence looked for holds one of these; other texts need no reading by sentences.
 HINT = re.compile(
-    r"[Ll]icen[cs]|[Pp]ermi|[Cc]opyright|LICEN[CS]|PERMI|COPYRIGHT|unencumbered|Creative Commons|CC.BY|CC0|GPL|MPL|"
-    r"under (?:the )?(?:terms of )?(?:the )?(?:MIT|ISC|BSD|Apache)"
+    r"licen[cs]|permission|copyright|unencumbered|(?:released|distributed|published|available|dedicated)[\W_]+under", re.IGNORECASE
 )
 
 # Names of licences in normalised sentences.
@@ -120,18 +135,23 @@ NAMED = (
     ("MPL-2.0", r"(?:mozilla public licen[sc]e|mpl) (?:version |v )?v?2 0"),
     ("BSD-3-Clause", r"(?:bsd 3 clause|3 clause bsd|new bsd|modified bsd)"),
     ("BSD-2-Clause", r"(?:bsd 2 clause|2 clause bsd|simplified bsd)"),
+    ("BSL-1.0", r"(?:boost software licen[sc]e|bsl)(?: (?:version |v )?v?1 0)?"),
+    ("EPL-1.0", r"(?:eclipse public licen[sc]e|epl) (?:version |v )?v?1 0"),
+    ("EPL-2.0", r"(?:eclipse public licen[sc]e|epl) (?:version |v )?v?2 0"),
     ("CC0-1.0", r"(?:cc0|creative commons (?:cc0|zero))(?: v?1 0)?(?: universal)?(?: public domain dedication)?"),
 )
 NOTICE = re.compile(
-    r"(?:.{0,80} )?(?:licen[sc]ed|released|distributed|published|available|dedicated) under (?:the )?(?:terms of )?(?:the )?(?:a )?(?:"
+    r"\b(?:licen[sc]ed|released|distributed|published|available|dedicated) under (?:the )?(?:terms of )?(?:the )?(?:a )?(?:"
     + "|".join(f"(?P<n{i}>{name})" for i, (_, name) in enumerate(NAMED))
     + rf"|(?P<gnu>{GNU} {VERSION})(?P<later> or (?:at your option )?(?:any )?later(?: version)?)?(?: only)?|{CREATIVE_COMMONS})"
-    r"(?: public)?(?: licen[sc]e)?(?: see .*| to view .*)?"
+    r"(?: public)?(?: licen[sc]e)?(?: (?:see|to view|which|as) .*)?$"
 )
+# Before a notice's verb: the licence does not apply.
+DENIED = re.compile(r"\b(?:not|never|no longer|cannot|(?:is|are|was|were|ca|wo)n t)(?: \w+){0,2} $")
 GNU_GRANT = re.compile(
-    rf".*\bfree software you can redistribute it and or modify it under the terms of the {GNU}(?: {VERSION})?"
-    r" as published by the free software foundation(?: either version (?P<either>[123](?: [01])?) of the licen[sc]e)?"
-    r"(?P<later> or at your option any later version)?"
+    rf"\bfree software you can redistribute it and or modify it under the terms of the {GNU}(?: {VERSION})?"
+    r" as published by the free software foundation(?:(?: either)? version (?P<either>[123](?: [01])?) of the licen[sc]e)?"
+    r"(?P<later> or at your option any later version)?$"
 )
 SPDX = re.compile(r"SPDX-License-Identifier:[ \t]*([A-Za-z0-9.+() \t-]*[A-Za-z0-9.+)])")
 
@@ -143,6 +163,16 @@ def normalise(sentence: str) -> str:
 KNOWN = {normalise(wording): name for name, wording in SENTENCES.items()}
 
 
+def known_sentence(sentence: str) -> str | None:
+    """Identifier of a normalised sentence; the number or letter of a list item may stand before it."""
+    for wording in (sentence, LIST_MARK.sub("", sentence, count=1) if LIST_MARK.match(sentence) else ""):
+        if name := KNOWN.get(wording):
+            return name
+        if "be used to endorse" in wording:
+            return next((name for name, pattern in OPEN_SENTENCES if pattern.fullmatch(wording)), None)
+    return None
+
+
 def gnu_licence(found: re.Match, version: str) -> str:
     letter = (found["kind"] or found["short"] or "")[:1].upper().replace("G", "")
     number = version.replace(" ", ".") if " " in version else f"{version}.0"
@@ -151,10 +181,11 @@ def gnu_licence(found: re.Match, version: str) -> str:
 
 def named_licence(sentence: str) -> str | None:
     """The licence that a normalised sentence names as the one that applies."""
-    if found := GNU_GRANT.fullmatch(sentence):
+    if found := GNU_GRANT.search(sentence):
         version = found["either"] or found["version"]
         return gnu_licence(found, version) if version else None
-    if not (found := NOTICE.fullmatch(sentence)):
+    found = NOTICE.search(sentence)
+    if not found or DENIED.search(sentence, max(0, found.start() - 100), found.start()):
         return None
     if found["gnu"]:
         return gnu_licence(found, found["version"])
@@ -186,13 +217,12 @@ def sentence_ids(text: str) -> list[tuple[int, int, str]]:
     for boundary in (SENTENCE_END, re.compile(f"{SENTENCE_END.pattern}|{LINE_END.pattern}")):
         start = 0
         for end, after in [(m.start(), m.end()) for m in boundary.finditer(text)] + [(len(text), len(text))]:
-            if end - start < 2000:
-                sentence = normalise(text[start:end])
-                name = KNOWN.get(sentence)
-                if not name and "under " in sentence and (licence := named_licence(sentence)):
-                    name = f"{NAMES}{licence}"
-                if name:
-                    found[start, 0] = (start, end, name)
+            sentence = normalise(text[start:end])
+            name = known_sentence(sentence)
+            if not name and "under " in sentence and (licence := named_licence(sentence)):
+                name = f"{NAMES}{licence}"
+            if name:
+                found[start, 0] = (start, end, name)
             start = after
     return [found[start] for start in sorted(found)]
 
