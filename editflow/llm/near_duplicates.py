@@ -302,7 +302,7 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame) -> DataFrame:
     )
     names = placed.groupBy("component").agg(F.min("doc_id").alias("group_id"))
     kept = F.col("doc_id").eqNullSafe(F.col("group_id"))
-    return placed.join(names, placed["component"].eqNullSafe(names["component"])).select("doc_id", "group_id", kept.alias("kept"))
+    return placed.join(names, "component", "left").select("doc_id", "group_id", kept.alias("kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
