@@ -119,7 +119,7 @@ OTHER = re.compile(r"[\W_]+")
 LIST_MARK = re.compile(r"(?:\d+|[a-z]) ")
 # Every sentence looked for holds one of these; other texts need no reading by sentences.
 HINT = re.compile(
-    r"licen[cs]|permission|copyright|unencumbered|(?:released|distributed|published|available|dedicated)[\W_]+under", re.IGNORECASE
+    r"licen[cs]|permi[st]|copyright|unencumbered|(?:released|distributed|published|available|dedicated)[\W_]+under", re.IGNORECASE
 )
 
 # Names of licences in normalised sentences.
@@ -224,7 +224,9 @@ def sentence_ids(text: str) -> list[tuple[int, int, str]]:
             if name:
                 found[start, 0] = (start, end, name)
             start = after
-    return [found[start] for start in sorted(found)]
+    # Of two readings that end together, the later start leaves out what stands before the notice.
+    latest = {(end, i): start for (start, i), (_, end, _) in sorted(found.items())}
+    return [found[start, i] for start, i in sorted(found) if latest[found[start, i][1], i] == start]
 
 
 def match_rules(sentences: list[tuple[int, int, str]]) -> list[tuple[str, int, int]]:
