@@ -1,13 +1,16 @@
 """Main text of web pages, by removing each site's template.
 
-Menus, banners and notices of a site repeat on its pages. Every element outside the article
-is hashed with all it contains; Spark counts on how many different pages of a host each hash
-occurs, and elements on a good share of them are deleted. Pages count as different by their longest
+Menus, banners and notices of a site repeat on its pages. Every element is hashed with all it
+contains; Spark counts on how many different pages of a host each hash occurs, and elements on
+a good share of them are deleted. Pages count as different by their longest
 text, so copies of one article do not look like a template. What only one page has cannot
 recur: elements that name themselves as menu, advert, form, comment and so on go too.
 
-Every page is parsed once. A page with an article has its text then; of other pages, the text blocks are
-stored with the hashes of the elements around them, and the template is taken out there.
+Within an article, boxes, lists and sections that recur are deleted. Its headings and paragraphs are text even if
+many pages have the same ones, such as "References"; they only go with a box around them.
+
+Every page is parsed once. Its text blocks are stored with the hash of the innermost element around them that can be
+template: where an element recurs, all within it recurs too, so the innermost one decides for all around it.
 """
 
 from __future__ import annotations
@@ -30,9 +33,6 @@ from editflow.sources.tables import read_table
 # and on so many at least.
 RECURRING_SHARE, LEAST_PAGES = 0.25, 3
 
-# Only so many levels of elements are looked at for templates.
-MOST_LEVELS = 50
-
 # Quotes count only where a value starts. Nothing read is given up again, so a page is read once from end to end.
 TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>"
@@ -52,6 +52,13 @@ INLINE = set(
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template", "xmp"}
 NOT_TEXT = RAW | set("head nav footer aside button select svg canvas object audio video dialog menu".split())
 MAIN = {"article", "main"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# Within an article these are text, not boxes that a template puts there.
+PROSE = INLINE | HEADINGS | set(
+    "address blockquote caption dd dt figcaption li p pre summary tbody td tfoot th thead tr".split()
+)
+# These hold the whole page.
+WRAPPERS = {"", "html", "body", "form"}
 # A form with one of these inside is wrapped around the page and no form to fill in.
 PAGE_PARTS = MAIN | {"h1", "header", "nav", "footer"}
 # Whole names in class, id or role of elements that are not part of an article.
@@ -66,18 +73,27 @@ ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td",
 
 
 class Element:
-    """``main`` is 2 within an article, 1 if the article is named as something else or lies in such an element."""
+    """``main`` is 2 within an article, 1 if the article is named as something else or lies in such an element.
 
-    __slots__ = ("tag", "removed", "named", "main", "form", "wraps", "parts", "hash")
+    ``body`` tells whether there is more text inside than headings.
+    """
+
+    __slots__ = ("tag", "removed", "named", "main", "form", "wraps", "parts", "hash", "body", "part")
 
     def __init__(self, tag: str, removed: bool, named: bool, main: int, form: Element | None, label: str):
         self.tag, self.removed, self.named, self.main, self.parts = tag, removed, named, main, [label]
         self.form, self.wraps, self.hash = self if tag == "form" else form, False, 0
+        self.body, self.part = False, None
 
     @property
     def dropped(self) -> bool:
         return self.removed or self.named
 
+    @property
+    def can_recur(self) -> bool:
+        """Whether a template can consist of this element."""
+        return self.tag not in WRAPPERS and (not self.main or (self.body and self.tag not in PROSE))
+
 
 def read_attributes(source: str) -> tuple[set[str], bool]:
     """The names in class, id and role, and whether the element is hidden."""
@@ -94,14 +110,12 @@ def read_attributes(source: str) -> tuple[set[str], bool]:
 
 
 class Page:
-    """Text blocks of a page; those outside an article know the elements around them.
-
-    Elements within an article have no hash: the template lies outside it.
-    """
+    """Text blocks of a page, each with the element it lies in."""
 
     def __init__(self, source: str):
-        self.found: list[tuple[str, Element, list[Element]]] = []
+        self.found: list[tuple[str, Element]] = []
         self.stack = [Element("", False, False, 0, None, "")]
+        self.elements: list[tuple[Element, Element]] = []  # with the one above, which comes earlier
         self.open: Counter[str] = Counter()  # elements in the stack by tag
         self.text: list[str] = []
         at, last = 0, source.rfind(">") + 1  # beyond it there is no tag
@@ -124,11 +138,13 @@ class Page:
         self._end_block()
         while len(self.stack) > 1:
             self._pop()
+        for element, above in self.elements:
+            element.part = element if element.can_recur else above.part
 
     def _add_text(self, text: str) -> None:
         if text and not self.stack[-1].dropped:
             self.text.append(text)
-        if text and not self.stack[-1].main:
+        if text:
             self.stack[-1].parts.append(text)
 
     def _end_block(self) -> None:
@@ -136,8 +152,12 @@ class Page:
             block = SPACE.sub(" ", html.unescape("".join(self.text))).strip()
             self.text = []
             if block:
-                inner = self.stack[-1]
-                self.found.append((block, inner, [] if inner.main else self.stack[1 : MOST_LEVELS + 1]))
+                self.found.append((block, self.stack[-1]))
+                if not any(self.open[tag] for tag in HEADINGS):
+                    for element in reversed(self.stack):
+                        if element.body:
+                            break
+                        element.body = True
 
     def _open(self, tag: str, attributes: str) -> None:
         if tag not in INLINE:
@@ -161,6 +181,7 @@ class Page:
             above.form.wraps = True
         self.open[tag] += 1
         self.stack.append(Element(tag, removed, named, main, above.form, f"<{tag} {' '.join(sorted(names))}>"))
+        self.elements.append((self.stack[-1], above))
 
     def _close(self, tag: str) -> None:
         if tag not in INLINE:
@@ -172,23 +193,19 @@ class Page:
     def _pop(self) -> str:
         element = self.stack.pop()
         self.open[element.tag] -= 1
-        if not element.main:
-            element.hash = xxhash.xxh64_intdigest("".join(element.parts)) - 2**63
-            self.stack[-1].parts.append(f"{element.hash}")
+        element.hash = xxhash.xxh64_intdigest("".join(element.parts)) - 2**63
+        self.stack[-1].parts.append(f"{element.hash}")
         return element.tag
 
-    def blocks(self) -> list[tuple[str, list[int]]]:
-        """The text blocks of the article, or of the whole page if it has none, and the elements around each."""
-        shown = [(text, inner.main, around) for text, inner, around in self.found if not inner.form or inner.form.wraps]
-        best = max((main for _, main, _ in shown), default=0)
-        return [
-            (text, [element.hash for element in around if element.tag not in ("html", "body", "form")])
-            for text, main, around in shown if main == best
-        ]
+    def blocks(self) -> list[tuple[str, int | None]]:
+        """The text blocks of the article, or of the whole page if it has none, and the hash that tells if each is template."""
+        shown = [(text, inner) for text, inner in self.found if not inner.form or inner.form.wraps]
+        best = max((inner.main for _, inner in shown), default=0)
+        return [(text, inner.part and inner.part.hash) for text, inner in shown if inner.main == best]
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """``page_id``, ``url``, ``host``, ``longest`` text and ``blocks`` of every row; a block has its text and what is around it."""
+    """``page_id``, ``url``, ``host``, ``longest`` text and ``blocks`` of every row; a block has its text and the element around it."""
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -197,27 +214,28 @@ def parse_pages(pages: DataFrame) -> DataFrame:
             yield pd.DataFrame({
                 "page_id": batch["page_id"], "url": batch["url"], "host": batch["host"],
                 "longest": [xxhash.xxh64_intdigest(text) - 2**63 for text in longest],
-                "blocks": [[{"text": text, "around": around} for text, around in blocks] for blocks in found],
+                "blocks": [[{"text": text, "element": element} for text, element in blocks] for blocks in found],
             })
 
     return pages.select(
         "page_id", "url", F.xxhash64(host_of(F.col("url"))).alias("host"), F.coalesce("html", F.lit("")).alias("html")
     ).mapInPandas(
-        parse, "page_id long, url string, host long, longest long, blocks array<struct<text:string,around:array<long>>>"
+        parse, "page_id long, url string, host long, longest long, blocks array<struct<text:string,element:long>>"
     )
 
 
 def find_templates(parsed: DataFrame) -> DataFrame:
-    """``row`` and ``template``: hashes of the elements of a parsed page that recur on its host."""
-    around = F.array_distinct(F.flatten("blocks.around"))
-    found = parsed.select("row", "host", "longest", F.explode(around).alias("element"))
+    """``host`` and ``template``: hashes of the elements that recur on the pages of a host.
+
+    A template is short: its elements are on a good share of the pages, so there are only a few times as many as on one page.
+    """
+    found = parsed.select("host", "longest", F.explode("blocks.element").alias("element")).where("element is not null")
     sizes = parsed.select("host", "longest").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
-    recurring = (
-        found.groupBy("host", "element", "longest").agg(F.lit(1).alias("page"))
-        .groupBy("host", "element").count().where(F.col("count") >= LEAST_PAGES)
-        .join(sizes, "host").where(F.col("count") >= RECURRING_SHARE * F.col("pages")).select("host", "element")
+    return (
+        found.distinct().groupBy("host", "element").count().where(F.col("count") >= LEAST_PAGES)
+        .join(sizes, "host").where(F.col("count") >= RECURRING_SHARE * F.col("pages"))
+        .groupBy("host").agg(F.collect_set("element").alias("template"))
     )
-    return found.join(recurring, ["host", "element"]).groupBy("row").agg(F.collect_set("element").alias("template"))
 
 
 def extract_pages(spark: SparkSession, pages: DataFrame) -> DataFrame:
@@ -227,14 +245,14 @@ def extract_pages(spark: SparkSession, pages: DataFrame) -> DataFrame:
     joined by line breaks. A null or empty page has an empty text. Repeated rows are extracted
     each, extra columns are ignored, an empty table gives no rows.
     """
-    parsed = materialize(spark, parse_pages(pages).withColumn("row", F.monotonically_increasing_id()), "parsed-pages")
-    # Within an article nothing can be template.
-    open_page = F.exists("blocks.around", lambda around: F.size(around) > 0)
-    own = F.filter("blocks", lambda block: ~F.coalesce(F.arrays_overlap(block["around"], "template"), F.lit(False)))
-    in_article = parsed.where(~open_page).select("page_id", "url", "blocks")
-    elsewhere = parsed.where(open_page).join(find_templates(parsed), "row", "left").select("page_id", "url", own.alias("blocks"))
-    return in_article.unionAll(elsewhere).select("page_id", "url", F.array_join("blocks.text", "\n").alias("text")).select(
-        "*", F.char_length("text").cast("long").alias("n_chars")
+    parsed = materialize(spark, parse_pages(pages), "parsed-pages")
+    # Stored first, so that Spark knows its size and sends a small table to the pages instead of moving all texts.
+    templates = materialize(spark, find_templates(parsed), "page-templates")
+    own = F.filter("blocks", lambda block: ~F.coalesce(F.array_contains("template", block["element"]), F.lit(False)))
+    return (
+        parsed.join(templates, "host", "left")
+        .select("page_id", "url", F.array_join(F.transform(own, lambda block: block["text"]), "\n").alias("text"))
+        .select("*", F.char_length("text").cast("long").alias("n_chars"))
     )
 
 
