@@ -65,7 +65,7 @@ def _closes_early(text: Column) -> Column:
         "struct<_malformed string>",
         {**READ_OPTIONS, "columnNameOfCorruptRecord": "_malformed"},
     )
-    return F.when(F.instr(text, "]") > 0, as_value.getField("_malformed").isNotNull()).otherwise(
+    return F.when(F.contains(text, F.lit("]")), as_value.getField("_malformed").isNotNull()).otherwise(
         F.lit(False)
     )
 
@@ -74,11 +74,12 @@ def _foreign_number(text: Column) -> Column:
     """True when ``text`` holds a number the parser takes but JSON decoders do not.
 
     Besides ``NaN``, ``Infinity`` and ``-Infinity`` the parser knows ``+Infinity`` and ``INF`` with any
-    sign. String literals are taken out before looking, and only if such a token occurs.
+    sign. String literals are taken out before looking, and only if such a token occurs. Hardly any text has
+    one, and a search for plain text finds that out in a fraction of the time that parsing takes.
     """
     bare = F.regexp_replace(text, r'"(?:[^"\\]|\\.)*+"', '""')
-    token = r"\+Infinity|INF"
-    return F.when(text.rlike(token), bare.rlike(token)).otherwise(F.lit(False))
+    occurs = lambda where: F.contains(where, F.lit("+Infinity")) | F.contains(where, F.lit("INF"))
+    return F.when(occurs(text), occurs(bare)).otherwise(F.lit(False))
 
 
 def _accept(wrapped: Column, closes_early: Column) -> Column:
@@ -93,9 +94,11 @@ def with_parsed_object(
 
     Both parses sit behind a generator boundary, so later filters cannot copy them and
     every step after the parse runs in whole-stage generated code (``from_json`` itself
-    is evaluated without code generation). See :func:`parse_object` for the rules.
+    is evaluated without code generation). ``text`` has a boundary of its own: the checks use it several times,
+    and it would be worked out anew for each. See :func:`parse_object` for the rules.
     """
     keep = list(keep)
+    frame, text = project_once(frame, keep, text.alias("_text")), F.col("_text")
     parsed = F.struct(
         _wrapped(text, fields).alias("_wrapped"), (_closes_early(text) | _foreign_number(text)).alias("_early")
     )

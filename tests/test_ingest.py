@@ -231,3 +231,9 @@ def test_text_captures_may_overlap_and_be_loaded_twice(spark, odd_tables):
     for _ in range(2):
         history = feed.load_text_capture(spark, tables.text_lines(spark, f"{root}/capture"), f"{root}/history")
         assert_same_rows(expected.values(), history.drop("event_time").collect())
+
+
+def test_each_message_is_decoded_to_text_once(spark, small_tables):
+    edits = parse_edits(spark.read.parquet(f"{small_tables}/edit_messages.parquet"))
+    plan = edits._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("cast(value#") == 1
